@@ -8,11 +8,24 @@ from pyspark.sql import types as T
 from pitchline.sources.captures import CAPTURE_SCHEMA
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "boolean": T.BooleanType(),
+    "timestamp": T.TimestampType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+    "date": T.DateType(),
+    "double": T.DoubleType(),
+}
+
+
 def _schema(spec: str) -> T.StructType:
+    """A flat schema from ``name type`` pairs separated by commas."""
     fields = []
     for item in spec.split(","):
         name, kind = item.split()
-        fields.append(T.StructField(name, T._parse_datatype_string(kind)))
+        fields.append(T.StructField(name, _TYPES[kind]))
     return T.StructType(fields)
 
 
