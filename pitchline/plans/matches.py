@@ -197,3 +197,20 @@ def backfill_matches(spark: SparkSession, base_dir: str, out_dir: str | None = N
     tables = backfill_tables(read_table(spark, base_dir, "game_instances"), _captures(spark, base_dir))
     paths = write_tables(tables, out_dir or new_run_dir(spark, "backfill"))
     return row_counts(spark, paths)
+
+
+def replace_games_from(stored: DataFrame, captures: DataFrame, keys: DataFrame) -> DataFrame:
+    """Stored incident rows with the requested games replaced by rows of their current captures.
+
+    A requested game with no fresh rows loses its stored rows; other games are
+    never added or changed.
+    """
+    fresh = fb.flatten_incidents(current_json(captures, "incidents"))
+    return replace_keys(stored, fresh.select(*stored.columns), keys, ["game_id"])
+
+
+def replace_games(stored: DataFrame, captures: DataFrame, keys: DataFrame, out_dir: str) -> DataFrame:
+    """Replace the requested games in the stored events table and write the new version."""
+    result = replace_games_from(stored, captures, keys)
+    paths = write_tables({"game_events": result}, out_dir)
+    return read_written(result.sparkSession, paths["game_events"], "game_events")

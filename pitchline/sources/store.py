@@ -63,3 +63,39 @@ def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> D
 
 def read_version(spark: SparkSession, table_dir: str, version: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(version_path(table_dir, version))
+
+
+# Append-only tables: each write adds a committed part; the table is all parts.
+PART_PREFIX = "b"
+
+
+def append_part(df: DataFrame, table_dir: str, label: str) -> str:
+    """Add ``df`` as a new part of an append-only table (never touching earlier parts)."""
+    path = f"{table_dir.rstrip('/')}/{PART_PREFIX}{label}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
+    """Paths of the committed parts of an append-only table, oldest first."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(table_dir)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(PART_PREFIX):
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+                found.append(f"{table_dir.rstrip('/')}/{name}")
+    return sorted(found)
+
+
+def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
+    """All committed parts of an append-only table (empty when there are none)."""
+    parts = committed_parts(spark, table_dir)
+    if not parts:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*parts)
