@@ -239,7 +239,7 @@ def rating_breakdowns(targets: DataFrame, rating_captures: DataFrame) -> DataFra
     payloads = rating_captures.select(
         "game_id",
         "player_id",
-        F.to_json("doc").alias("payload"),
+        F.col("body").alias("payload"),
         F.col("captured_at").alias("updated_at"),
     )
     return targets.join(payloads, ["game_id", "player_id"], "inner").select(
@@ -248,9 +248,9 @@ def rating_breakdowns(targets: DataFrame, rating_captures: DataFrame) -> DataFra
 
 
 def shotmap_payloads(shotmap_captures: DataFrame) -> DataFrame:
-    """The current shot map document of each game, kept opaque."""
+    """The current shot map document of each game, kept opaque (the body as captured)."""
     return shotmap_captures.select(
-        "game_id", F.to_json("doc").alias("payload"), F.col("captured_at").alias("updated_at")
+        "game_id", F.col("body").alias("payload"), F.col("captured_at").alias("updated_at")
     )
 
 

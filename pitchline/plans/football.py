@@ -69,7 +69,10 @@ def game_incident_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def shotmap_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Shot maps accept any complete JSON value, not only objects."""
-    return fb.shotmap_payloads(current_json(_captures(spark, base_dir), "shotmap", object_only=False))
+    current = current_json(
+        _captures(spark, base_dir), "shotmap", columns=("capture_id", "captured_at", "body"), object_only=False
+    )
+    return fb.shotmap_payloads(current)
 
 
 def rating_targets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -79,7 +82,8 @@ def rating_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
     captures = _captures(spark, base_dir)
     targets = fb.rating_targets(current_json(captures, "lineups"))
-    return fb.rating_breakdowns(targets, current_json(captures, "rating_breakdown"))
+    ratings = current_json(captures, "rating_breakdown", columns=("capture_id", "captured_at", "body"))
+    return fb.rating_breakdowns(targets, ratings)
 
 
 def recent_games(spark: SparkSession, base_dir: str) -> DataFrame:
