@@ -64,9 +64,19 @@ REQUEST_KEYS = {
 }
 
 
-def read_captures(spark: SparkSession, path: str) -> DataFrame:
-    """Read capture files with the declared schema (never inferred)."""
-    return spark.read.schema(CAPTURE_SCHEMA).parquet(path)
+def read_captures(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+    """Read capture files with the declared schema (never inferred).
+
+    A large capture table arrives in many splits and is read as it is. When the
+    files give fewer splits than the cluster has task slots (a small table in a
+    single row group), the rows are spread round-robin so parsing runs on every
+    slot; filters and column pruning still reach the scan below that exchange.
+    """
+    df = spark.read.schema(CAPTURE_SCHEMA).parquet(path)
+    target = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        df = df.repartition(target)
+    return df
 
 
 def has_body(body: Column | str = "body") -> Column:
@@ -96,6 +106,18 @@ def is_ok(status: Column | str = "status") -> Column:
     return F.coalesce(status == 200, F.lit(False))
 
 
+def with_doc(df: DataFrame) -> DataFrame:
+    """Adds ``doc``, the parsed body, and drops rows whose body is not one complete JSON value.
+
+    The document comes out of a generator (zero or one per row) rather than a
+    projection plus a filter: Catalyst copies a filtered projection into the
+    filter below it, which would parse every body twice and, under an
+    exchange, on the wrong side of it. Here each body is parsed once.
+    """
+    parsed = F.filter(F.array(parsed_json("body")), lambda d: d.isNotNull())
+    return df.select("*", F.explode(parsed).alias("doc"))
+
+
 def usable_json(captures: DataFrame, kinds: Sequence[str] | str, object_only: bool = True) -> DataFrame:
     """Successful captures of JSON ``kinds`` whose body parses; adds ``doc`` (variant).
 
@@ -104,10 +126,9 @@ def usable_json(captures: DataFrame, kinds: Sequence[str] | str, object_only: bo
     """
     kinds = [kinds] if isinstance(kinds, str) else list(kinds)
     df = captures.where(F.col("kind").isin(kinds) & is_ok("status") & F.col("body").isNotNull())
-    df = df.withColumn("doc", parsed_json("body")).where(F.col("doc").isNotNull())
     if object_only:
         df = df.where(F.col("body").rlike(r"^\s*\{") & F.col("body").rlike(r"\}\s*$"))
-    return df
+    return with_doc(df)
 
 
 def usable_pages(captures: DataFrame, kinds: Sequence[str] | str) -> DataFrame:
@@ -148,8 +169,7 @@ def current_json(
 ) -> DataFrame:
     """The current usable capture of ``kind`` per request key, with its parsed ``doc``."""
     keys = list(keys or REQUEST_KEYS[kind])
-    df = usable_json(captures, kind, object_only=object_only)
-    df = df.where(keys_present(keys))
+    df = usable_json(captures.where(keys_present(keys)), kind, object_only=object_only)
     return latest_by(df.select(*keys, *[c for c in columns if c not in keys]), keys)
 
 
