@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.functions.text import grid_league_path
+from pitchline.operators import odds_analysis as oa
 from pitchline.operators import odds_pages as op
 from pitchline.operators import odds_runs as orun
 from pitchline.session import new_run_dir
@@ -282,3 +283,42 @@ def odds_implied_probability(spark: SparkSession, base_dir: str) -> DataFrame:
 def odds_line_movement(spark: SparkSession, base_dir: str) -> DataFrame:
     return orun.line_movement(orun.odds_history(read_table(spark, base_dir, "odds_runs")))
 
+
+
+# ------------------------------------------------------------------ analysis
+
+
+def run_log_with_snapshots(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The stored run log plus the accepted runs of the stored league pages."""
+    stored = read_table(spark, base_dir, "odds_runs")
+    captured = snapshot_runs(_captures(spark, base_dir)).where("accepted").select(
+        F.col("capture_id").alias("id"), "scraped_at", "source", "sport", "country", "league", "payload"
+    )
+    return stored.unionByName(captured)
+
+
+def cross_book_prices(spark: SparkSession, base_dir: str, tolerance_hours: int = 24) -> DataFrame:
+    """Grid-book 1X2 prices beside the line-book prices of the same fixture from the nearest run.
+
+    Both books' runs come from the stored run log and from the stored league
+    pages; a line-book run counts when it is within ``tolerance_hours``.
+    """
+    runs = run_log_with_snapshots(spark, base_dir)
+    grid = oa.grid_prices(orun.odds_history(runs))
+    line = oa.line_events(runs)
+    return oa.cross_book(grid, line, tolerance_hours)
+
+
+def odds_vs_availability(spark: SparkSession, base_dir: str, window_days: int = 7) -> DataFrame:
+    """Grid-book price moves of a team's fixtures around each change in its players' availability.
+
+    Changes come from the availability history rebuilt from stored rows and
+    captured snapshots; prices from the stored run log and stored league pages.
+    """
+    from pitchline.plans.availability import rebuild_history
+
+    captures = _captures(spark, base_dir)
+    history = rebuild_history(captures, read_table(spark, base_dir, "roster_availability"))
+    changes = oa.player_changes(history)
+    prices = oa.grid_prices(orun.odds_history(run_log_with_snapshots(spark, base_dir)))
+    return oa.odds_around_changes(changes, read_table(spark, base_dir, "teams"), prices, window_days)
