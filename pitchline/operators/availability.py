@@ -134,61 +134,86 @@ def squad_status(squad_pages: DataFrame, group: Sequence[str] = ()) -> DataFrame
     )
 
 
-def _match(roster: DataFrame, cards: DataFrame, keys: list[str], group: list[str]) -> DataFrame:
-    r = roster.select(*group, "team_id", "player_id", *keys).where(F.col("player_id").isNotNull())
-    c = cards.select(*group, "team_id", "card_pos", "suspension_flag", "injury_flag", *keys)
-    return (
-        r.join(c, [*group, "team_id", *keys], "inner")
-        .select(*group, *MATCH_COLUMNS)
-        .distinct()
+def tier_matches(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Every (roster player, card) pair of a team with each tier it satisfies, in one join.
+
+    Tier 1: equal folded surname and equal raw initial. Tier 2: the folded full
+    name contains the card surname and a word of it starts with the card
+    initial, comparing A-Z without case. Tier 3: equal folded surname. NULL
+    never matches.
+
+    A roster row is keyed by its surname and by every distinct substring of its
+    full name; a card by its surname and by its lower-cased surname. One
+    equi-join on (team, key) finds all three tiers, so the pages are read once,
+    the work grows with the rows rather than with the square of a team's size,
+    and no team concentrates a quadratic amount of work on one task.
+    """
+    group = list(group)
+    full = ascii_lower(F.col("player_name_clean"))
+    sur = F.col("player_shortname_clean")
+    roster_keys = roster.select(
+        *group,
+        "team_id",
+        "player_id",
+        F.col("first_initial").alias("r_initial"),
+        full.alias("n"),
+        F.explode(
+            F.concat(
+                F.when(sur.isNotNull(), F.array(F.struct(F.lit("surname").alias("how"), sur.alias("key"))))
+                .otherwise(F.array().cast("array<struct<how:string,key:string>>")),
+                F.when(
+                    F.col("player_name_clean").isNotNull(),
+                    F.transform(all_substrings(full), lambda x: F.struct(F.lit("contains").alias("how"), x.alias("key"))),
+                ).otherwise(F.array().cast("array<struct<how:string,key:string>>")),
+            )
+        ).alias("k"),
+    ).select(*group, "team_id", "player_id", "r_initial", "n", "k.how", "k.key").distinct()
+    card_keys = cards.where(sur.isNotNull()).select(
+        *group,
+        "team_id",
+        "card_pos",
+        "suspension_flag",
+        "injury_flag",
+        F.col("first_initial").alias("c_initial"),
+        F.explode(
+            F.array(
+                F.struct(F.lit("surname").alias("how"), sur.alias("key")),
+                F.struct(F.lit("contains").alias("how"), ascii_lower(sur).alias("key")),
+            )
+        ).alias("k"),
+    ).select(*group, "team_id", "card_pos", "suspension_flag", "injury_flag", "c_initial", "k.how", "k.key")
+    pairs = roster_keys.join(card_keys, [*group, "team_id", "how", "key"], "inner")
+    i = ascii_lower(F.col("c_initial"))
+    n = F.col("n")
+    starts_word = F.coalesce(n.contains(F.concat(F.lit(" "), i)) | (F.substring(n, 1, 1) == i), F.lit(False))
+    same_initial = F.coalesce(F.col("r_initial") == F.col("c_initial"), F.lit(False))
+    tiers = (
+        F.when(F.col("how") == "surname", F.when(same_initial, F.array(F.lit(1), F.lit(3))).otherwise(F.array(F.lit(3))))
+        .when(starts_word, F.array(F.lit(2)))
+        .otherwise(F.array().cast("array<int>"))
     )
+    return pairs.select(*group, *MATCH_COLUMNS, F.explode(tiers).alias("tier")).distinct()
 
 
-def match_surname_initial(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Tier one: same team, equal folded surname and equal raw initial (exact comparison)."""
-    return _match(roster, cards, ["player_shortname_clean", "first_initial"], list(group))
+def _tier(roster: DataFrame, cards: DataFrame, tier: int, group: Sequence[str]) -> DataFrame:
+    group = list(group)
+    return tier_matches(roster, cards, group).where(F.col("tier") == tier).select(*group, *MATCH_COLUMNS).distinct()
 
 
-def match_surname(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Tier three: same team and equal folded surname."""
-    return _match(roster, cards, ["player_shortname_clean"], list(group))
+def match_surname_initial(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Tier one: same team, equal folded surname and equal raw initial (exact comparison)."""
+    return _tier(roster, cards, 1, group)
 
 
 def match_name_contains(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Tier two: the folded full name contains the card surname, and the card initial starts
-    one of its words; A-Z compare without case, everything else exactly.
+    one of its words; A-Z compare without case, everything else exactly."""
+    return _tier(roster, cards, 2, group)
 
-    Written as an equi-join on (team, substring of the full name) rather than a
-    comparison of every roster player with every card of the team: each roster
-    row contributes its own distinct substrings, so the work grows with the
-    rows, not with the square of a team's size, and a large team cannot
-    concentrate a quadratic amount of work on one task.
-    """
-    group = list(group)
-    full = ascii_lower(F.col("player_name_clean"))
-    r = (
-        roster.where(F.col("player_id").isNotNull() & F.col("player_name_clean").isNotNull())
-        .select(*group, "team_id", "player_id", full.alias("n"))
-        .distinct()
-        .select(*group, "team_id", "player_id", "n", F.explode(all_substrings(F.col("n"))).alias("s"))
-    )
-    c = cards.where(F.col("player_shortname_clean").isNotNull() & F.col("first_initial").isNotNull()).select(
-        *group,
-        "team_id",
-        "card_pos",
-        "suspension_flag",
-        "injury_flag",
-        ascii_lower(F.col("player_shortname_clean")).alias("s"),
-        ascii_lower(F.col("first_initial")).alias("i"),
-    )
-    n, i = F.col("n"), F.col("i")
-    starts_word = n.contains(F.concat(F.lit(" "), i)) | (F.substring(n, 1, 1) == i)
-    return (
-        r.join(c, [*group, "team_id", "s"], "inner")
-        .where(starts_word)
-        .select(*group, *MATCH_COLUMNS)
-        .distinct()
-    )
+
+def match_surname(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Tier three: same team and equal folded surname."""
+    return _tier(roster, cards, 3, group)
 
 
 def player_availability(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ()) -> DataFrame:
@@ -198,14 +223,10 @@ def player_availability(roster: DataFrame, cards: DataFrame, group: Sequence[str
     marks players left with more than one flag pair.
     """
     group = list(group)
-    tiers = (
-        match_surname_initial(roster, cards, group).withColumn("tier", F.lit(1))
-        .unionByName(match_name_contains(roster, cards, group).withColumn("tier", F.lit(2)))
-        .unionByName(match_surname(roster, cards, group).withColumn("tier", F.lit(3)))
-    )
     player = [*group, "team_id", "player_id"]
+    matched = tier_matches(roster, cards, group)
     best = (
-        tiers.withColumn("_best", F.min("tier").over(Window.partitionBy(*player)))
+        matched.withColumn("_best", F.min("tier").over(Window.partitionBy(*player)))
         .where(F.col("tier") == F.col("_best"))
         .select(*player, "suspension_flag", "injury_flag", "tier")
         .distinct()

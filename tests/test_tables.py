@@ -58,3 +58,30 @@ def test_version_store_reads_newest_committed(spark, tmp_path):
     (tmp_path / "t" / "v0003").mkdir()  # an interrupted write: no _SUCCESS marker
     assert store.committed_versions(spark, table) == ["0001", "0002"]
     assert store.read_current(spark, table, df1.schema).first().x == 2
+
+
+def test_line_movement_is_the_same_for_any_slicing(spark):
+    """Counting changes slice by slice gives the direct count, whatever the number of slices."""
+    import random
+
+    from pitchline.operators.odds_runs import line_movement
+
+    rng = random.Random(3)
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = []
+    for i in range(400):
+        fixture = rng.choice([("A", "B"), ("C", "D")])
+        price = rng.choice(["1.50", "1.55", "1,60", None])
+        rows.append((f"r{i:03d}", start + dt.timedelta(hours=rng.randrange(2000)), "c", "l", 1, fixture[0], fixture[1],
+                     "1X2", "1", None, price))
+    schema = ("run_id string, scraped_at timestamp, country string, league string, item_pos int, home string, "
+              "away string, market string, selection string, line string, price_text string")
+    df = spark.createDataFrame(rows, schema).withColumn("price", F.regexp_replace("price_text", ",", ".").cast("decimal(10,3)"))
+    want = {}
+    for fixture in {(r[5], r[6]) for r in rows}:
+        seq = sorted((r for r in rows if (r[5], r[6]) == fixture), key=lambda r: (r[1], r[0]))
+        texts = [r[10] for r in seq]
+        want[fixture] = (len(seq), texts[0], texts[-1], sum(1 for a, b in zip(texts, texts[1:]) if a != b))
+    for n in (1, 3, 16):
+        got = {(r.home, r.away): (r.n_runs, r.first_price, r.last_price, r.n_changes) for r in line_movement(df, n).collect()}
+        assert got == want
