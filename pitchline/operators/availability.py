@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.json import digits_concat, vget
 from pitchline.functions.names import all_substrings, ascii_lower, fold_names, last_names, name_initials
+from pitchline.operators.dimensions import small_side
 from pitchline.operators.pages import SQUAD_CARDS, read_pages, read_squad_cards
 
 ROSTER_COLUMNS = [
@@ -65,15 +66,15 @@ def season_lookup(tournaments: DataFrame) -> DataFrame:
 def team_dimension(squad_pages: DataFrame, teams: DataFrame) -> DataFrame:
     """Tie each squad page to a team id through the slug in its URL.
 
-    ``teams`` is a dimension of a dozen rows per season with a unique slug, so it
-    is broadcast; the page table is never shuffled.
+    ``teams`` is a dimension of a dozen rows per season with a unique slug; once
+    its size is checked it is broadcast, so the page table is not shuffled.
     """
     slug = F.when(
         F.col("url").contains("verein/"), F.regexp_extract("url", r"verein/([^/]*)", 1)
     )
     pages = squad_pages.select("capture_id", slug.alias("slug"), F.col("team_id").alias("request_team_id"))
     dim = teams.select("slug", "team_id").dropDuplicates(["slug"])
-    joined = pages.join(F.broadcast(dim), "slug", "left")
+    joined = pages.join(small_side(dim), "slug", "left")
     return joined.select(
         "capture_id",
         "slug",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.json import digits_concat, vget
 from pitchline.functions.text import clean_minutes
+from pitchline.operators.dimensions import small_side
 
 MIN_SEASON = 2023
 SEASON_START_MONTH_DAY = (9, 1)
@@ -150,16 +151,17 @@ def sample_games(teams: DataFrame, eligible: DataFrame, seed: int = 42, draws: S
 
     Each draw ranks candidates by the MD5 of ``seed:draw:key``, so the same seed
     always gives the same games and all draws run in one job. The team
-    dimension is a fixed list (30 teams), so it is broadcast.
+    dimension is a fixed list (30 teams), broadcast once its size is checked;
+    the picks are one row per draw.
     """
     draw_list = F.array(*[F.lit(int(d)) for d in draws])
-    with_games = teams.select(F.col("id").alias("team_id")).join(
-        eligible.select("team_id").distinct(), "team_id", "left_semi"
-    )
-    per_draw = F.broadcast(with_games).select("team_id", F.explode(draw_list).alias("draw"))
+    team_ids = small_side(teams.select(F.col("id").alias("team_id")))
+    with_games = team_ids.join(eligible.select("team_id").distinct(), "team_id", "left_semi")
+    per_draw = with_games.select("team_id", F.explode(draw_list).alias("draw"))
     picked = per_draw.groupBy("draw").agg(
         F.min_by("team_id", _draw_hash(seed, F.col("draw"), F.col("team_id"))).alias("team_id")
     )
+    # One row per requested draw: bounded by the draw list, so always broadcast.
     games = eligible.join(F.broadcast(picked), "team_id", "inner")
     best = games.groupBy("draw").agg(
         F.min_by(
@@ -226,7 +228,7 @@ def team_names(box: DataFrame, teams: DataFrame) -> DataFrame:
     """Full name of every team id found in box scores (NULL when unknown)."""
     ids = box.select("team_id").where(F.col("team_id").isNotNull()).distinct()
     names = teams.select(F.col("id").alias("team_id"), "full_name")
-    return ids.join(F.broadcast(names), "team_id", "left")
+    return ids.join(small_side(names), "team_id", "left")
 
 
 def publication_versions(

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import availability as av
+from pitchline.operators.dimensions import small_side
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import (
     current_json,
@@ -194,7 +195,8 @@ def refresh_from(
     seasons = av.supported_tournaments(tournaments, pattern).select(F.col("id").alias("season_id"))
     supported = teams.join(seasons, "season_id", "left_semi").select("team_id").distinct()
     snapshots, rosters, pages = snapshot_inputs(captures)
-    runs_of_supported = rosters.join(F.broadcast(supported), "team_id", "left_semi").select("run_id").distinct()
+    supported = small_side(supported)
+    runs_of_supported = rosters.join(supported, "team_id", "left_semi").select("run_id").distinct()
     # One row: the supported run with the latest snapshot time (ties to the greatest run id).
     chosen = (
         snapshots.join(runs_of_supported, "run_id", "left_semi")
@@ -205,8 +207,8 @@ def refresh_from(
         return stored.select(*av.HISTORY_COLUMNS)
     run_id, snapshot_at = chosen["run_id"], chosen["snapshot_at"]
     in_run = F.col("run_id") == F.lit(run_id)
-    run_rosters = rosters.where(in_run).join(F.broadcast(supported), "team_id", "left_semi")
-    run_pages = pages.where(in_run).join(F.broadcast(supported), "team_id", "left_semi")
+    run_rosters = rosters.where(in_run).join(supported, "team_id", "left_semi")
+    run_pages = pages.where(in_run).join(supported, "team_id", "left_semi")
     at = F.lit(snapshot_at).cast("timestamp")
     new = av.history_rows(snapshot_availability(run_rosters, run_pages), at, F.lit(None).cast("timestamp"))
     return av.close_open_rows(stored, at).unionByName(new)

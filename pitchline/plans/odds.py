@@ -9,6 +9,7 @@ from pitchline.functions.text import grid_league_path
 from pitchline.operators import odds_analysis as oa
 from pitchline.operators import odds_pages as op
 from pitchline.operators import odds_runs as orun
+from pitchline.operators.dimensions import small_side
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import latest_by, read_captures, usable_pages
 from pitchline.sources.store import new_version, write_version
@@ -190,7 +191,7 @@ def run_snapshots(
     runs = snapshot_runs(captures).withColumn(
         "league_path", grid_league_path(F.col("sport"), F.col("country"), F.col("league"))
     )
-    routed = runs.join(F.broadcast(routing(requests)), "league_path", "left").persist()
+    routed = runs.join(small_side(routing(requests)), "league_path", "left").persist()
     try:
         log = routed.where(F.col("accepted") & F.coalesce(F.col("to_log"), F.lit(False))).select(
             F.col("capture_id").alias("id"), "scraped_at", "source", "sport", "country", "league", "payload"
