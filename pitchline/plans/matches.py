@@ -128,20 +128,16 @@ def refresh_tables(
 
     Scope is read from the stored games before anything is rewritten: the games
     that started in ``[as_of - days, as_of)`` (wall clock in ``zone``) and their
-    rounds. Only captures taken before ``as_of`` count. Whole rounds are
-    replaced in the games table; in-window games are replaced in player
-    statistics and game events. A game or round whose capture failed keeps its
-    stored rows.
+    rounds. Only captures taken before ``as_of`` count. Whole scope rounds are
+    replaced in the games table (a round without a capture loses its stored
+    games); in-window games are replaced in player statistics and game events,
+    where a game without a usable capture keeps its stored rows.
     """
     spark = games.sparkSession
     counted = usable_before(captures, as_of.replace(tzinfo=ZoneInfo(zone)))
     rounds, game_ids = scope(games, as_of, days)
-    round_caps = current_json(counted, "round_events").select(
-        F.col("season_id").alias("tournament_id"), "round", "capture_id", "captured_at", "doc"
-    )
-    fetched_rounds = round_caps.select("tournament_id", "round").join(rounds, ["tournament_id", "round"], "left_semi")
-    fresh_games = fb.flatten_games(round_caps)
-    new_games = replace_keys(games, fresh_games, fetched_rounds, ["tournament_id", "round"])
+    round_caps = current_json(counted, "round_events")
+    new_games = replace_keys(games, fb.flatten_games(round_caps), rounds, ["tournament_id", "round"])
 
     lineups = current_json(counted, "lineups").join(game_ids, "game_id", "left_semi")
     incidents = current_json(counted, "incidents").join(game_ids, "game_id", "left_semi")
@@ -179,7 +175,7 @@ def backfill_tables(
         rounds = round_caps.select("tournament_id", "round")
     chosen = round_caps.join(rounds.select("tournament_id", "round").distinct(), ["tournament_id", "round"], "left_semi")
     fresh_games = fb.flatten_games(chosen)
-    new_games = replace_keys(games, fresh_games, rounds, ["tournament_id", "round"])
+    new_games = purge_keys(games, rounds, ["tournament_id", "round"]).unionByName(fresh_games)
     game_ids = fresh_games.select("game_id").distinct()
     stats = stats if stats is not None else spark.createDataFrame([], PLAYER_STATISTICS)
     events = events if events is not None else spark.createDataFrame([], GAME_EVENTS)
