@@ -3,27 +3,32 @@
 Late corrections overwrite earlier rows, but only captures taken within the
 look-back after a game's start count, and an older capture arriving late never
 replaces a newer one. Each micro-batch appends the facts it brings (game start
-listings and usable incident captures) to append-only tables, then rebuilds
-the rows of the games it touched from all facts and writes a new version of
-the events table.
+listings and usable incident captures) to append-only tables, rebuilds the
+rows of the games it touched from all their facts, and appends those rows plus
+the list of touched games. The events table is read as, per game, the rows of
+the latest batch that touched it, so a batch writes in proportion to what it
+touched, never the whole table, and a replayed batch writes the same rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from pitchline.functions.json import vget
 from pitchline.operators.football import INCIDENT_COLUMNS, flatten_incidents
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok, latest_by, usable_json
-from pitchline.sources.store import append_part, new_version, read_current, read_parts, write_version
+from pitchline.sources.store import append_part, new_version, read_parts
 from pitchline.sources.tables import GAME_EVENTS, _schema
 
 LOOKBACK_DAYS = 7
 STARTS = _schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string")
 INCIDENT_CAPTURES = _schema("game_id bigint, captured_at timestamp, capture_id string, body string")
+TOUCHED = _schema("game_id bigint, batch string")
+EVENT_ROWS = T.StructType(list(GAME_EVENTS.fields) + [T.StructField("batch", T.StringType())])
 
 
 def capture_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,26 +69,26 @@ def current_events(starts: DataFrame, incidents: DataFrame, days: int = LOOKBACK
 
 
 def apply_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = LOOKBACK_DAYS) -> None:
-    """Record one micro-batch's facts and rebuild the events of the games it touched."""
+    """Record one micro-batch's facts and append the rebuilt rows of the games it touched."""
     spark = batch.sparkSession
     batch = batch.persist()
     try:
         label = f"{batch_id:012d}"
+        # Sorts after every earlier write, also across restarts of the stream.
+        order = f"{new_version()}-{label}"
         new_starts = start_listings(batch)
         new_incidents = incident_captures(batch)
         append_part(new_starts, f"{out_dir}/game_starts", label)
         append_part(new_incidents, f"{out_dir}/incident_captures", label)
-        touched = new_starts.select("game_id").unionByName(new_incidents.select("game_id")).distinct()
+        touched = new_starts.select("game_id").unionByName(new_incidents.select("game_id")).distinct().persist()
         starts = read_parts(spark, f"{out_dir}/game_starts", STARTS).join(touched, "game_id", "left_semi")
         incidents = read_parts(spark, f"{out_dir}/incident_captures", INCIDENT_CAPTURES).join(
             touched, "game_id", "left_semi"
         )
-        rebuilt = current_events(starts, incidents, days)
-        previous = read_current(spark, f"{out_dir}/game_events", GAME_EVENTS)
-        if previous is None:
-            previous = spark.createDataFrame([], GAME_EVENTS)
-        kept = previous.join(touched, "game_id", "left_anti")
-        write_version(kept.unionByName(rebuilt), f"{out_dir}/game_events", f"{label}-{new_version()}")
+        rebuilt = current_events(starts, incidents, days).withColumn("batch", F.lit(order))
+        append_part(rebuilt, f"{out_dir}/game_events_rows", label)
+        append_part(touched.withColumn("batch", F.lit(order)), f"{out_dir}/game_events_touched", label)
+        touched.unpersist()
     finally:
         batch.unpersist()
 
@@ -107,8 +112,12 @@ def start(
 
 
 def game_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    current = read_current(spark, f"{out_dir}/game_events", GAME_EVENTS)
-    return current if current is not None else spark.createDataFrame([], GAME_EVENTS)
+    """The current events table: per game, the rows written by the latest batch that touched it."""
+    touched = read_parts(spark, f"{out_dir}/game_events_touched", TOUCHED)
+    latest = touched.groupBy("game_id").agg(F.max("batch").alias("batch"))
+    rows = read_parts(spark, f"{out_dir}/game_events_rows", EVENT_ROWS)
+    current = rows.join(latest, ["game_id", "batch"], "left_semi").dropDuplicates(["game_id", "ordinal"])
+    return current.select(*GAME_EVENTS.fieldNames())
 
 
 def stream_match_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,5 +1,7 @@
 """Streams over the stored capture files: same result as the batch jobs, and restarts add nothing."""
 
+from pyspark.sql import Window
+
 from pitchline.plans import odds as odds_plans
 from pitchline.plans.football import flatten_incidents
 from pitchline.sources.captures import read_captures
@@ -31,3 +33,34 @@ def test_corrections_stream_restart(spark, sf_small, tmp_path):
     assert first == again and first
     batch_games = {r.game_id for r in flatten_incidents(spark, sf_small).select("game_id").distinct().collect()}
     assert {r[1] for r in first} <= batch_games
+
+
+def _split_newest_first(spark, sf_small, folder, parts=4):
+    """The stored captures as several files, newest first, so older captures arrive in later batches."""
+    from pyspark.sql import functions as F
+
+    captures = read_captures(spark, f"{sf_small}/captures.parquet")
+    ranked = captures.withColumn("_part", F.ntile(parts).over(Window.orderBy(F.col("captured_at").desc(), "capture_id")))
+    for i in range(1, parts + 1):
+        ranked.where(F.col("_part") == i).drop("_part").write.parquet(f"{folder}/part{i}")
+    return f"{folder}/part*"
+
+
+def test_corrections_stream_in_many_batches_equals_batch(spark, sf_small, tmp_path):
+    from pitchline.plans.reference_sql import reference_sql
+    from tests.compare import diff
+
+    source = _split_newest_first(spark, sf_small, str(tmp_path / "files"))
+    out = str(tmp_path / "out")
+    match_corrections.start(spark, source, out, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    only_stream, only_ref = diff(match_corrections.game_events(spark, out), sf_small, reference_sql("stream_match_corrections"))
+    assert not only_stream and not only_ref
+
+
+def test_odds_stream_in_many_batches_equals_batch(spark, sf_small, tmp_path):
+    source = _split_newest_first(spark, sf_small, str(tmp_path / "files"))
+    out = str(tmp_path / "out")
+    odds_runs.start(spark, source, out, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    got = sorted(r.capture_id for r in odds_runs.run_log(spark, out).collect())
+    batch = odds_plans.snapshot_runs(read_captures(spark, f"{sf_small}/captures.parquet")).where("accepted")
+    assert got == sorted(r.capture_id for r in batch.collect())
