@@ -22,6 +22,9 @@ def _t(spec: str) -> T.DataType:
     return T._parse_datatype_string(spec)
 
 
+# Pages read and converted together inside one Arrow batch.
+PAGES_PER_SLICE = 256
+
 # Result types of the readers, as DDL; parsed on the driver when a job is planned.
 SQUAD_CARDS = ("array<struct<card_pos:int,name:string,red:boolean,injury:boolean>>")
 
@@ -191,9 +194,12 @@ def read_pages(
 
     def run(batches):
         for batch in batches:
-            cols = batch.to_pydict()
-            out = {k: cols[k] for k in keep}
-            out[name] = [reader(b) for b in cols[body]]
-            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            # Pages are large: convert and read them a slice at a time so the
+            # Python objects built for one output batch stay small.
+            for start in range(0, batch.num_rows, PAGES_PER_SLICE):
+                part = batch.slice(start, PAGES_PER_SLICE)
+                out = {k: part.column(k).to_pylist() for k in keep}
+                out[name] = [reader(b) for b in part.column(body).to_pylist()]
+                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return pages.select(*keep, body).mapInArrow(run, out_schema)

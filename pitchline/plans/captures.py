@@ -16,7 +16,7 @@ from pitchline.sources.captures import (
     is_ok,
     read_captures,
 )
-from pitchline.sources.store import new_version, write_version
+from pitchline.sources.store import new_version, version_path, write_version
 from pitchline.sources.tables import read_table, table_path
 
 KEY_COLUMNS = ["season_id", "round", "game_id", "team_id"]
@@ -57,27 +57,40 @@ def validate(captures: DataFrame) -> DataFrame:
 def ingest(captures: DataFrame, out_dir: str, version: str | None = None) -> dict[str, str]:
     """Split captures into a clean table and a quarantine table with reasons.
 
-    Re-delivered copies collapse to one row. Both tables are written as one
+    Re-delivered copies collapse to one row. The clean table is partitioned by
+    kind and UTC capture day, so jobs that read one kind (or a look-back of
+    days) only list and scan those folders. Both tables are written as one
     version below ``out_dir``; a rerun on the same files writes the same rows.
     """
     version = version or new_version()
     checked = validate(captures).persist()
     try:
-        clean = checked.where("accepted").drop("reason", "accepted")
+        day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("captured_at"))).alias("capture_day")
+        clean = checked.where("accepted").drop("reason", "accepted").withColumn("capture_day", day)
         quarantine = checked.where(~F.col("accepted")).drop("accepted")
+        clean_path = version_path(f"{out_dir}/captures_clean", version)
+        clean.write.mode("errorifexists").partitionBy("kind", "capture_day").parquet(clean_path)
         return {
-            "captures_clean": write_version(clean, f"{out_dir}/captures_clean", version),
+            "captures_clean": clean_path,
             "captures_quarantine": write_version(quarantine, f"{out_dir}/captures_quarantine", version),
         }
     finally:
         checked.unpersist()
 
 
+VERDICT_COLUMNS = ["capture_id", "kind", "status", "accepted", "reason"]
+
+
 def ingest_captures(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the stored capture files and report the verdict on each capture."""
-    captures = _captures(spark, base_dir)
-    ingest(captures, out_dir or new_run_dir(spark, "ingest"))
-    return validate(captures).select("capture_id", "kind", "status", "accepted", "reason")
+    """Ingest the stored capture files and report the verdict on each capture, read from the written tables."""
+    paths = ingest(_captures(spark, base_dir), out_dir or new_run_dir(spark, "ingest"))
+    clean = spark.read.parquet(paths["captures_clean"]).select(
+        "capture_id", "kind", "status", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")
+    )
+    rejected = spark.read.parquet(paths["captures_quarantine"]).select(
+        "capture_id", "kind", "status", F.lit(False).alias("accepted"), "reason"
+    )
+    return clean.unionByName(rejected).select(*VERDICT_COLUMNS)
 
 
 def usable(captures: DataFrame) -> DataFrame:

@@ -7,14 +7,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 #: Settings the jobs are designed for: adaptive execution re-plans joins and
-#: partition counts at run time, skewed shuffle partitions are split, and all
-#: wall-clock conversions are done from UTC.
+#: partition counts at run time, skewed shuffle partitions are split, all
+#: wall-clock conversions are done from UTC, and Arrow batches sent to the page
+#: readers hold 1,000 rows (pages run to hundreds of kilobytes each).
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

@@ -65,14 +65,17 @@ REQUEST_KEYS = {
 
 
 def read_captures(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
-    """Read capture files with the declared schema (never inferred).
+    """Read capture files with the declared schema (never inferred), in declared column order.
+
+    Works on the raw capture files and on the clean table written by ingest,
+    which is partitioned by kind and day (filters on kind then prune folders).
 
     A large capture table arrives in many splits and is read as it is. When the
     files give fewer splits than the cluster has task slots (a small table in a
     single row group), the rows are spread round-robin so parsing runs on every
     slot; filters and column pruning still reach the scan below that exchange.
     """
-    df = spark.read.schema(CAPTURE_SCHEMA).parquet(path)
+    df = spark.read.schema(CAPTURE_SCHEMA).parquet(path).select(*CAPTURE_SCHEMA.fieldNames())
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         df = df.repartition(target)

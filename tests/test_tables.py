@@ -85,3 +85,20 @@ def test_line_movement_is_the_same_for_any_slicing(spark):
     for n in (1, 3, 16):
         got = {(r.home, r.away): (r.n_runs, r.first_price, r.last_price, r.n_changes) for r in line_movement(df, n).collect()}
         assert got == want
+
+
+def test_jobs_read_the_partitioned_clean_table(spark, sf_small, tmp_path):
+    """Ingest writes clean captures by kind and day; the jobs read that table like the raw one."""
+    from pitchline.operators import football as fb
+    from pitchline.plans.captures import ingest
+    from pitchline.sources.captures import current_json, read_captures
+
+    raw = read_captures(spark, f"{sf_small}/captures.parquet")
+    paths = ingest(raw, str(tmp_path / "ingest"))
+    clean = read_captures(spark, paths["captures_clean"])
+    assert clean.columns == raw.columns
+    got = sorted(map(tuple, fb.flatten_incidents(current_json(clean, "incidents")).collect()), key=str)
+    want = sorted(map(tuple, fb.flatten_incidents(current_json(raw, "incidents")).collect()), key=str)
+    assert got == want
+    plan = current_json(clean, "incidents")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan
