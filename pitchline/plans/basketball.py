@@ -118,22 +118,29 @@ def publish_game(
     they were.
     """
     at_col = F.lit(at).cast("timestamp")
-    # One value: the next version id.
-    next_id = details.agg(bb.next_version_id(details)).first()[0]
-    new_row = summary_row.select(
-        F.lit(next_id).cast("bigint").alias("id"),
-        at_col.alias("valid_from"),
-        F.lit(None).cast("timestamp").alias("valid_to"),
-        *bb.DETAIL_COLUMNS[3:],
-    )
-    closed = details.withColumn(
-        "valid_to", F.when(F.col("valid_to").isNull(), at_col).otherwise(F.col("valid_to"))
-    ).select(*bb.DETAIL_COLUMNS)
-    all_details = closed.unionByName(new_row)
-    new_box = bb.version_boxscores(new_row.select("id", "game_id"), box)
-    all_box = stored_boxscores.unionByName(new_box)
-    version = version or new_version()
-    return {
-        "game_details": write_version(all_details, f"{out_dir}/game_details", version),
-        "boxscores": write_version(all_box, f"{out_dir}/boxscores", version),
-    }
+    # The inputs are read by several steps of the job; keep them for its duration.
+    inputs = [df.persist() for df in (summary_row, box, details, stored_boxscores)]
+    summary_row, box, details, stored_boxscores = inputs
+    try:
+        # One value: the next version id.
+        next_id = details.agg(bb.next_version_id(details)).first()[0]
+        new_row = summary_row.select(
+            F.lit(next_id).cast("bigint").alias("id"),
+            at_col.alias("valid_from"),
+            F.lit(None).cast("timestamp").alias("valid_to"),
+            *bb.DETAIL_COLUMNS[3:],
+        )
+        closed = details.withColumn(
+            "valid_to", F.when(F.col("valid_to").isNull(), at_col).otherwise(F.col("valid_to"))
+        ).select(*bb.DETAIL_COLUMNS)
+        all_details = closed.unionByName(new_row)
+        new_box = bb.version_boxscores(new_row.select("id", "game_id"), box)
+        all_box = stored_boxscores.unionByName(new_box)
+        version = version or new_version()
+        return {
+            "game_details": write_version(all_details, f"{out_dir}/game_details", version),
+            "boxscores": write_version(all_box, f"{out_dir}/boxscores", version),
+        }
+    finally:
+        for df in inputs:
+            df.unpersist()

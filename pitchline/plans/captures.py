@@ -58,18 +58,19 @@ def ingest(captures: DataFrame, out_dir: str, version: str | None = None) -> dic
     """Split captures into a clean table and a quarantine table with reasons.
 
     Re-delivered copies collapse to one row. The clean table is partitioned by
-    kind and UTC capture day, so jobs that read one kind (or a look-back of
-    days) only list and scan those folders. Both tables are written as one
-    version below ``out_dir``; a rerun on the same files writes the same rows.
+    kind, so a job that reads one kind lists and scans only its folder; the
+    rows are rebalanced by kind before the write, which lets adaptive
+    execution split a large kind over many files and merge small ones. Both
+    tables are written as one version below ``out_dir``; a rerun on the same
+    files writes the same rows.
     """
     version = version or new_version()
     checked = validate(captures).persist()
     try:
-        day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("captured_at"))).alias("capture_day")
-        clean = checked.where("accepted").drop("reason", "accepted").withColumn("capture_day", day)
+        clean = checked.where("accepted").drop("reason", "accepted").hint("rebalance", "kind")
         quarantine = checked.where(~F.col("accepted")).drop("accepted")
         clean_path = version_path(f"{out_dir}/captures_clean", version)
-        clean.write.mode("errorifexists").partitionBy("kind", "capture_day").parquet(clean_path)
+        clean.write.mode("errorifexists").partitionBy("kind").parquet(clean_path)
         return {
             "captures_clean": clean_path,
             "captures_quarantine": write_version(quarantine, f"{out_dir}/captures_quarantine", version),

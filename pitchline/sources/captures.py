@@ -68,7 +68,7 @@ def read_captures(spark: SparkSession, path: str, min_partitions: int | None = N
     """Read capture files with the declared schema (never inferred), in declared column order.
 
     Works on the raw capture files and on the clean table written by ingest,
-    which is partitioned by kind and day (filters on kind then prune folders).
+    which is partitioned by kind (filters on kind then prune folders).
 
     A large capture table arrives in many splits and is read as it is. When the
     files give fewer splits than the cluster has task slots (a small table in a

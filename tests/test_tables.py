@@ -88,7 +88,7 @@ def test_line_movement_is_the_same_for_any_slicing(spark):
 
 
 def test_jobs_read_the_partitioned_clean_table(spark, sf_small, tmp_path):
-    """Ingest writes clean captures by kind and day; the jobs read that table like the raw one."""
+    """Ingest writes clean captures by kind; the jobs read that table like the raw one."""
     from pitchline.operators import football as fb
     from pitchline.plans.captures import ingest
     from pitchline.sources.captures import current_json, read_captures
