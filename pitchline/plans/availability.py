@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pitchline.functions.names import last_names as last_name_col
+from pitchline.functions.names import name_initials as initial_col
 from pitchline.operators import availability as av
 from pitchline.operators.dimensions import small_side
 from pitchline.session import new_run_dir
@@ -242,3 +244,26 @@ def refresh_availability(spark: SparkSession, base_dir: str, out_dir: str | None
     version = new_version()
     write_version(result, table_dir, version)
     return read_version(spark, table_dir, version, ROSTER_AVAILABILITY)
+
+
+def union_rosters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Availability of all teams as one table (a bag union of the per-team results), six columns."""
+    roster, cards = _current_roster_and_cards(_captures(spark, base_dir))
+    return av.player_availability(roster, cards).select(
+        "player_name", "player_id", "team_id", "suspension_flag", "injury_flag", "position"
+    )
+
+
+def _short_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    roster = av.flatten_roster(current_json(_captures(spark, base_dir), "team_players"))
+    return roster.select(F.col("player_shortname").alias("short_name")).where(F.col("short_name").isNotNull()).distinct()
+
+
+def last_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct short name of the current squad lists with the text after its last space."""
+    return _short_names(spark, base_dir).select("short_name", last_name_col("short_name").alias("last_name"))
+
+
+def name_initials(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each distinct short name of the current squad lists with its first character, not folded."""
+    return _short_names(spark, base_dir).select("short_name", initial_col("short_name").alias("initial"))

@@ -144,3 +144,18 @@ def publish_game(
     finally:
         for df in inputs:
             df.unpersist()
+
+
+def next_version_id(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The id the next publication gets after the published versions: greatest id floored at 0, plus one."""
+    versions = published_versions(spark, base_dir)
+    return versions.agg(bb.next_version_id(versions).cast("bigint").alias("next_id"))
+
+
+def opponent_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each eligible game-finder row with the other team's score: points minus plus-minus, truncated."""
+    games = eligible_games(_captures(spark, base_dir))
+    return games.select(
+        "team_id", "game_id", "pts", "plus_minus",
+        (F.col("pts") - F.col("plus_minus")).cast("int").alias("opponent_pts"),
+    )

@@ -16,6 +16,8 @@ from pitchline.sources.captures import (
     is_ok,
     read_captures,
 )
+from pitchline.operators import football as fb
+from pitchline.sources.captures import usable_json, usable_pages
 from pitchline.sources.store import new_version, version_path, write_version
 from pitchline.sources.tables import read_table, table_path
 
@@ -186,3 +188,36 @@ def capture_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
     for c in ["kind", *KEY_COLUMNS]:
         cond = cond & needed[c].eqNullSafe(have[c])
     return needed.join(have, cond, "left_anti")
+
+
+def scan_json_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable JSON feed capture once, with its request keys and the document's top-level keys."""
+    docs = usable_json(_captures(spark, base_dir), JSON_KINDS).dropDuplicates(["capture_id"])
+    return docs.select(
+        "capture_id", "kind", "captured_at", "season_id", "round", "game_id", "team_id", "player_id",
+        F.json_object_keys("body").alias("keys"),
+    )
+
+
+def scan_html_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every usable page capture once, with what ties it to a request and its size in characters."""
+    pages = usable_pages(_captures(spark, base_dir), PAGE_KINDS).dropDuplicates(["capture_id"])
+    return pages.select(
+        "capture_id", "kind", "url", "captured_at", "run_id", "source", "team_id",
+        F.length("body").cast("bigint").alias("n_chars"),
+    )
+
+
+def scope_captures(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The usable captures a match refresh works on: round captures of the rounds and lineup and
+    incident captures of the games that started in the week before the refresh clock."""
+    from pitchline.plans.football import AS_OF, LOOKBACK_DAYS
+
+    window = fb.games_in_window(read_table(spark, base_dir, "game_instances"), AS_OF, LOOKBACK_DAYS)
+    rounds = window.select(F.col("tournament_id").alias("season_id"), "round").distinct()
+    games = window.select("game_id").distinct()
+    caps = usable_json(_captures(spark, base_dir), ["round_events", "lineups", "incidents"]).dropDuplicates(["capture_id"])
+    cols = ["kind", "capture_id", "season_id", "round", "game_id", "captured_at"]
+    by_round = caps.where(F.col("kind") == "round_events").join(rounds, ["season_id", "round"], "left_semi")
+    by_game = caps.where(F.col("kind") != "round_events").join(games, "game_id", "left_semi")
+    return by_round.select(*cols).unionByName(by_game.select(*cols))

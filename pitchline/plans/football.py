@@ -10,7 +10,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from pitchline.functions.json import epoch_to_wall_clock, vget
 from pitchline.operators import football as fb
 from pitchline.sources.captures import current_json, read_captures
 from pitchline.sources.tables import read_table, table_path
@@ -105,3 +107,18 @@ def recent_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     return incidents.join(games, "game_id", "inner").select(
         "game_id", "tournament_id", "round", "ordinal", "incident_type", "time_mins", "isHome"
     )
+
+
+def kickoff_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Kickoff of every game in the current round captures: epoch seconds, the UTC instant and the
+    New York wall clock the games table stores."""
+    items = _current(spark, base_dir, "round_events").select(
+        F.explode(vget(F.col("doc"), "$.events", "array<variant>")).alias("e")
+    )
+    epoch = vget(F.col("e"), "$.startTimestamp", "bigint")
+    return items.select(
+        vget(F.col("e"), "$.id", "bigint").alias("game_id"),
+        epoch.alias("start_epoch"),
+        F.timestamp_seconds(epoch).alias("start_utc"),
+        epoch_to_wall_clock(epoch, fb.KICKOFF_ZONE).alias("start_timestamp_et"),
+    ).where(F.col("game_id").isNotNull() & F.col("start_epoch").isNotNull()).distinct()

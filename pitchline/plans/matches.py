@@ -18,8 +18,15 @@ from pitchline.operators import football as fb
 from pitchline.operators.maintenance import purge_keys, replace_keys
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import current_json, read_captures
-from pitchline.sources.store import new_version, version_path
-from pitchline.sources.tables import GAME_EVENTS, GAME_INSTANCES, PLAYER_STATISTICS, read_table, table_path
+from pitchline.sources.store import append_part, new_version, read_parts, version_path
+from pitchline.sources.tables import (
+    EVENT_SHOTMAP,
+    GAME_EVENTS,
+    GAME_INSTANCES,
+    PLAYER_STATISTICS,
+    read_table,
+    table_path,
+)
 
 AS_OF = _dt.datetime(2025, 1, 20, 0, 0, 0)
 LOOKBACK_DAYS = 7
@@ -210,3 +217,24 @@ def replace_games(stored: DataFrame, captures: DataFrame, keys: DataFrame, out_d
     result = replace_games_from(stored, captures, keys)
     paths = write_tables({"game_events": result}, out_dir)
     return read_written(result.sparkSession, paths["game_events"], "game_events")
+
+
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """A stored table read with a predicate and a column list: the open (current) availability rows.
+
+    The predicate and the columns reach the Parquet scan, so only open rows'
+    row groups and the listed columns are read.
+    """
+    stored = read_table(spark, base_dir, "roster_availability")
+    return stored.where(F.col("valid_to").isNull()).select(
+        "team_id", "player_id", "player_name", "injury_flag", "suspension_flag", "valid_from"
+    )
+
+
+def append_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the current shot maps to the shot-map table as one new part and read the table back."""
+    from pitchline.plans.football import shotmap_payloads
+
+    table_dir = f"{out_dir or new_run_dir(spark, 'append')}/event_shotmap"
+    append_part(shotmap_payloads(spark, base_dir), table_dir, new_version())
+    return read_parts(spark, table_dir, EVENT_SHOTMAP)

@@ -5,15 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions.text import grid_league_path
+from pitchline.functions.text import day_first_stamp, grid_league_path
 from pitchline.operators import odds_analysis as oa
 from pitchline.operators import odds_pages as op
 from pitchline.operators import odds_runs as orun
 from pitchline.operators.dimensions import small_side
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import latest_by, read_captures, usable_pages
-from pitchline.sources.store import new_version, write_version
-from pitchline.sources.tables import read_table, table_path
+from pitchline.sources.store import new_version, read_version, write_version
+from pitchline.sources.tables import ODDS_RUNS, read_table, table_path
 
 GRID_BOOK = "gridbook"
 TOKEN_BOOK = "linebook"
@@ -323,3 +323,22 @@ def odds_vs_availability(spark: SparkSession, base_dir: str, window_days: int =
     changes = oa.player_changes(history)
     prices = oa.grid_prices(orun.odds_history(run_log_with_snapshots(spark, base_dir)))
     return oa.odds_around_changes(changes, read_table(spark, base_dir, "teams"), prices, window_days)
+
+
+def odds_run_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the snapshot job and return the run-log rows it appended: one per accepted run whose
+    request routes it to the log, payload stored as JSON text."""
+    version = new_version()
+    out = out_dir or new_run_dir(spark, "run-log")
+    run_snapshots(_captures(spark, base_dir), read_table(spark, base_dir, "odds_requests"), out, version)
+    return read_version(spark, f"{out}/odds_runs", version, ODDS_RUNS)
+
+
+def run_stamps(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each stored run's time as the day-first archive stamp and as ISO 8601 text (UTC)."""
+    runs = read_table(spark, base_dir, "odds_runs")
+    utc = F.convert_timezone(None, F.lit("UTC"), F.col("scraped_at"))
+    return runs.select(
+        "id", "scraped_at", day_first_stamp("scraped_at").alias("stamp"),
+        F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss").alias("iso_utc"),
+    )
