@@ -9,7 +9,7 @@ from pitchline.functions.text import day_first_stamp, grid_league_path
 from pitchline.operators import odds_analysis as oa
 from pitchline.operators import odds_pages as op
 from pitchline.operators import odds_runs as orun
-from pitchline.operators.dimensions import small_side
+from pitchline.operators.asof import latest_at_or_before
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import latest_by, read_captures, usable_pages
 from pitchline.sources.store import new_version, read_version, write_version
@@ -153,13 +153,12 @@ def snapshot_runs(captures: DataFrame) -> DataFrame:
     return grid.unionByName(tokens).withColumnRenamed("captured_at", "scraped_at")
 
 
-def routing(requests: DataFrame) -> DataFrame:
-    """Output settings per league: those of the newest request for it.
+ROUTE_FIELDS = ["requested_at", "request_id", "to_log", "to_archive", "folder", "bucket"]
 
-    One row per league path, so the frame is as small as the set of leagues and
-    can be broadcast to the runs.
-    """
-    routed = orun.route_outputs(requests).join(
+
+def routing(requests: DataFrame) -> DataFrame:
+    """Each snapshot request's output settings, keyed by the league it asks for."""
+    return orun.route_outputs(requests).join(
         requests.select(
             "request_id",
             "requested_at",
@@ -168,10 +167,14 @@ def routing(requests: DataFrame) -> DataFrame:
         ),
         "request_id",
     )
-    newest = routed.groupBy("league_path").agg(
-        F.max_by(F.struct("to_log", "to_archive", "folder", "bucket"), F.struct("requested_at", "request_id")).alias("r")
-    )
-    return newest.select("league_path", "r.*")
+
+
+def route_runs(runs: DataFrame, requests: DataFrame) -> DataFrame:
+    """Runs with the output settings of the request in force when their page was captured:
+    the latest request for the same league at or before the capture time (an as-of join)."""
+    keyed = runs.withColumn("league_path", grid_league_path(F.col("sport"), F.col("country"), F.col("league")))
+    routed = latest_at_or_before(keyed, routing(requests), ["league_path"], "scraped_at", "requested_at", ROUTE_FIELDS)
+    return routed.select("*", *[F.col(f"marker.{c}").alias(c) for c in ROUTE_FIELDS if c != "requested_at"]).drop("marker")
 
 
 def run_snapshots(
@@ -182,16 +185,15 @@ def run_snapshots(
 ) -> dict[str, str]:
     """The scheduled snapshot job for both books.
 
-    Accepted runs routed to the log are appended to ``odds_runs``; runs of
-    requests naming a bucket are written as archive objects below
-    ``archive/<bucket>``; rejected pages go to ``odds_rejects`` with their reason.
+    Each run takes the output settings of the latest request for its league at
+    or before its capture. Accepted runs routed to the log are appended to
+    ``odds_runs``; runs of requests naming a bucket are written as archive
+    objects below ``archive/<bucket>``; rejected pages go to ``odds_rejects``
+    with their reason.
     Every output is a new version folder below ``out_dir``; returns their paths.
     """
     version = version or new_version()
-    runs = snapshot_runs(captures).withColumn(
-        "league_path", grid_league_path(F.col("sport"), F.col("country"), F.col("league"))
-    )
-    routed = runs.join(small_side(routing(requests)), "league_path", "left").persist()
+    routed = route_runs(snapshot_runs(captures), requests).persist()
     try:
         log = routed.where(F.col("accepted") & F.coalesce(F.col("to_log"), F.lit(False))).select(
             F.col("capture_id").alias("id"), "scraped_at", "source", "sport", "country", "league", "payload"

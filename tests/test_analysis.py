@@ -51,3 +51,27 @@ def test_line_events_from_tokens(spark):
         [("Home FC", "Away FC", "1", "2.10"), ("Home FC", "Away FC", "X", "3,40"), ("Home FC", "Away FC", "2", "3.05"),
          ("C", "D", "1", "1.5"), ("C", "D", "X", "4.0"), ("C", "D", "2", "6.5")]
     )
+
+
+def test_as_of_join_matches_direct_search(spark):
+    from pitchline.operators.asof import latest_at_or_before
+
+    rng = random.Random(11)
+    start = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
+    rows = [(f"r{i}", rng.choice("ab"), start + dt.timedelta(minutes=rng.randrange(5000))) for i in range(300)]
+    # A hot key: most markers belong to league "a"; one marker shares a row's exact time.
+    markers = [(f"m{i}", "a" if rng.random() < 0.8 else "b", start + dt.timedelta(minutes=rng.randrange(5000)), rng.random() < 0.5)
+               for i in range(120)]
+    markers.append(("m_tie", rows[0][1], rows[0][2], True))
+    rdf = spark.createDataFrame(rows, "rid string, league string, at timestamp")
+    mdf = spark.createDataFrame(markers, "mid string, league string, set_at timestamp, flag boolean")
+    for slices in (1, 4, 13):
+        got = {
+            r.rid: (r.marker.mid if r.marker else None)
+            for r in latest_at_or_before(rdf, mdf, ["league"], "at", "set_at", ["set_at", "mid", "flag"], slices).collect()
+        }
+        want = {}
+        for rid, league, at in rows:
+            best = max(((m[2], m[0]) for m in markers if m[1] == league and m[2] <= at), default=None)
+            want[rid] = best[1] if best else None
+        assert got == want
