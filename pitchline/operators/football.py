@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.functions.json import (
@@ -81,12 +81,11 @@ def flatten_games(round_captures: DataFrame, zone: str = KICKOFF_ZONE) -> DataFr
         & F.col("_away").isNotNull()
         & ~F.is_variant_null("_away")
     )
-    first = Window.partitionBy("game_id", "tournament_id", "round").orderBy("pos", "capture_id")
-    return (
-        rows.withColumn("_n", F.row_number().over(first))
-        .where(F.col("_n") == 1)
-        .select(*GAME_COLUMNS)
-    )
+    key = ["game_id", "tournament_id", "round"]
+    rest = [c for c in GAME_COLUMNS if c not in key]
+    # The first listing per key, as an aggregate: map tasks combine before the shuffle.
+    first = rows.groupBy(*key).agg(F.min_by(F.struct(*rest), F.struct("pos", "capture_id")).alias("f"))
+    return first.select(*key, *[F.col(f"f.{c}").alias(c) for c in rest]).select(*GAME_COLUMNS)
 
 
 def games_in_window(games: DataFrame, as_of: _dt.datetime, days: int = 7) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.names import last_names as last_name_col
 from pitchline.functions.names import name_initials as initial_col
 from pitchline.operators import availability as av
+from pitchline.operators.asof import latest_at_or_before
 from pitchline.operators.dimensions import small_side
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import (
@@ -127,12 +128,18 @@ def snapshot_availability(rosters: DataFrame, pages: DataFrame) -> DataFrame:
 def with_next_snapshot(snapshots: DataFrame) -> DataFrame:
     """Adds ``next_at``: the next later snapshot time, NULL for the last.
 
-    Ordered over the distinct snapshot times only, one row per scheduled run,
-    so the single ordered window holds a handful of rows per day of history.
+    The earliest time strictly after ``t`` is the latest time at or before
+    ``t`` once times are negated (and shifted by one microsecond for
+    strictness), so this is the range-sliced as-of join over all snapshot
+    times: no single task ever holds the whole history.
     """
-    times = snapshots.select("snapshot_at").distinct()
-    times = times.withColumn("next_at", F.lead("snapshot_at").over(Window.orderBy("snapshot_at")))
-    return snapshots.join(times, "snapshot_at", "inner")
+    micros = F.unix_micros("snapshot_at")
+    times = snapshots.select("snapshot_at").distinct().withColumn("_all", F.lit(0))
+    rows = times.select("_all", "snapshot_at", (-micros).alias("_neg"))
+    later = times.select("_all", F.col("snapshot_at").alias("next_at"), (-micros + 1).alias("_neg_next"))
+    found = latest_at_or_before(rows, later, ["_all"], "_neg", "_neg_next", ["_neg_next", "next_at"])
+    nxt = found.select("snapshot_at", F.col("marker.next_at").alias("next_at"))
+    return snapshots.join(nxt, "snapshot_at", "inner")
 
 
 def rebuild_history(captures: DataFrame, stored: DataFrame) -> DataFrame:

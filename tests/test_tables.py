@@ -102,3 +102,14 @@ def test_jobs_read_the_partitioned_clean_table(spark, sf_small, tmp_path):
     assert got == want
     plan = current_json(clean, "incidents")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [isnotnull(kind" in plan and "(kind#" in plan
+
+
+def test_next_snapshot_on_stored_captures(spark, sf_small):
+    from pitchline.sources.captures import read_captures
+
+    snapshots, _, _ = plans.snapshot_inputs(read_captures(spark, f"{sf_small}/captures.parquet"))
+    got = {r.run_id: r.next_at for r in plans.with_next_snapshot(snapshots).collect()}
+    times = sorted({r.snapshot_at for r in snapshots.collect()})
+    following = {t: next((u for u in times if u > t), None) for t in times}
+    want = {r.run_id: following[r.snapshot_at] for r in snapshots.collect()}
+    assert got == want and len(got) >= 2
