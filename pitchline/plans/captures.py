@@ -81,11 +81,11 @@ def ingest(captures: DataFrame, out_dir: str, version: str | None = None) -> dic
         checked.unpersist()
 
 
-VERDICT_COLUMNS = ["capture_id", "kind", "status", "accepted", "reason"]
+OUTCOME_COLUMNS = ["capture_id", "kind", "status", "accepted", "reason"]
 
 
 def ingest_captures(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Ingest the stored capture files and report the verdict on each capture, read from the written tables."""
+    """Ingest the stored capture files and report the outcome for each capture, read from the written tables."""
     paths = ingest(_captures(spark, base_dir), out_dir or new_run_dir(spark, "ingest"))
     clean = spark.read.parquet(paths["captures_clean"]).select(
         "capture_id", "kind", "status", F.lit(True).alias("accepted"), F.lit(None).cast("string").alias("reason")
@@ -93,7 +93,7 @@ def ingest_captures(spark: SparkSession, base_dir: str, out_dir: str | None = No
     rejected = spark.read.parquet(paths["captures_quarantine"]).select(
         "capture_id", "kind", "status", F.lit(False).alias("accepted"), "reason"
     )
-    return clean.unionByName(rejected).select(*VERDICT_COLUMNS)
+    return clean.unionByName(rejected).select(*OUTCOME_COLUMNS)
 
 
 def usable(captures: DataFrame) -> DataFrame:

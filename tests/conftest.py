@@ -32,6 +32,5 @@ def sf_small() -> str:
 
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
-    return os.path.join(os.path.dirname(data_dir().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_dir(), "odd")
-    ) else os.path.join(data_dir(), "odd")
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(data_dir(), "odd")

@@ -1,4 +1,4 @@
-"""Replacement by key, history intervals and published versions on small tables built here."""
+"""Replacement by key, history intervals and published versions on small tables built here (made-up rows)."""
 
 import datetime as dt
 
