@@ -122,3 +122,12 @@ def kickoff_times(spark: SparkSession, base_dir: str) -> DataFrame:
         F.timestamp_seconds(epoch).alias("start_utc"),
         epoch_to_wall_clock(epoch, fb.KICKOFF_ZONE).alias("start_timestamp_et"),
     ).where(F.col("game_id").isNotNull() & F.col("start_epoch").isNotNull()).distinct()
+
+
+def composite_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Player-statistics ids (game id digits then player id digits) with the number of distinct
+    (game, player) pairs that produce each one: a count above one is a collision such as
+    game 12 with player 11 against game 121 with player 1. NULL ids did not fit a bigint."""
+    rows = fb.flatten_lineups(_current(spark, base_dir, "lineups")).select("id", "game_id", "player_id").distinct()
+    pairs = rows.groupBy(F.col("id").alias("_id")).agg(F.count(F.lit(1)).alias("n_pairs"))
+    return rows.join(pairs, F.col("id").eqNullSafe(F.col("_id")), "inner").select("id", "game_id", "player_id", "n_pairs")
