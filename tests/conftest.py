@@ -33,4 +33,7 @@ def sf_small() -> str:
 @pytest.fixture(scope="session")
 def odd_dir() -> str:
     """Small copies of the tables with NULLs, repeated rows and repeated keys."""
-    return os.path.join(data_dir(), "odd")
+    path = os.path.join(data_dir(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return path
