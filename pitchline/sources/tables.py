@@ -20,7 +20,7 @@ _TYPES = {
 }
 
 
-def _schema(spec: str) -> T.StructType:
+def table_schema(spec: str) -> T.StructType:
     """A flat schema from ``name type`` pairs separated by commas."""
     fields = []
     for item in spec.split(","):
@@ -29,39 +29,39 @@ def _schema(spec: str) -> T.StructType:
     return T.StructType(fields)
 
 
-GAME_INSTANCES = _schema(
+GAME_INSTANCES = table_schema(
     "game_id bigint, tournament_id bigint, round int, home_team string, home_team_id bigint, "
     "away_team string, away_team_id bigint, start_timestamp_et timestamp_ntz, "
     "home_team_statistics string, away_team_statistics string, updated_at timestamp"
 )
-PLAYER_STATISTICS = _schema(
+PLAYER_STATISTICS = table_schema(
     "id bigint, game_id bigint, current_team_id bigint, side string, player_name string, player_id bigint, "
     "position string, substitute boolean, player_number string, nationality string, game_stats string, "
     "formation string, player_raw_data string, updated_at timestamp"
 )
-GAME_EVENTS = _schema(
+GAME_EVENTS = table_schema(
     "id string, game_id bigint, ordinal int, incident_type string, time_mins int, isHome boolean, "
     "incident_sub_info string, updated_at timestamp"
 )
-EVENT_SHOTMAP = _schema("game_id bigint, payload string, updated_at timestamp")
-PLAYER_RATING_BREAKDOWN = _schema(
+EVENT_SHOTMAP = table_schema("game_id bigint, payload string, updated_at timestamp")
+PLAYER_RATING_BREAKDOWN = table_schema(
     "game_id bigint, player_id bigint, team_id bigint, side string, payload string, updated_at timestamp"
 )
-ROSTER_AVAILABILITY = _schema(
+ROSTER_AVAILABILITY = table_schema(
     "id string, team_id bigint, player_id bigint, player_name string, injury_flag boolean, "
     "suspension_flag boolean, position string, valid_from timestamp, valid_to timestamp"
 )
-TOURNAMENTS = _schema("id bigint, name string")
-TEAMS = _schema("slug string, team_id bigint, name string, season_id bigint")
-ODDS_RUNS = _schema(
+TOURNAMENTS = table_schema("id bigint, name string")
+TEAMS = table_schema("slug string, team_id bigint, name string, season_id bigint")
+ODDS_RUNS = table_schema(
     "id string, scraped_at timestamp, source string, sport string, country string, league string, payload string"
 )
-ODDS_REQUESTS = _schema(
+ODDS_REQUESTS = table_schema(
     "request_id string, requested_at timestamp, sport string, country string, league string, output string, "
     "bucket string, folder_path string, folder_type string, supabase boolean"
 )
-HOOPS_TEAMS = _schema("id bigint, full_name string, abbreviation string, city string")
-GAME_DETAILS = _schema(
+HOOPS_TEAMS = table_schema("id bigint, full_name string, abbreviation string, city string")
+GAME_DETAILS = table_schema(
     "id bigint, valid_from timestamp, valid_to timestamp, game_id string, game_date date, home_team string, "
     "home_team_id bigint, home_pts int, away_team string, away_team_id bigint, away_pts int"
 )

@@ -22,12 +22,12 @@ from pitchline.operators.football import INCIDENT_COLUMNS, flatten_incidents
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok, latest_by, usable_json
 from pitchline.sources.store import append_part, new_version, read_parts
-from pitchline.sources.tables import GAME_EVENTS, _schema
+from pitchline.sources.tables import GAME_EVENTS, table_schema
 
 LOOKBACK_DAYS = 7
-STARTS = _schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string")
-INCIDENT_CAPTURES = _schema("game_id bigint, captured_at timestamp, capture_id string, body string")
-TOUCHED = _schema("game_id bigint, batch string")
+STARTS = table_schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string")
+INCIDENT_CAPTURES = table_schema("game_id bigint, captured_at timestamp, capture_id string, body string")
+TOUCHED = table_schema("game_id bigint, batch string")
 EVENT_ROWS = T.StructType(list(GAME_EVENTS.fields) + [T.StructField("batch", T.StringType())])
 
 

@@ -10,12 +10,12 @@ from pitchline.plans.odds import snapshot_runs
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok
 from pitchline.sources.store import append_part, read_parts
-from pitchline.sources.tables import _schema
+from pitchline.sources.tables import table_schema
 
-RUN_LOG = _schema(
+RUN_LOG = table_schema(
     "capture_id string, scraped_at timestamp, source string, sport string, country string, league string, payload string"
 )
-REJECTS = _schema(
+REJECTS = table_schema(
     "capture_id string, scraped_at timestamp, source string, sport string, country string, league string, reason string"
 )
 PAGE_KINDS = ("grid_page", "token_page")
