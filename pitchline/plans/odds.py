@@ -15,8 +15,6 @@ from pitchline.sources.captures import latest_by, read_captures, usable_pages
 from pitchline.sources.store import new_version, read_version, write_version
 from pitchline.sources.tables import ODDS_RUNS, read_table, table_path
 
-GRID_BOOK = "gridbook"
-TOKEN_BOOK = "linebook"
 
 RUN_COLUMNS = ["capture_id", "scraped_at", "source", "sport", "country", "league"]
 PAGE_KEEP = ["capture_id", "run_id", "captured_at", "source", "sport", "country", "league"]

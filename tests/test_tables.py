@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from pitchline.operators import availability as av
