@@ -14,6 +14,7 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 VERSION_PREFIX = "v"
@@ -66,18 +67,23 @@ def read_version(spark: SparkSession, table_dir: str, version: str, schema: T.St
 
 
 # Append-only tables: each write adds a committed part; the table is all parts.
-PART_PREFIX = "b"
+# Parts are folders named ``part=<label>``, so the whole table reads as one
+# partitioned dataset and uncommitted parts are left out by a filter on ``part``.
+PART_COLUMN = "part"
 
 
-def append_part(df: DataFrame, table_dir: str, label: str) -> str:
+def append_part(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> str:
     """Add ``df`` as a new part of an append-only table (never touching earlier parts)."""
-    path = f"{table_dir.rstrip('/')}/{PART_PREFIX}{label}-{uuid.uuid4().hex[:8]}"
-    df.write.mode("errorifexists").parquet(path)
+    path = f"{table_dir.rstrip('/')}/{PART_COLUMN}={label}-{uuid.uuid4().hex[:8]}"
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
     return path
 
 
 def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
-    """Paths of the committed parts of an append-only table, oldest first."""
+    """Labels of the committed parts of an append-only table, oldest first."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(table_dir)
@@ -85,11 +91,12 @@ def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
     if not fs.exists(root):
         return []
     found = []
+    prefix = f"{PART_COLUMN}="
     for status in fs.listStatus(root):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(PART_PREFIX):
+        if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(f"{table_dir.rstrip('/')}/{name}")
+                found.append(name[len(prefix):])
     return sorted(found)
 
 
@@ -98,4 +105,6 @@ def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> Dat
     parts = committed_parts(spark, table_dir)
     if not parts:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*parts)
+    with_part = T.StructType(list(schema.fields) + [T.StructField(PART_COLUMN, T.StringType())])
+    table = spark.read.schema(with_part).option("basePath", table_dir).parquet(table_dir)
+    return table.where(F.col(PART_COLUMN).isin(parts)).select(*schema.fieldNames())

@@ -25,8 +25,13 @@ from pitchline.sources.store import append_part, new_version, read_parts
 from pitchline.sources.tables import GAME_EVENTS, table_schema
 
 LOOKBACK_DAYS = 7
-STARTS = table_schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string")
-INCIDENT_CAPTURES = table_schema("game_id bigint, captured_at timestamp, capture_id string, body string")
+# Fact parts are split into this many folders by a hash of the game id, so a
+# batch reads only the folders of the games it touched.
+FACT_BUCKETS = 64
+STARTS = table_schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string, game_bucket int")
+INCIDENT_CAPTURES = table_schema(
+    "game_id bigint, captured_at timestamp, capture_id string, body string, game_bucket int"
+)
 TOUCHED = table_schema("game_id bigint, batch string")
 EVENT_ROWS = T.StructType(list(GAME_EVENTS.fields) + [T.StructField("batch", T.StringType())])
 
@@ -39,6 +44,10 @@ def capture_stream(spark: SparkSession, source: str, max_files_per_trigger: int
     return stream.where(F.col("kind").isin("round_events", "incidents") & is_ok("status"))
 
 
+def game_bucket(game_id: str = "game_id"):
+    return F.pmod(F.xxhash64(game_id), F.lit(FACT_BUCKETS)).cast("int")
+
+
 def start_listings(captures: DataFrame) -> DataFrame:
     """Each game listed in usable round captures, with the listing's start time and capture."""
     rounds = usable_json(captures, "round_events")
@@ -76,13 +85,18 @@ def apply_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = LOOKB
         label = f"{batch_id:012d}"
         # Sorts after every earlier write, also across restarts of the stream.
         order = f"{new_version()}-{label}"
-        new_starts = start_listings(batch)
-        new_incidents = incident_captures(batch)
-        append_part(new_starts, f"{out_dir}/game_starts", label)
-        append_part(new_incidents, f"{out_dir}/incident_captures", label)
+        new_starts = start_listings(batch).withColumn("game_bucket", game_bucket())
+        new_incidents = incident_captures(batch).withColumn("game_bucket", game_bucket())
+        append_part(new_starts, f"{out_dir}/game_starts", label, ("game_bucket",))
+        append_part(new_incidents, f"{out_dir}/incident_captures", label, ("game_bucket",))
         touched = new_starts.select("game_id").unionByName(new_incidents.select("game_id")).distinct().persist()
-        starts = read_parts(spark, f"{out_dir}/game_starts", STARTS).join(touched, "game_id", "left_semi")
-        incidents = read_parts(spark, f"{out_dir}/incident_captures", INCIDENT_CAPTURES).join(
+        # At most FACT_BUCKETS small numbers: the folders holding the touched games' facts.
+        buckets = [r[0] for r in touched.select(game_bucket()).distinct().collect()]
+        in_touched = F.col("game_bucket").isin(buckets)
+        starts = read_parts(spark, f"{out_dir}/game_starts", STARTS).where(in_touched).join(
+            touched, "game_id", "left_semi"
+        )
+        incidents = read_parts(spark, f"{out_dir}/incident_captures", INCIDENT_CAPTURES).where(in_touched).join(
             touched, "game_id", "left_semi"
         )
         rebuilt = current_events(starts, incidents, days).withColumn("batch", F.lit(order))

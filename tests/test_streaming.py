@@ -64,3 +64,15 @@ def test_odds_stream_in_many_batches_equals_batch(spark, sf_small, tmp_path):
     got = sorted(r.capture_id for r in odds_runs.run_log(spark, out).collect())
     batch = odds_plans.snapshot_runs(read_captures(spark, f"{sf_small}/captures.parquet")).where("accepted")
     assert got == sorted(r.capture_id for r in batch.collect())
+
+
+def test_fact_reads_prune_to_touched_buckets(spark, sf_small, tmp_path):
+    from pyspark.sql import functions as F
+
+    from pitchline.sources.store import read_parts
+
+    out = str(tmp_path / "out")
+    match_corrections.start(spark, f"{sf_small}/captures*.parquet", out, str(tmp_path / "ck")).awaitTermination()
+    facts = read_parts(spark, f"{out}/incident_captures", match_corrections.INCIDENT_CAPTURES)
+    plan = facts.where(F.col("game_bucket").isin([1, 2]))._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "game_bucket" in plan and "part" in plan
