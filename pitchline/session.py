@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+# Applications whose executors already received this package.
+_SHIPPED: set[str] = set()
+
 #: Settings the jobs are designed for: adaptive execution re-plans joins and
 #: partition counts at run time, skewed shuffle partitions are split, all
 #: wall-clock conversions are done from UTC, and Arrow batches sent to the page
@@ -28,7 +34,29 @@ def build_session(master: str | None = None, app_name: str = "pitchline", **conf
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **conf}.items():
         builder = builder.config(key, value)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    ship_package(spark)
+    return spark
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of every executor.
+
+    The page readers and the name folding run as Python on the executors, so the
+    package must be there. It is zipped once per application and added with
+    ``addPyFile``, which Spark copies to each executor; clusters that install
+    the package on their images do not need it, and it does no harm there.
+    """
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    staging = tempfile.mkdtemp(prefix="pitchline-code-")
+    archive = shutil.make_archive(
+        os.path.join(staging, "pitchline"), "zip", root_dir=os.path.dirname(package_dir), base_dir="pitchline"
+    )
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

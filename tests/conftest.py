@@ -4,6 +4,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
+from pitchline.session import ship_package
+
 
 def data_dir() -> str:
     return os.environ["TEST_DATA_DIR"]
@@ -20,6 +22,7 @@ def spark():
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
+    ship_package(session)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
