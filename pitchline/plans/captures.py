@@ -135,49 +135,52 @@ def capture_health(spark: SparkSession, base_dir: str) -> DataFrame:
     ).withColumn("n_redelivered", F.col("n_rows") - F.col("n_captures"))
 
 
-def _keyed(kind: str, season_id=None, round_=None, game_id=None, team_id=None) -> list[Column]:
-    def v(c, t):
-        return (F.col(c) if c else F.lit(None)).cast(t)
-
-    return [
-        F.lit(kind).alias("kind"),
-        v(season_id, "bigint").alias("season_id"),
-        v(round_, "int").alias("round"),
-        v(game_id, "bigint").alias("game_id"),
-        v(team_id, "bigint").alias("team_id"),
-    ]
+# Key columns each required resource kind is identified by.
+RESOURCE_KEYS = {
+    "round_events": ("season_id", "round"),
+    "lineups": ("game_id",),
+    "incidents": ("game_id",),
+    "shotmap": ("game_id",),
+    "team_players": ("team_id",),
+    "squad_page": ("team_id",),
+}
+_KEY_TYPES = {"season_id": "bigint", "round": "int", "game_id": "bigint", "team_id": "bigint"}
+
+
+def _resource_keys(kind: Column) -> list[Column]:
+    """The key columns of a resource of ``kind``, NULL where the kind has no such key."""
+    out = []
+    for c in KEY_COLUMNS:
+        kinds = [k for k, cols in RESOURCE_KEYS.items() if c in cols]
+        out.append(F.when(kind.isin(*kinds), F.col(c)).cast(_KEY_TYPES[c]).alias(c))
+    return out
 
 
 def required_resources(games: DataFrame, teams: DataFrame) -> DataFrame:
     """Feed resources that stored games and teams need, one row each."""
-    game_ids = games.select("game_id").distinct()
-    rounds = games.select("tournament_id", "round").distinct()
-    team_ids = teams.select("team_id").distinct()
-    parts = [game_ids.select(*_keyed(k, game_id="game_id")) for k in ("lineups", "incidents", "shotmap")]
-    parts.append(rounds.select(*_keyed("round_events", season_id="tournament_id", round_="round")))
-    parts += [team_ids.select(*_keyed(k, team_id="team_id")) for k in ("team_players", "squad_page")]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    per_game = games.select(
+        F.col("tournament_id").alias("season_id"), "round", "game_id", F.lit(None).cast("bigint").alias("team_id"),
+        F.explode(F.array(*[F.lit(k) for k in ("round_events", "lineups", "incidents", "shotmap")])).alias("kind"),
+    )
+    per_team = teams.select(
+        "team_id", F.explode(F.array(F.lit("team_players"), F.lit("squad_page"))).alias("kind")
+    )
+    games_part = per_game.select("kind", *_resource_keys(F.col("kind")))
+    teams_part = per_team.select(
+        "kind", *[(F.col(c) if c == "team_id" else F.lit(None)).cast(_KEY_TYPES[c]).alias(c) for c in KEY_COLUMNS]
+    )
+    return games_part.unionByName(teams_part).distinct()
 
 
 def covered_resources(captures: DataFrame) -> DataFrame:
-    """Resources with at least one successful, non-empty capture, keyed like :func:`required_resources`."""
-    ok = captures.where(is_ok("status") & F.col("body").isNotNull() & (F.length("body") > 0))
-    keys = {
-        "round_events": dict(season_id="season_id", round_="round"),
-        "lineups": dict(game_id="game_id"),
-        "incidents": dict(game_id="game_id"),
-        "shotmap": dict(game_id="game_id"),
-        "team_players": dict(team_id="team_id"),
-        "squad_page": dict(team_id="team_id"),
-    }
-    parts = [ok.where(F.col("kind") == k).select(*_keyed(k, **cols)) for k, cols in keys.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.distinct()
+    """Resources with at least one successful, non-empty capture, keyed like :func:`required_resources`.
+
+    One scan of the captures: each row is projected to its kind's key columns.
+    """
+    ok = captures.where(
+        F.col("kind").isin(*RESOURCE_KEYS) & is_ok("status") & F.col("body").isNotNull() & (F.length("body") > 0)
+    )
+    return ok.select("kind", *_resource_keys(F.col("kind"))).distinct()
 
 
 def capture_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
