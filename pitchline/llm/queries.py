@@ -2,11 +2,91 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
 
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from pitchline.llm.chats import chat_digests, format_chats, table_turns
+from pitchline.llm.language import LanguageModel, identify_language, learn_languages, read_pieces
+from pitchline.llm.mixing import mix_sources
 from pitchline.llm.near_text import near_duplicate_documents
+from pitchline.llm.near_vectors import similar_vectors
+from pitchline.llm.sampling import per_class_sample
+from pitchline.llm.templates import benchmark_leaks
+from pitchline.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
+from pitchline.operators.dimensions import small_side
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its group of near duplicates on four-word shingles."""
     return near_duplicate_documents(spark.read.parquet(f"{tables_dir}/documents.parquet"), words=4)
+
+
+def _in_fold(divisor: int, remainder: int) -> Column:
+    """Whether a document belongs to the fold that models don't learn from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % divisor == remainder, F.lit(False))
+
+
+def toxicity_lexicon(documents: DataFrame, labels: DataFrame, limit: int = 6000) -> Lexicon:
+    """A lexicon learned from the texts of about ``limit`` labels of each kind at most."""
+    chosen = per_class_sample(labels.where("toxic in (0, 1)").select("doc_id", "toxic"), "toxic", F.col("doc_id"), limit)
+    chosen = chosen.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    return learn_lexicon(documents.select("doc_id", "text").join(small_side(chosen), "doc_id"))
+
+
+def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score; a third of the documents is held out from learning."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    labels = spark.read.parquet(f"{tables_dir}/labels.parquet").where(~_in_fold(3, 1))
+    score = toxicity_score(F.col("text"), toxicity_lexicon(documents, labels))
+    return documents.select("doc_id", _in_fold(3, 1).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int")
+    )
+
+
+def language_model(documents: DataFrame, limit: int = 400) -> LanguageModel:
+    """Piece probabilities learned from about ``limit`` documents of each language at most."""
+    known = documents.where("lang is not null").select("doc_id", "text", "lang")
+    pieces = read_pieces(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    return learn_languages(per_class_sample(known, "lang", F.col("doc_id"), limit), pieces)
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's predicted language; a quarter of the documents is held out from learning."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    found = identify_language(F.col("text"), language_model(documents.where(~_in_fold(4, 2))))
+    return documents.select("doc_id", _in_fold(4, 2).alias("held_out"), found.alias("found")).select(
+        "doc_id", "held_out", F.col("found.language").alias("lang_pred"), F.col("found.score").alias("score")
+    )
+
+
+def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every pair of a document and a benchmark item that it holds, be it with other names or numbers."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    leaks = benchmark_leaks(F.col("text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
+    return documents.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+
+
+def cycled_weights(documents: DataFrame) -> DataFrame:
+    """Sources in code point order, null last, with the weights 3, 1, 2 in turn."""
+    turn = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) - 1
+    weight = F.element_at(F.array(*map(F.lit, (3, 1, 2))), turn % 3 + 1)
+    return documents.select("source").distinct().select("source", weight.alias("weight"))
+
+
+def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words taken from every document when sources weigh 3, 1, 2 in turn and repeat twice at most."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
+    return mix_sources(documents, cycled_weights(documents), share=1.5, max_epochs=2).drop("source")
+
+
+def formatted_chats(conversations: DataFrame) -> DataFrame:
+    """Digests of every conversation's training text, read back from it."""
+    turns = table_turns(conversations, ["turn", "role", "text"])
+    return chat_digests(format_chats(conversations, "conv_id", turns, "turn"))
+
+
+def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding with its links at a cosine of 0.98 or more and its group."""
+    return similar_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), least=0.98)

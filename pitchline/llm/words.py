@@ -76,10 +76,10 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray) -> Words:
-    """The words of the texts that lie in ``data`` at ``offsets``."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> Words:
+    """The words of the texts that lie in ``data`` at ``offsets``; ``apart`` tells which byte values part words."""
     n = len(data)
-    solid = ~_SPACE[data]
+    solid = ~apart[data]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
     before = np.concatenate(([True], ~solid[:-1])) if n else np.zeros(0, dtype=bool)
