@@ -9,12 +9,15 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.chats import chat_digests, format_chats, table_turns
 from pitchline.llm.language import LanguageModel, identify_language, learn_languages, read_pieces
+from pitchline.llm.lm_score import cross_entropy_difference, learn_models
 from pitchline.llm.mixing import mix_sources
 from pitchline.llm.near_text import near_duplicate_documents
 from pitchline.llm.near_vectors import similar_vectors
+from pitchline.llm.page_text import learn_main_text, main_text
 from pitchline.llm.sampling import per_class_sample
 from pitchline.llm.templates import benchmark_leaks
 from pitchline.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
+from pitchline.llm.urls import judge_urls, learn_urls, url_host
 from pitchline.operators.dimensions import small_side
 
 
@@ -90,3 +93,37 @@ def formatted_chats(conversations: DataFrame) -> DataFrame:
 def vector_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every embedding with its links at a cosine of 0.98 or more and its group."""
     return similar_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"), least=0.98)
+
+
+#: Path rules that decide before the model does.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+#: Parts of host names that label a URL as unwanted.
+UNWANTED = "ads? adult bets? betting casino doubleclick jackpot loans pharmacy pills poker porn replica spam tracker viagra xxx"
+
+
+def page_url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's verdict by its URL alone.
+
+    Host names with plainly unwanted parts label about 5,000 URLs of either kind at most, from
+    which the model learns how unwanted URLs look.
+    """
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    blocked = F.regexp_like(url_host(F.col("url")), F.lit(rf"(^|[.-])({'|'.join(UNWANTED.split())})([.-]|$)")).cast("int")
+    labelled = per_class_sample(pages.where("url is not null").select("url", blocked.alias("blocked")), "blocked", F.col("url"), 5000)
+    return judge_urls(pages, URL_RULES, learn_urls(labelled))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's main text."""
+    pages = spark.read.parquet(f"{tables_dir}/pages.parquet")
+    text = main_text(F.col("html"), learn_main_text(pages))
+    return pages.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's cross-entropy difference between well-written documents and the whole corpus."""
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
+    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
+    marked = documents.join(small_side(good.withColumn("target", F.lit(True))), "doc_id", "left")
+    score = cross_entropy_difference(F.col("text"), learn_models(marked))
+    return documents.select("doc_id", score.alias("found")).select("doc_id", "found.*")
