@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.block_labeller import BlockLabeller, block_features
 from pitchline.llm.page_blocks import Block, page_blocks
+from pitchline.llm.sampling import hash_sample
 
 #: Pages that the labeller is trained on, and the blocks of each that it sees at most in training.
 TRAINING_PAGES, TRAINING_BLOCKS = 300, 60
@@ -90,9 +91,9 @@ def _relaid(main: list[str], rest: list[str], draw: random.Random) -> tuple[list
 
 
 def learn_main_text(pages: DataFrame, seed: int = 0) -> BlockLabeller:
-    """A labeller trained on ``TRAINING_PAGES`` pages (column html) and as many layouts of their blocks."""
+    """A labeller trained on about ``TRAINING_PAGES`` pages (column html) and as many layouts of their blocks."""
     sample = pages.where("html is not null").select(F.col("html").cast("string").alias("html"))
-    sample = sample.orderBy(F.xxhash64("html"), "html").limit(TRAINING_PAGES).collect()
+    sample = sorted(hash_sample(sample, F.col("html"), TRAINING_PAGES).collect())
     known = [(blocks, kinds) for (page,) in sample if (kinds := marked_main(blocks := page_blocks(page))) is not None]
     main = [b.text for blocks, kinds in known for b, k in zip(blocks, kinds) if k]
     rest = [b.text for blocks, kinds in known for b, k in zip(blocks, kinds) if not k]

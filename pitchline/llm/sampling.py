@@ -19,3 +19,12 @@ def per_class_sample(rows: DataFrame, label: str, key: Column, limit: int) -> Da
     for value, count in counts:
         wanted = wanted | ((F.col(label) == F.lit(value)) & (draw < limit / count))
     return rows.where(wanted)
+
+
+def hash_sample(rows: DataFrame, key: Column, limit: int) -> DataFrame:
+    """About ``limit`` rows at most, drawn by the hash of ``key``; all rows if there are no more.
+
+    One threshold for all partitions, so no more than the sample itself reaches the driver.
+    """
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 30)) / float(1 << 30)
+    return rows.where(draw < limit / max(1, rows.count()))
