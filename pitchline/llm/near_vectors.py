@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.components import connected_components
+from pitchline.llm.sampling import hash_sample
 
 #: Principal axes whose cells sort the vectors.
 LEADING = 8
@@ -40,7 +41,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 def _rotations(classes: DataFrame) -> dict[int, np.ndarray]:
     """Leading principal axes by number of dimensions, from a bounded sample."""
-    sample = classes.orderBy(F.xxhash64("class_id")).limit(ROTATION_SAMPLE).select("vector").toPandas()["vector"]
+    sample = hash_sample(classes, F.col("class_id"), ROTATION_SAMPLE).select("vector").toPandas()["vector"]
     out = {}
     for dims in {len(v) for v in sample}:
         known = _unit(np.stack([np.asarray(v) for v in sample if len(v) == dims]))
