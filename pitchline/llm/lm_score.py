@@ -129,9 +129,11 @@ def learn_models(texts: DataFrame) -> ModelPair:
     words = np.concatenate([np.array(totals)[:, None] - words.sum(axis=1, keepdims=True), words], axis=1)
 
     vocabulary = keys[order]
-    counted = rows.mapInArrow(_count_pairs(vocabulary), _COUNTS).groupBy("key").agg(*sums).toPandas()
+    counted = rows.mapInArrow(_count_pairs(vocabulary), _COUNTS).groupBy("key").agg(*sums)
+    found = counted.select(*(F.col(c).cast("float" if c != "key" else "int") for c in ("key", "target", "every"))).toArrow()
     pairs = np.zeros((2, PAIRS), dtype=np.float32)
-    pairs[:, counted["key"]] = counted[["target", "every"]].to_numpy().T
+    for k, model in enumerate(("target", "every")):
+        pairs[k, found.column("key").to_numpy()] = found.column(model).to_numpy()
     return ModelPair(vocabulary, words.astype(np.float64), pairs)
 
 
