@@ -111,7 +111,7 @@ def result_rows(captures: DataFrame, keep: Sequence[str] = ("capture_id",)) -> D
     n = F.least(F.size("headers"), F.size("row"))
     pairs = F.filter(
         F.arrays_zip(F.slice("headers", 1, n).alias("k"), F.slice(values, 1, n).alias("v")),
-        lambda p: p["k"].isNotNull(),
+        lambda p, i: F.array_position("headers", p["k"]) == i + 1,  # the first of a repeated header
     )
     return rows.select(
         *keep,

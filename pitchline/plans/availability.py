@@ -137,7 +137,7 @@ def with_next_snapshot(snapshots: DataFrame) -> DataFrame:
     times = snapshots.select("snapshot_at").distinct().withColumn("_all", F.lit(0))
     rows = times.select("_all", "snapshot_at", (-micros).alias("_neg"))
     later = times.select("_all", F.col("snapshot_at").alias("next_at"), (-micros + 1).alias("_neg_next"))
-    found = latest_at_or_before(rows, later, ["_all"], "_neg", "_neg_next", ["_neg_next", "next_at"])
+    found = latest_at_or_before(rows, later, ["_all"], "_neg", "_neg_next", ["_neg_next", "next_at"], slice_width=30 * 86_400e6)
     nxt = found.select("snapshot_at", F.col("marker.next_at").alias("next_at"))
     return snapshots.join(nxt, "snapshot_at", "inner")
 

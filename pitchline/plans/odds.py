@@ -12,7 +12,7 @@ from pitchline.operators import odds_runs as orun
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import latest_by, read_captures, usable_pages
-from pitchline.sources.store import new_version, read_version, write_version
+from pitchline.sources.store import append_part, new_version, read_parts
 from pitchline.sources.tables import ODDS_RUNS, read_table, table_path
 
 
@@ -187,10 +187,17 @@ def run_snapshots(
     or before its capture. Accepted runs routed to the log are appended to
     ``odds_runs``; runs of requests naming a bucket are written as archive
     objects below ``archive/<bucket>``; rejected pages go to ``odds_rejects``
-    with their reason.
-    Every output is a new version folder below ``out_dir``; returns their paths.
+    with their reason. Log and rejects grow by a part each time; captures they hold
+    already are left out, so repeating a run adds nothing. The archive objects of a run
+    are a new version folder. Returns the paths of what was written.
     """
     version = version or new_version()
+    spark = captures.sparkSession
+
+    def append(rows: DataFrame, name: str, key: str) -> str:
+        stored = read_parts(spark, f"{out_dir}/{name}", rows.schema).select(key)
+        return append_part(rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*rows.columns), f"{out_dir}/{name}", version)
+
     routed = route_runs(snapshot_runs(captures), requests).persist()
     try:
         log = routed.where(F.col("accepted") & F.coalesce(F.col("to_log"), F.lit(False))).select(
@@ -204,8 +211,8 @@ def run_snapshots(
             by=("bucket",),
         )
         paths = {
-            "odds_runs": write_version(log, f"{out_dir}/odds_runs", version),
-            "odds_rejects": write_version(rejects, f"{out_dir}/odds_rejects", version),
+            "odds_runs": append(log, "odds_runs", "id"),
+            "odds_rejects": append(rejects, "odds_rejects", "capture_id"),
         }
         paths["archive"] = write_archive(objects, f"{out_dir}/archive", version)
     finally:
@@ -328,10 +335,9 @@ def odds_vs_availability(spark: SparkSession, base_dir: str, window_days: int =
 def odds_run_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the snapshot job and return the run-log rows it appended: one per accepted run whose
     request routes it to the log, payload stored as JSON text."""
-    version = new_version()
     out = out_dir or new_run_dir(spark, "run-log")
-    run_snapshots(_captures(spark, base_dir), read_table(spark, base_dir, "odds_requests"), out, version)
-    return read_version(spark, f"{out}/odds_runs", version, ODDS_RUNS)
+    paths = run_snapshots(_captures(spark, base_dir), read_table(spark, base_dir, "odds_requests"), out)
+    return spark.read.schema(ODDS_RUNS).parquet(paths["odds_runs"])
 
 
 def run_stamps(spark: SparkSession, base_dir: str) -> DataFrame:

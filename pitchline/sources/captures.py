@@ -88,10 +88,21 @@ def has_body(body: Column | str = "body") -> Column:
     return body.isNotNull() & (F.length(F.regexp_replace(body, r"^\s+", "")) > 0)
 
 
+def _json_documents(body: Column | str) -> Column:
+    """An array with the body as a variant, empty when it is not one complete JSON value.
+
+    The parser ignores text after a document, so the body is parsed as the first of two
+    list elements: with text after it, the list doesn't end there.
+    """
+    body = F.col(body) if isinstance(body, str) else body
+    listed = F.array(F.try_parse_json(F.concat(F.lit("["), body, F.lit(",0]"))))
+    listed = F.transform(listed, lambda v: F.try_variant_get(v, "$", "array<variant>"))
+    return F.transform(F.filter(listed, lambda v: F.size(v) == 2), lambda v: v[0])
+
+
 def parsed_json(body: Column | str = "body") -> Column:
     """The body as a variant, NULL when it is not one complete JSON value."""
-    body = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(body)
+    return F.get(_json_documents(body), F.lit(0))
 
 
 def is_json_object(body: Column | str = "body") -> Column:
@@ -117,8 +128,7 @@ def with_doc(df: DataFrame) -> DataFrame:
     filter below it, which would parse every body twice and, under an
     exchange, on the wrong side of it. Here each body is parsed once.
     """
-    parsed = F.filter(F.array(parsed_json("body")), lambda d: d.isNotNull())
-    return df.select("*", F.explode(parsed).alias("doc"))
+    return df.select("*", F.explode(_json_documents("body")).alias("doc"))
 
 
 def usable_json(captures: DataFrame, kinds: Sequence[str] | str, object_only: bool = True) -> DataFrame:

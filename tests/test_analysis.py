@@ -3,6 +3,8 @@
 import datetime as dt
 import random
 
+from pyspark.sql import functions as F
+
 from pitchline.operators import odds_analysis as oa
 
 SCHEMA = "run_id string, scraped_at timestamp, home string, away string, selection string, price_text string"
@@ -65,13 +67,49 @@ def test_as_of_join_matches_direct_search(spark):
     markers.append(("m_tie", rows[0][1], rows[0][2], True))
     rdf = spark.createDataFrame(rows, "rid string, league string, at timestamp")
     mdf = spark.createDataFrame(markers, "mid string, league string, set_at timestamp, flag boolean")
-    for slices in (1, 4, 13):
+    for width in (600.0, 86_400.0, 1e9):
         got = {
             r.rid: (r.marker.mid if r.marker else None)
-            for r in latest_at_or_before(rdf, mdf, ["league"], "at", "set_at", ["set_at", "mid", "flag"], slices).collect()
+            for r in latest_at_or_before(rdf, mdf, ["league"], "at", "set_at", ["set_at", "mid", "flag"], width).collect()
         }
         want = {}
         for rid, league, at in rows:
             best = max(((m[2], m[0]) for m in markers if m[1] == league and m[2] <= at), default=None)
             want[rid] = best[1] if best else None
         assert got == want
+
+
+def test_as_of_join_of_many_rows_and_few_markers(spark):
+    import bisect
+
+    from pitchline.operators.asof import latest_at_or_before
+
+    rng = random.Random(12)
+    marks = sorted(rng.sample(range(10_000_000), 50))
+    rows = [(i, "k", rng.randrange(10_000_000)) for i in range(40_000)]
+    found = latest_at_or_before(
+        spark.createDataFrame(rows, "rid long, key string, at long"), spark.createDataFrame([("k", m) for m in marks], "key string, set_at long"),
+        ["key"], "at", "set_at", ["set_at"],
+    )
+    got = {r.rid: r.marker.set_at if r.marker else None for r in found.collect()}
+    assert got == {i: marks[k - 1] if (k := bisect.bisect_right(marks, at)) else None for i, _, at in rows}
+
+
+def test_snapshot_runs_are_appended_once_to_the_log(spark, sf_small, tmp_path):
+    from pitchline.plans.odds import _captures, run_snapshots
+    from pitchline.sources.store import read_parts
+    from pitchline.sources.tables import ODDS_RUNS, read_table
+
+    captures = _captures(spark, sf_small)
+    # Every request asks for the log, and was made before the first capture.
+    requests = read_table(spark, sf_small, "odds_requests").withColumns(
+        {"supabase": F.lit(True), "requested_at": F.lit("2024-01-01").cast("timestamp")}
+    )
+    middle = "pmod(hash(capture_id), 2) = 0"
+    log = lambda: sorted(r.id for r in read_parts(spark, f"{tmp_path}/odds_runs", ODDS_RUNS).collect())
+    run_snapshots(captures.where(middle), requests, str(tmp_path))
+    first = log()
+    run_snapshots(captures.where(f"not ({middle})"), requests, str(tmp_path))
+    both = log()
+    run_snapshots(captures, requests, str(tmp_path))
+    assert set(first) < set(both) and log() == both == sorted(set(both))

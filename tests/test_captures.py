@@ -25,3 +25,14 @@ def test_latest_valid_capture_wins(spark):
     df = spark.createDataFrame(rows, CAPTURE_SCHEMA)
     got = {r.game_id: r.capture_id for r in current_json(df, "incidents").collect()}
     assert got == {1: "a1", 2: "b2"}
+
+
+def test_only_one_complete_json_value_is_a_document(spark):
+    from pyspark.sql import functions as F
+
+    from pitchline.sources.captures import parsed_json
+
+    # Made-up bodies: the first four are complete, the others are cut off or followed by text.
+    bodies = ['{"a":1}', " [1, 2] ", "null", '"x"', '{"a":1}{"b":2}', '{"a":1} x}', "[1] junk", '{"a":', "", None]
+    rows = spark.createDataFrame(list(enumerate(bodies)), "i int, body string").select("i", parsed_json(F.col("body")).isNotNull().alias("ok"))
+    assert {r.i: r.ok for r in rows.collect()} == {i: i < 4 for i in range(len(bodies))}
