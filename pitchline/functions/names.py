@@ -52,15 +52,3 @@ def name_initials(name: Column | str) -> Column:
 def ascii_lower(s: Column) -> Column:
     """Lower-case A-Z only; every other character is left as it is."""
     return F.translate(s, _UPPER, _LOWER)
-
-
-def all_substrings(s: Column) -> Column:
-    """Every distinct substring of ``s``, the empty string included."""
-    n = F.length(s)
-    subs = F.flatten(
-        F.transform(
-            F.sequence(F.lit(1), n),
-            lambda i: F.transform(F.sequence(i, n), lambda j: F.substr(s, i, j - i + 1)),
-        )
-    )
-    return F.array_distinct(F.concat(F.array(F.lit("")), F.when(n > 0, subs).otherwise(F.array().cast("array<string>"))))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.functions.json import digits_concat, vget
-from pitchline.functions.names import all_substrings, ascii_lower, fold_names, last_names, name_initials
+from pitchline.functions.names import ascii_lower, fold_names, last_names, name_initials
 from pitchline.operators.dimensions import small_side
 from pitchline.operators.pages import SQUAD_CARDS, read_pages, read_squad_cards
 
@@ -143,57 +143,38 @@ def tier_matches(roster: DataFrame, cards: DataFrame, group: Sequence[str] = ())
     initial, comparing A-Z without case. Tier 3: equal folded surname. NULL
     never matches.
 
-    A roster row is keyed by its surname and by every distinct substring of its
-    full name; a card by its surname and by its lower-cased surname. One
-    equi-join on (team, key) finds all three tiers, so the pages are read once,
-    the work grows with the rows rather than with the square of a team's size,
-    and no team concentrates a quadratic amount of work on one task.
+    The cards of one squad page travel as an array to each player of its team, and
+    only the cards that match become rows.
     """
     group = list(group)
-    full = ascii_lower(F.col("player_name_clean"))
     sur = F.col("player_shortname_clean")
-    roster_keys = roster.select(
-        *group,
-        "team_id",
-        "player_id",
-        F.col("first_initial").alias("r_initial"),
-        full.alias("n"),
-        F.explode(
-            F.concat(
-                F.when(sur.isNotNull(), F.array(F.struct(F.lit("surname").alias("how"), sur.alias("key"))))
-                .otherwise(F.array().cast("array<struct<how:string,key:string>>")),
-                F.when(
-                    F.col("player_name_clean").isNotNull(),
-                    F.transform(all_substrings(full), lambda x: F.struct(F.lit("contains").alias("how"), x.alias("key"))),
-                ).otherwise(F.array().cast("array<struct<how:string,key:string>>")),
-            )
-        ).alias("k"),
-    ).select(*group, "team_id", "player_id", "r_initial", "n", "k.how", "k.key").distinct()
-    card_keys = cards.where(sur.isNotNull()).select(
-        *group,
-        "team_id",
-        "card_pos",
-        "suspension_flag",
-        "injury_flag",
-        F.col("first_initial").alias("c_initial"),
-        F.explode(
-            F.array(
-                F.struct(F.lit("surname").alias("how"), sur.alias("key")),
-                F.struct(F.lit("contains").alias("how"), ascii_lower(sur).alias("key")),
-            )
-        ).alias("k"),
-    ).select(*group, "team_id", "card_pos", "suspension_flag", "injury_flag", "c_initial", "k.how", "k.key")
-    pairs = roster_keys.join(card_keys, [*group, "team_id", "how", "key"], "inner")
-    i = ascii_lower(F.col("c_initial"))
-    n = F.col("n")
-    starts_word = F.coalesce(n.contains(F.concat(F.lit(" "), i)) | (F.substring(n, 1, 1) == i), F.lit(False))
-    same_initial = F.coalesce(F.col("r_initial") == F.col("c_initial"), F.lit(False))
-    tiers = (
-        F.when(F.col("how") == "surname", F.when(same_initial, F.array(F.lit(1), F.lit(3))).otherwise(F.array(F.lit(3))))
-        .when(starts_word, F.array(F.lit(2)))
-        .otherwise(F.array().cast("array<int>"))
+    team_cards = cards.where(sur.isNotNull()).groupBy(*group, "team_id").agg(
+        F.collect_list(
+            F.struct("card_pos", "suspension_flag", "injury_flag", F.col("first_initial").alias("initial"), sur.alias("surname"))
+        ).alias("cards")
+    )
+    players = roster.select(
+        *group, "team_id", "player_id", "first_initial", sur.alias("surname"), ascii_lower(F.col("player_name_clean")).alias("full_name")
+    ).distinct()
+    full_name = F.col("full_name")
+
+    def tiers(card: Column) -> Column:
+        initial = ascii_lower(card["initial"])
+        same_surname = card["surname"] == F.col("surname")
+        starts_word = full_name.contains(F.concat(F.lit(" "), initial)) | (F.substring(full_name, 1, 1) == initial)
+        satisfied = F.array(
+            F.when(same_surname & (card["initial"] == F.col("first_initial")), 1),
+            F.when(full_name.contains(ascii_lower(card["surname"])) & starts_word, 2),
+            F.when(same_surname, 3),
+        )
+        return F.array_compact(satisfied)
+
+    matched = F.transform(
+        "cards", lambda c: F.struct(c["card_pos"].alias("card_pos"), c["suspension_flag"].alias("suspension_flag"),
+                                    c["injury_flag"].alias("injury_flag"), tiers(c).alias("tiers"))
     )
-    return pairs.select(*group, *MATCH_COLUMNS, F.explode(tiers).alias("tier")).distinct()
+    pairs = players.join(team_cards, [*group, "team_id"], "inner").select(*group, "team_id", "player_id", F.inline(matched))
+    return pairs.select(*group, *MATCH_COLUMNS, F.explode("tiers").alias("tier")).distinct()
 
 
 def _tier(roster: DataFrame, cards: DataFrame, tier: int, group: Sequence[str]) -> DataFrame:

@@ -44,7 +44,12 @@ GAME_COLUMNS = [
 
 
 def flatten_games(round_captures: DataFrame, zone: str = KICKOFF_ZONE) -> DataFrame:
-    """One row per ``events[]`` item of the current round captures.
+    """The games table: :func:`listed_games` without the kickoff instant and the status."""
+    return listed_games(round_captures, zone).select(*GAME_COLUMNS)
+
+
+def listed_games(round_captures: DataFrame, zone: str = KICKOFF_ZONE) -> DataFrame:
+    """One row per ``events[]`` item of the current round captures, with ``kickoff`` and ``status``.
 
     ``tournament_id`` is the season id from the body. Items lacking ``id``,
     ``startTimestamp``, ``homeTeam`` or ``awayTeam`` are rejected; an item
@@ -70,22 +75,55 @@ def flatten_games(round_captures: DataFrame, zone: str = KICKOFF_ZONE) -> DataFr
         F.col("captured_at").alias("updated_at"),
         "pos",
         "capture_id",
-        vget(e, "$.startTimestamp", "bigint").alias("_start"),
+        F.timestamp_seconds(vget(e, "$.startTimestamp", "bigint")).alias("kickoff"),
+        vget(e, "$.status.type", "string").alias("status"),
         vget(e, "$.homeTeam", "variant").alias("_home"),
         vget(e, "$.awayTeam", "variant").alias("_away"),
     ).where(
         F.col("game_id").isNotNull()
-        & F.col("_start").isNotNull()
+        & F.col("kickoff").isNotNull()
         & F.col("_home").isNotNull()
         & ~F.is_variant_null("_home")
         & F.col("_away").isNotNull()
         & ~F.is_variant_null("_away")
     )
     key = ["game_id", "tournament_id", "round"]
-    rest = [c for c in GAME_COLUMNS if c not in key]
+    rest = [c for c in GAME_COLUMNS if c not in key] + ["kickoff", "status"]
     # The first listing per key, as an aggregate: map tasks combine before the shuffle.
     first = rows.groupBy(*key).agg(F.min_by(F.struct(*rest), F.struct("pos", "capture_id")).alias("f"))
-    return first.select(*key, *[F.col(f"f.{c}").alias(c) for c in rest]).select(*GAME_COLUMNS)
+    return first.select(*key, "f.*").select(*GAME_COLUMNS, "kickoff", "status")
+
+
+def current_games(games: DataFrame) -> DataFrame:
+    """One row per game: the latest ``updated_at``, ties to the smallest season, then round.
+
+    A postponed game can be listed in two rounds.
+    """
+    rest = [c for c in games.columns if c != "game_id"]
+    newest = F.struct("updated_at", -F.col("tournament_id"), -F.col("round"))
+    return games.groupBy("game_id").agg(F.max_by(F.struct(*rest), newest).alias("g")).select("game_id", "g.*")
+
+
+def goals(score: Column | str) -> Column:
+    """The number ``current`` of a score's JSON text; NULL when it is absent or not a number."""
+    score = F.col(score) if isinstance(score, str) else score
+    current = vraw(F.try_parse_json(score), "$.current")
+    return F.when(F.schema_of_variant(current).rlike("^(BIGINT|DECIMAL|DOUBLE|FLOAT)"), vget(current, "$", "double"))
+
+
+def games_to_repair(stored: DataFrame, current: DataFrame) -> DataFrame:
+    """Current games whose stored row is missing, doubled or stale: ``game_id`` and ``reason``.
+
+    A stored row is stale when season, round, a team id, the kickoff or a score differs.
+    """
+    same = ["tournament_id", "round", "home_team_id", "away_team_id", "start_timestamp_et"]
+    state = F.struct(*same, goals("home_team_statistics").alias("home"), goals("away_team_statistics").alias("away"))
+    held = stored.groupBy("game_id").agg(F.count(F.lit(1)).alias("n"), F.max(state).alias("held"))
+    joined = current.select("game_id", state.alias("now")).join(held, "game_id", "left")
+    reason = (
+        F.when(F.col("n").isNull(), "missing").when(F.col("n") > 1, "doubled").when(~F.col("held").eqNullSafe(F.col("now")), "stale")
+    )
+    return joined.select("game_id", reason.alias("reason")).where("reason is not null")
 
 
 def games_in_window(games: DataFrame, as_of: _dt.datetime, days: int = 7) -> DataFrame:
@@ -135,7 +173,6 @@ LINEUP_COLUMNS = [
 
 # Keys every lineup entry must carry; the first entry missing one ends its side.
 _REQUIRED_PLAYER_PATHS = (
-    "$.player.id",
     "$.teamId",
     "$.player.name",
     "$.position",
@@ -210,22 +247,26 @@ def flatten_lineups(lineup_captures: DataFrame, stop_at_malformed: bool = True)
     return rows.select(*LINEUP_COLUMNS)
 
 
-def rating_targets(lineup_captures: DataFrame) -> DataFrame:
-    """Distinct (game, side, player) whose rating breakdown should exist.
-
-    Every entry counts (no stop at malformed ones) when ``player.id`` is present
-    and non-zero; ``team_id`` is the side's ``teamId``.
-    """
+def lineup_entries(lineup_captures: DataFrame) -> DataFrame:
+    """Every player entry ``p`` of both sides, malformed ones included, with the side's ``team_id``."""
     sides = lineup_captures.select("game_id", _sides(F.col("doc")))
     team = F.col("team")
-    entries = sides.select(
+    return sides.select(
         "game_id",
         "side",
         vget(team, "$.teamId", "bigint").alias("team_id"),
         F.explode(vget(team, "$.players", "array<variant>")).alias("p"),
     )
+
+
+def rating_targets(lineup_captures: DataFrame) -> DataFrame:
+    """Distinct (game, side, player) whose rating breakdown should exist.
+
+    Every entry counts (no stop at malformed ones) when ``player.id`` is present
+    and non-zero; ``team_id`` is the side's ``teamId``.
+    """
     return (
-        entries.select(
+        lineup_entries(lineup_captures).select(
             "game_id", "side", vget(F.col("p"), "$.player.id", "bigint").alias("player_id"), "team_id"
         )
         .where(F.col("player_id").isNotNull() & (F.col("player_id") != 0))

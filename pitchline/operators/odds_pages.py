@@ -158,17 +158,26 @@ def _ou_value(e: Column) -> Column:
     )
 
 
-def grid_payload(events: DataFrame, keep: Sequence[str] = ("capture_id",)) -> DataFrame:
-    """The run payload of each grid page: its events in page order as a JSON array."""
-    items = F.transform(
-        "events",
-        lambda e: F.struct(
+def grid_payload(events: DataFrame, keep: Sequence[str] = ("capture_id",), player_markets: str | None = None) -> DataFrame:
+    """The run payload of each grid page: its events in page order as a JSON array.
+
+    ``player_markets``, when given, names a map column from ``event_pos`` to the event's
+    player markets; events in the map carry them.
+    """
+
+    def item(e: Column) -> Column:
+        fields = [
             e["time_text"].alias("time"),
             e["teams"].alias("teams"),
             e["c"]["odds_1x2"].alias("1X2"),
             _ou_value(e).alias("Over/Under"),
-        ),
-    )
+        ]
+        if player_markets:
+            # NULL for events outside the map, which leaves the key out of the JSON.
+            fields.append(F.try_element_at(F.col(player_markets), e["event_pos"]).alias("player_markets"))
+        return F.struct(*fields)
+
+    items = F.transform("events", item)
     return events.select(
         *keep,
         F.size("events").cast("int").alias("n_events"),

@@ -20,7 +20,7 @@ from pitchline.sources.captures import (
     usable_json,
     usable_pages,
 )
-from pitchline.sources.store import new_version, read_version, write_version
+from pitchline.sources.store import read_current, write_tables
 from pitchline.sources.tables import ROSTER_AVAILABILITY, read_table, table_path
 
 
@@ -149,6 +149,8 @@ def rebuild_history(captures: DataFrame, stored: DataFrame) -> DataFrame:
     snapshot's rows are valid until the next snapshot.
     """
     snapshots, rosters, pages = snapshot_inputs(captures)
+    # Run times are a small table that several joins need: work them out once.
+    snapshots = snapshots.checkpoint()
     timed = with_next_snapshot(snapshots)
     rows = snapshot_availability(rosters, pages).join(timed, "run_id", "inner")
     new = av.history_rows(rows, F.col("snapshot_at"), F.col("next_at"))
@@ -247,10 +249,9 @@ def refresh_availability(spark: SparkSession, base_dir: str, out_dir: str | None
         read_table(spark, base_dir, "teams"),
         read_table(spark, base_dir, "tournaments"),
     )
-    table_dir = f"{out_dir or new_run_dir(spark, 'availability')}/roster_availability"
-    version = new_version()
-    write_version(result, table_dir, version)
-    return read_version(spark, table_dir, version, ROSTER_AVAILABILITY)
+    out_dir = out_dir or new_run_dir(spark, "availability")
+    write_tables({"roster_availability": result}, out_dir)
+    return read_current(spark, out_dir, "roster_availability", ROSTER_AVAILABILITY)
 
 
 def union_rosters(spark: SparkSession, base_dir: str) -> DataFrame:

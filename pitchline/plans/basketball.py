@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.text import clean_minutes as clean_minutes_col
 from pitchline.operators import basketball as bb
 from pitchline.sources.captures import current_json, read_captures, usable_json
-from pitchline.sources.store import new_version, write_version
+from pitchline.sources.store import write_tables
 from pitchline.sources.tables import read_table, table_path
 
 SEED = 42
@@ -113,9 +113,8 @@ def publish_game(
     """Publish one game: a new details version, its box score, and the previous version closed.
 
     The new id is the greatest stored id (floored at 0) plus one. Both tables
-    are written under one version id below ``out_dir``; readers take the
-    newest version committed in both, so a failed write leaves both tables as
-    they were.
+    are committed together below ``out_dir``, so a failed write leaves both
+    as they were.
     """
     at_col = F.lit(at).cast("timestamp")
     # The inputs are read by several steps of the job; keep them for its duration.
@@ -136,11 +135,7 @@ def publish_game(
         all_details = closed.unionByName(new_row)
         new_box = bb.version_boxscores(new_row.select("id", "game_id"), box)
         all_box = stored_boxscores.unionByName(new_box)
-        version = version or new_version()
-        return {
-            "game_details": write_version(all_details, f"{out_dir}/game_details", version),
-            "boxscores": write_version(all_box, f"{out_dir}/boxscores", version),
-        }
+        return write_tables({"game_details": all_details, "boxscores": all_box}, out_dir, version)
     finally:
         for df in inputs:
             df.unpersist()

@@ -17,6 +17,7 @@ from pitchline.sources.captures import (
     read_captures,
 )
 from pitchline.operators import football as fb
+from pitchline.operators.dimensions import small_side
 from pitchline.sources.captures import usable_json, usable_pages
 from pitchline.sources.store import new_version, version_path, write_version
 from pitchline.sources.tables import read_table, table_path
@@ -217,10 +218,11 @@ def scope_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     from pitchline.plans.football import AS_OF, LOOKBACK_DAYS
 
     window = fb.games_in_window(read_table(spark, base_dir, "game_instances"), AS_OF, LOOKBACK_DAYS)
-    rounds = window.select(F.col("tournament_id").alias("season_id"), "round").distinct()
-    games = window.select("game_id").distinct()
-    caps = usable_json(_captures(spark, base_dir), ["round_events", "lineups", "incidents"]).dropDuplicates(["capture_id"])
+    rounds = small_side(window.select(F.col("tournament_id").alias("season_id"), "round").distinct())
+    games = small_side(window.select("game_id").distinct())
+    captures = _captures(spark, base_dir)
     cols = ["kind", "capture_id", "season_id", "round", "game_id", "captured_at"]
-    by_round = caps.where(F.col("kind") == "round_events").join(rounds, ["season_id", "round"], "left_semi")
-    by_game = caps.where(F.col("kind") != "round_events").join(games, "game_id", "left_semi")
-    return by_round.select(*cols).unionByName(by_game.select(*cols))
+    # Captures outside the scope are dropped before any body is parsed.
+    by_round = usable_json(captures.join(rounds, ["season_id", "round"], "left_semi"), "round_events")
+    by_game = usable_json(captures.join(games, "game_id", "left_semi"), ["lineups", "incidents"])
+    return by_round.select(*cols).unionByName(by_game.select(*cols)).dropDuplicates(["capture_id"])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pitchline.functions.json import epoch_to_wall_clock, vget
 from pitchline.operators import football as fb
+from pitchline.operators.dimensions import small_side
 from pitchline.sources.captures import current_json, read_captures
 from pitchline.sources.tables import read_table, table_path
 
@@ -84,7 +85,9 @@ def rating_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 def rating_breakdowns(spark: SparkSession, base_dir: str) -> DataFrame:
     captures = _captures(spark, base_dir)
     targets = fb.rating_targets(current_json(captures, "lineups"))
-    ratings = current_json(captures, "rating_breakdown", columns=("capture_id", "captured_at", "body"))
+    ratings = current_json(
+        captures, "rating_breakdown", columns=("capture_id", "captured_at", "body"), object_only=False
+    )
     return fb.rating_breakdowns(targets, ratings)
 
 
@@ -103,7 +106,10 @@ def recent_incidents(spark: SparkSession, base_dir: str) -> DataFrame:
     """What happened in the games of the last seven days."""
     games = fb.games_in_window(read_table(spark, base_dir, "game_instances"), AS_OF, LOOKBACK_DAYS)
     games = games.select("game_id", "tournament_id", "round").distinct()
-    incidents = fb.flatten_incidents(_current(spark, base_dir, "incidents"))
+    games = small_side(games)
+    # Only the captures of these games are parsed.
+    captures = _captures(spark, base_dir).join(games, "game_id", "left_semi")
+    incidents = fb.flatten_incidents(current_json(captures, "incidents"))
     return incidents.join(games, "game_id", "inner").select(
         "game_id", "tournament_id", "round", "ordinal", "incident_type", "time_mins", "isHome"
     )

@@ -1,8 +1,8 @@
 """Match table refreshes: purge, replace by round or game, incremental refresh and backfill.
 
 Each job computes the new state of the tables it touches and writes it as a
-new version (one version id for all tables of a run), partitioned by season
-and round for the games table, so a round left without rows has no folder.
+new version, committed for all tables of a run together. The games table is
+partitioned by season and round, so a round left without rows has no folder.
 """
 
 from __future__ import annotations
@@ -15,25 +15,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchline.operators import football as fb
+from pitchline.operators.dimensions import small_side
 from pitchline.operators.maintenance import purge_keys, replace_keys
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import current_json, read_captures
-from pitchline.sources.store import append_part, new_version, read_parts, version_path
-from pitchline.sources.tables import (
-    EVENT_SHOTMAP,
-    GAME_EVENTS,
-    GAME_INSTANCES,
-    PLAYER_STATISTICS,
-    read_table,
-    table_path,
-)
+from pitchline.sources.store import append_part, new_version, read_parts, write_tables
+from pitchline.sources.tables import EVENT_SHOTMAP, SCHEMAS, empty_table, read_table, table_path
 
 AS_OF = _dt.datetime(2025, 1, 20, 0, 0, 0)
 LOOKBACK_DAYS = 7
 KICKOFF_ZONE = fb.KICKOFF_ZONE
 PURGE_ROUNDS = (1, 2)
 
-SCHEMAS = {"game_instances": GAME_INSTANCES, "player_statistics": PLAYER_STATISTICS, "game_events": GAME_EVENTS}
+CATCH_UP_AS_OF = _dt.datetime(2025, 5, 19, 0, 0, 0)
+CATCH_UP_DAYS = 60
+
 PARTITIONS = {"game_instances": ["tournament_id", "round"]}
 
 
@@ -41,18 +37,10 @@ def _captures(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_captures(spark, table_path(base_dir, "captures"))
 
 
-def write_tables(tables: dict[str, DataFrame], out_dir: str, version: str | None = None) -> dict[str, str]:
-    """Write each table as a new version under one version id; returns the folders."""
-    version = version or new_version()
-    paths = {}
-    for name, df in tables.items():
-        path = version_path(f"{out_dir}/{name}", version)
-        writer = df.select(*SCHEMAS[name].fieldNames()).write.mode("errorifexists")
-        if name in PARTITIONS:
-            writer = writer.partitionBy(*PARTITIONS[name])
-        writer.parquet(path)
-        paths[name] = path
-    return paths
+def write_matches(tables: dict[str, DataFrame], out_dir: str, version: str | None = None) -> dict[str, str]:
+    """Write the new states of match tables below ``out_dir`` and commit them together; returns the folders."""
+    shaped = {name: df.select(*SCHEMAS[name].fieldNames()) for name, df in tables.items()}
+    return write_tables(shaped, out_dir, version, PARTITIONS)
 
 
 def read_written(spark: SparkSession, path: str, name: str) -> DataFrame:
@@ -87,7 +75,7 @@ def purge_rounds(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     games = read_table(spark, base_dir, "game_instances")
     season = games.agg(F.min("tournament_id")).first()[0]
     result = games if season is None else purge_rounds_from(games, season, PURGE_ROUNDS)
-    paths = write_tables({"game_instances": result}, out_dir or new_run_dir(spark, "purge"))
+    paths = write_matches({"game_instances": result}, out_dir or new_run_dir(spark, "purge"))
     return read_written(spark, paths["game_instances"], "game_instances")
 
 
@@ -118,7 +106,7 @@ def replace_rounds(spark: SparkSession, base_dir: str, out_dir: str | None = Non
     games = read_table(spark, base_dir, "game_instances")
     rounds, _ = scope(games, AS_OF, LOOKBACK_DAYS)
     result = replace_rounds_from(games, _captures(spark, base_dir), rounds)
-    paths = write_tables({"game_instances": result}, out_dir or new_run_dir(spark, "replace-rounds"))
+    paths = write_matches({"game_instances": result}, out_dir or new_run_dir(spark, "replace-rounds"))
     return read_written(spark, paths["game_instances"], "game_instances")
 
 
@@ -127,78 +115,161 @@ def refresh_tables(
     captures: DataFrame,
     as_of: _dt.datetime,
     days: int = LOOKBACK_DAYS,
-    stats: DataFrame | None = None,
-    events: DataFrame | None = None,
+    season: int | None = None,
+    shotmaps: bool = False,
+    ratings: bool = False,
+    stored: dict[str, DataFrame] | None = None,
     zone: str = KICKOFF_ZONE,
 ) -> dict[str, DataFrame]:
     """The incremental match refresh as new table states.
 
     Scope is read from the stored games before anything is rewritten: the games
-    that started in ``[as_of - days, as_of)`` (wall clock in ``zone``) and their
-    rounds. Only captures taken before ``as_of`` count. Whole scope rounds are
-    replaced in the games table (a round without a capture loses its stored
-    games); in-window games are replaced in player statistics and game events,
-    where a game without a usable capture keeps its stored rows.
+    (of ``season``, when given) that started in ``[as_of - days, as_of)`` (wall
+    clock in ``zone``) and their rounds. Only captures taken before ``as_of``
+    count. Scope rounds are replaced in the games table, scope games in the
+    other tables; ``shotmaps`` and ``ratings`` switch on theirs. A round or game
+    without a usable capture keeps its stored rows. ``stored`` holds the tables
+    other than the games; those left out start empty.
     """
-    spark = games.sparkSession
+    in_season = games if season is None else games.where(F.col("tournament_id") == season)
     counted = usable_before(captures, as_of.replace(tzinfo=ZoneInfo(zone)))
-    rounds, game_ids = scope(games, as_of, days)
+    rounds, game_ids = scope(in_season, as_of, days)
     round_caps = current_json(counted, "round_events")
-    new_games = replace_keys(games, fb.flatten_games(round_caps), rounds, ["tournament_id", "round"])
+    captured = round_caps.select(F.col("season_id").alias("tournament_id"), "round")
+    new_games = replace_keys(
+        games, fb.flatten_games(round_caps), rounds.join(captured, ["tournament_id", "round"], "left_semi"), ["tournament_id", "round"]
+    )
+    # Only the captures of scope games are parsed.
+    of_games = counted.join(small_side(game_ids), "game_id", "left_semi")
+    return {"game_instances": new_games} | game_tables(of_games, stored or {}, None, shotmaps, ratings)
 
-    lineups = current_json(counted, "lineups").join(game_ids, "game_id", "left_semi")
-    incidents = current_json(counted, "incidents").join(game_ids, "game_id", "left_semi")
-    stats = stats if stats is not None else spark.createDataFrame([], PLAYER_STATISTICS)
-    events = events if events is not None else spark.createDataFrame([], GAME_EVENTS)
-    new_stats = replace_keys(stats, fb.flatten_lineups(lineups), lineups.select("game_id"), ["game_id"])
-    new_events = replace_keys(events, fb.flatten_incidents(incidents), incidents.select("game_id"), ["game_id"])
-    return {"game_instances": new_games, "player_statistics": new_stats, "game_events": new_events}
 
+def game_tables(
+    captures: DataFrame, stored: dict[str, DataFrame], keys: DataFrame | None, shotmaps: bool = False, ratings: bool = False
+) -> dict[str, DataFrame]:
+    """New states of the tables that hold rows per game, from the captures of the games to replace.
 
-def refresh_matches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    ``keys`` are the games to replace; without it, those that have a usable capture for the table.
+    """
+    lineups = current_json(captures, "lineups")
+    incidents = current_json(captures, "incidents")
+    fresh = {
+        "player_statistics": (fb.flatten_lineups(lineups), lineups),
+        "game_events": (fb.flatten_incidents(incidents), incidents),
+    }
+    opaque = {"columns": ("capture_id", "captured_at", "body"), "object_only": False}
+    if shotmaps:
+        maps = fb.shotmap_payloads(current_json(captures, "shotmap", **opaque))
+        fresh["event_shotmap"] = (maps, maps)
+    if ratings:
+        breakdowns = fb.rating_breakdowns(fb.rating_targets(lineups), current_json(captures, "rating_breakdown", **opaque))
+        fresh["player_rating_breakdown"] = (breakdowns, breakdowns)
+    spark = captures.sparkSession
+    return {
+        name: replace_keys(stored.get(name, empty_table(spark, name)), rows, captured if keys is None else keys, ["game_id"])
+        for name, (rows, captured) in fresh.items()
+    }
+
+
+def refresh_matches(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    as_of: _dt.datetime = AS_OF,
+    days: int = LOOKBACK_DAYS,
+    season: int | None = None,
+) -> DataFrame:
     """Run the incremental refresh and report the row count of every written table."""
-    tables = refresh_tables(read_table(spark, base_dir, "game_instances"), _captures(spark, base_dir), AS_OF)
-    paths = write_tables(tables, out_dir or new_run_dir(spark, "refresh"))
+    tables = refresh_tables(read_table(spark, base_dir, "game_instances"), _captures(spark, base_dir), as_of, days, season)
+    paths = write_matches(tables, out_dir or new_run_dir(spark, "refresh"))
     return row_counts(spark, paths)
 
 
+GAME_COUNTS = {
+    "n_games": "game_instances",
+    "n_players": "player_statistics",
+    "n_incidents": "game_events",
+    "n_shotmaps": "event_shotmap",
+    "n_ratings": "player_rating_breakdown",
+}
+
+
+def rows_per_game(spark: SparkSession, paths: dict[str, str], game_ids: DataFrame, counts: dict[str, str]) -> DataFrame:
+    """``game_ids`` with the number of rows each game has in the written tables, 0 when it has none."""
+    for column, name in counts.items():
+        per_game = read_written(spark, paths[name], name).groupBy("game_id").agg(F.count(F.lit(1)).alias(column))
+        game_ids = game_ids.join(per_game, "game_id", "left")
+    return game_ids.fillna(0, list(counts))
+
+
+def catch_up_matches(
+    spark: SparkSession,
+    base_dir: str,
+    out_dir: str | None = None,
+    as_of: _dt.datetime = CATCH_UP_AS_OF,
+    days: int = CATCH_UP_DAYS,
+    season: int | None = None,
+) -> DataFrame:
+    """Refresh all match tables after an outage, shot maps and ratings included, and count the rows of each scope game."""
+    games = read_table(spark, base_dir, "game_instances")
+    tables = refresh_tables(games, _captures(spark, base_dir), as_of, days, season, shotmaps=True, ratings=True)
+    paths = write_matches(tables, out_dir or new_run_dir(spark, "catch-up"))
+    in_season = games if season is None else games.where(F.col("tournament_id") == season)
+    return rows_per_game(spark, paths, scope(in_season, as_of, days)[1], GAME_COUNTS)
+
+
+def repair_tables(
+    games: DataFrame, captures: DataFrame, stored: dict[str, DataFrame] | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    """Games whose stored row is missing, doubled or stale, and the match tables with exactly those games reloaded."""
+    current = fb.current_games(fb.flatten_games(current_json(captures, "round_events")))
+    # The repair list decides what every table replaces, so it is worked out once.
+    repairs = fb.games_to_repair(games, current).checkpoint()
+    keys = repairs.select("game_id")
+    of_games = captures.join(small_side(keys), "game_id", "left_semi")
+    return repairs, {"game_instances": replace_keys(games, current, keys, ["game_id"])} | game_tables(of_games, stored or {}, keys)
+
+
+def repair_games(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Reload the games whose stored row is missing, doubled or out of date, and report them with their new row counts."""
+    repairs, tables = repair_tables(read_table(spark, base_dir, "game_instances"), _captures(spark, base_dir))
+    paths = write_matches(tables, out_dir or new_run_dir(spark, "repair"))
+    return rows_per_game(spark, paths, repairs, {c: GAME_COUNTS[c] for c in ("n_players", "n_incidents")})
+
+
 def backfill_tables(
     games: DataFrame,
     captures: DataFrame,
     rounds: DataFrame | None = None,
-    stats: DataFrame | None = None,
-    events: DataFrame | None = None,
+    game_ids: DataFrame | None = None,
+    stored: dict[str, DataFrame] | None = None,
 ) -> dict[str, DataFrame]:
-    """Seed or repair the match tables for an explicit set of rounds (all captured rounds by default).
+    """Seed or repair the match tables for an explicit set of rounds or games (all captured rounds by default).
 
     ``rounds`` holds (``tournament_id``, ``round``) keys; the games listed in
     those rounds' captures are the game keys for player statistics and events.
+    ``game_ids``, given instead, names the games themselves; only they change.
     """
-    spark = games.sparkSession
     round_caps = current_json(captures, "round_events").select(
         F.col("season_id").alias("tournament_id"), "round", "capture_id", "captured_at", "doc"
     )
-    if rounds is None:
-        rounds = round_caps.select("tournament_id", "round")
-    chosen = round_caps.join(rounds.select("tournament_id", "round").distinct(), ["tournament_id", "round"], "left_semi")
-    fresh_games = fb.flatten_games(chosen)
-    new_games = purge_keys(games, rounds, ["tournament_id", "round"]).unionByName(fresh_games)
-    game_ids = fresh_games.select("game_id").distinct()
-    stats = stats if stats is not None else spark.createDataFrame([], PLAYER_STATISTICS)
-    events = events if events is not None else spark.createDataFrame([], GAME_EVENTS)
-    lineups = current_json(captures, "lineups").join(game_ids, "game_id", "left_semi")
-    incidents = current_json(captures, "incidents").join(game_ids, "game_id", "left_semi")
-    return {
-        "game_instances": new_games,
-        "player_statistics": replace_keys(stats, fb.flatten_lineups(lineups), game_ids, ["game_id"]),
-        "game_events": replace_keys(events, fb.flatten_incidents(incidents), game_ids, ["game_id"]),
-    }
+    if game_ids is not None:
+        listed = fb.current_games(fb.flatten_games(round_caps))
+        new_games = replace_keys(games, listed, game_ids, ["game_id"])
+    else:
+        if rounds is None:
+            rounds = round_caps.select("tournament_id", "round")
+        keys = rounds.select("tournament_id", "round").distinct()
+        listed = fb.flatten_games(round_caps.join(keys, ["tournament_id", "round"], "left_semi"))
+        new_games = purge_keys(games, rounds, ["tournament_id", "round"]).unionByName(listed)
+        game_ids = listed.select("game_id").distinct()
+    return {"game_instances": new_games} | game_tables(captures, stored or {}, game_ids)
 
 
 def backfill_matches(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild all match tables for every captured round and report the row counts."""
     tables = backfill_tables(read_table(spark, base_dir, "game_instances"), _captures(spark, base_dir))
-    paths = write_tables(tables, out_dir or new_run_dir(spark, "backfill"))
+    paths = write_matches(tables, out_dir or new_run_dir(spark, "backfill"))
     return row_counts(spark, paths)
 
 
@@ -215,7 +286,7 @@ def replace_games_from(stored: DataFrame, captures: DataFrame, keys: DataFrame)
 def replace_games(stored: DataFrame, captures: DataFrame, keys: DataFrame, out_dir: str) -> DataFrame:
     """Replace the requested games in the stored events table and write the new version."""
     result = replace_games_from(stored, captures, keys)
-    paths = write_tables({"game_events": result}, out_dir)
+    paths = write_matches({"game_events": result}, out_dir)
     return read_written(result.sparkSession, paths["game_events"], "game_events")
 
 

@@ -129,14 +129,26 @@ def trim_odds_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------------- snapshots
 
 
-def snapshot_runs(captures: DataFrame) -> DataFrame:
+def grid_runs(captures: DataFrame, player_markets: bool = False) -> DataFrame:
+    """The run payload of each distinct grid page, on request with every linked event's player markets."""
+    pages = grid_pages_events(captures)
+    if not player_markets:
+        return op.grid_payload(pages, keep=PAGE_KEEP)
+    # One map per page, from its own events.
+    per_page = attach_markets(captures).where("player_markets is not null").groupBy("capture_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("event_pos", "player_markets"))).alias("player_markets")
+    )
+    return op.grid_payload(pages.join(per_page, "capture_id", "left"), keep=PAGE_KEEP, player_markets="player_markets")
+
+
+def snapshot_runs(captures: DataFrame, player_markets: bool = False) -> DataFrame:
     """One run per distinct league page of either book, accepted or rejected with a reason.
 
     Grid pages are always accepted with their payload; token pages carry their
     trimmed tokens, or a reason when the odds block is missing or unusable.
-    Player markets stay off, as in the scheduled snapshot.
+    Player markets are off unless asked for, as in the scheduled snapshot.
     """
-    grid = op.grid_payload(grid_pages_events(captures), keep=PAGE_KEEP).select(
+    grid = grid_runs(captures, player_markets).select(
         *PAGE_KEEP,
         F.lit(True).alias("accepted"),
         F.lit(None).cast("string").alias("reason"),
@@ -180,8 +192,26 @@ def run_snapshots(
     requests: DataFrame,
     out_dir: str,
     version: str | None = None,
+    player_markets: bool = False,
 ) -> dict[str, str]:
-    """The scheduled snapshot job for both books.
+    """The scheduled snapshot job for both books: :func:`store_runs` over the runs of the stored league pages."""
+    return store_runs(snapshot_runs(captures, player_markets).checkpoint(), requests, out_dir, version)
+
+
+def append_new(rows: DataFrame, table_dir: str, key: str, version: str | None = None) -> str:
+    """Append the rows whose ``key`` the table does not hold yet, as one part."""
+    stored = read_parts(rows.sparkSession, table_dir, rows.schema).select(key)
+    fresh = rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*rows.columns)
+    return append_part(fresh, table_dir, version or new_version())
+
+
+def log_rows(runs: DataFrame) -> DataFrame:
+    """Runs as rows of the odds run log."""
+    return runs.select(F.col("capture_id").alias("id"), "scraped_at", "source", "sport", "country", "league", "payload")
+
+
+def store_runs(runs: DataFrame, requests: DataFrame, out_dir: str, version: str | None = None) -> dict[str, str]:
+    """Route the runs of league pages to the run log, the archive and the rejects.
 
     Each run takes the output settings of the latest request for its league at
     or before its capture. Accepted runs routed to the log are appended to
@@ -192,17 +222,11 @@ def run_snapshots(
     are a new version folder. Returns the paths of what was written.
     """
     version = version or new_version()
-    spark = captures.sparkSession
-
-    def append(rows: DataFrame, name: str, key: str) -> str:
-        stored = read_parts(spark, f"{out_dir}/{name}", rows.schema).select(key)
-        return append_part(rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*rows.columns), f"{out_dir}/{name}", version)
-
-    routed = route_runs(snapshot_runs(captures), requests).persist()
+    # Routing works on keys and times; the payloads join its result once.
+    routes = route_runs(runs.select("capture_id", "scraped_at", "sport", "country", "league"), requests)
+    routed = runs.join(routes.drop("scraped_at", "sport", "country", "league", "league_path"), "capture_id").persist()
     try:
-        log = routed.where(F.col("accepted") & F.coalesce(F.col("to_log"), F.lit(False))).select(
-            F.col("capture_id").alias("id"), "scraped_at", "source", "sport", "country", "league", "payload"
-        )
+        log = log_rows(routed.where(F.col("accepted") & F.coalesce(F.col("to_log"), F.lit(False))))
         rejects = routed.where(~F.col("accepted")).select(*RUN_COLUMNS, "reason")
         archived = routed.where(F.col("accepted") & F.coalesce(F.col("to_archive"), F.lit(False)))
         objects = orun.archive_objects(
@@ -211,8 +235,8 @@ def run_snapshots(
             by=("bucket",),
         )
         paths = {
-            "odds_runs": append(log, "odds_runs", "id"),
-            "odds_rejects": append(rejects, "odds_rejects", "capture_id"),
+            "odds_runs": append_new(log, f"{out_dir}/odds_runs", "id", version),
+            "odds_rejects": append_new(rejects, f"{out_dir}/odds_rejects", "capture_id", version),
         }
         paths["archive"] = write_archive(objects, f"{out_dir}/archive", version)
     finally:
@@ -247,9 +271,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 def odds_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the snapshot job over the stored league pages and return every run with its outcome."""
-    captures = _captures(spark, base_dir)
-    run_snapshots(captures, read_table(spark, base_dir, "odds_requests"), out_dir or new_run_dir(spark, "snapshots"))
-    return snapshot_runs(captures).select(*RUN_COLUMNS, "accepted", "reason", "payload")
+    runs = snapshot_runs(_captures(spark, base_dir)).checkpoint()
+    store_runs(runs, read_table(spark, base_dir, "odds_requests"), out_dir or new_run_dir(spark, "snapshots"))
+    return runs.select(*RUN_COLUMNS, "accepted", "reason", "payload")
+
+
+def player_market_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Append the runs of the grid pages with every event's player markets to the run log, and return them from it."""
+    runs = grid_runs(_captures(spark, base_dir), player_markets=True).withColumnRenamed("captured_at", "scraped_at")
+    path = append_new(log_rows(runs), f"{out_dir or new_run_dir(spark, 'player-markets')}/odds_runs", "id")
+    markets = F.try_variant_get(F.try_parse_json("payload"), "$", "array<struct<player_markets:array<variant>>>")
+    n_markets = F.aggregate(markets, F.lit(0), lambda n, e: n + F.coalesce(F.size(F.coalesce(e["player_markets"], F.array())), F.lit(0)))
+    return spark.read.schema(ODDS_RUNS).parquet(path).select(
+        F.col("id").alias("capture_id"), *RUN_COLUMNS[1:], n_markets.cast("bigint").alias("n_markets"), "payload"
+    )
 
 
 # ------------------------------------------------------------------- run log

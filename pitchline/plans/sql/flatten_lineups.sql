@@ -3,7 +3,7 @@ sides_ok AS (
   SELECT DISTINCT game_id, side FROM entries WHERE json_exists(team, '$.formation')
 ), checked AS (
   SELECT e.*,
-         NOT (json_exists(p, '$.player.id') AND json_exists(p, '$.teamId') AND json_exists(p, '$.player.name')
+         NOT (json_exists(p, '$.teamId') AND json_exists(p, '$.player.name')
               AND json_exists(p, '$.position') AND json_exists(p, '$.substitute') AND json_exists(p, '$.jerseyNumber')
               AND json_exists(p, '$.player.country.name') AND json_exists(p, '$.statistics')) AS bad
   FROM entries e JOIN sides_ok s USING (game_id, side)

@@ -7,7 +7,7 @@ targets AS (
   SELECT * FROM (
     SELECT DISTINCT capture_id, game_id, player_id, captured_at, body FROM captures
     WHERE kind = 'rating_breakdown' AND status = 200 AND game_id IS NOT NULL AND player_id IS NOT NULL
-      AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false))
+      AND json_valid(body))
   QUALIFY row_number() OVER (PARTITION BY game_id, player_id ORDER BY captured_at DESC, capture_id DESC) = 1
 )
 SELECT t.game_id, t.player_id, t.team_id, t.side, r.body AS payload, r.captured_at AS updated_at

@@ -5,7 +5,10 @@ WITH before AS (
   SELECT DISTINCT tournament_id, round, game_id FROM game_instances
   WHERE start_timestamp_et >= TIMESTAMP '2025-01-20 00:00:00' - INTERVAL 7 DAY
     AND start_timestamp_et < TIMESTAMP '2025-01-20 00:00:00'
-), scope_rounds AS (SELECT DISTINCT tournament_id, round FROM scope),
+), captured AS (
+  SELECT DISTINCT season_id AS tournament_id, round FROM before
+  WHERE kind = 'round_events' AND status = 200 AND coalesce(json_type(CASE WHEN json_valid(body) THEN body END) = 'OBJECT', false)
+), scope_rounds AS (SELECT DISTINCT tournament_id, round FROM scope JOIN captured USING (tournament_id, round)),
 fresh AS ({{flatten_games|before}}),
 stats AS ({{flatten_lineups|before}}),
 events AS ({{flatten_incidents|before}})

@@ -2,10 +2,8 @@
 
 A job that replaces a table (deletes some keys, appends new rows) writes the
 whole new state as a fresh version folder below the table folder and never
-deletes the old one. Spark commits a folder by writing ``_SUCCESS`` last, so
-readers that take the newest committed version see either the old state or
-the new one, never half of a write. Jobs that change several tables together
-give them one version id and read them back as a pair.
+deletes the old one. A commit, written last, names the current folder of every
+table, so readers see the old state of all tables or the new one, never a mix.
 """
 
 from __future__ import annotations
@@ -54,16 +52,42 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
     return sorted(found)
 
 
-def read_current(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame | None:
-    """The newest committed version of a table, or None when it has none."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
-        return None
-    return spark.read.schema(schema).parquet(version_path(table_dir, versions[-1]))
-
-
-def read_version(spark: SparkSession, table_dir: str, version: str, schema: T.StructType) -> DataFrame:
-    return spark.read.schema(schema).parquet(version_path(table_dir, version))
+def write_tables(
+    tables: dict[str, DataFrame], out_dir: str, version: str | None = None, partition_by: dict[str, list[str]] | None = None
+) -> dict[str, str]:
+    """Write new states of several tables below ``out_dir`` and make them current together.
+
+    The last step writes one commit that names the current folder of every table. When a
+    write fails there is no commit, and readers keep seeing the old state of all tables.
+    Returns the new folders.
+    """
+    version = version or new_version()
+    paths = {}
+    for name, df in tables.items():
+        paths[name] = version_path(f"{out_dir}/{name}", version)
+        df.write.mode("errorifexists").parquet(paths[name], partitionBy=(partition_by or {}).get(name))
+    spark = next(iter(tables.values())).sparkSession
+    current = {**current_paths(spark, out_dir), **paths}
+    commit = spark.createDataFrame(sorted(current.items()), "table_name string, path string").coalesce(1)
+    commit.write.mode("errorifexists").json(version_path(f"{out_dir}/commits", version))
+    return paths
+
+
+def current_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """The folder of each table as the newest commit below ``out_dir`` names it."""
+    commits = committed_versions(spark, f"{out_dir}/commits")
+    if not commits:
+        return {}
+    newest = spark.read.schema("table_name string, path string").json(version_path(f"{out_dir}/commits", commits[-1]))
+    return {r.table_name: r.path for r in newest.collect()}
+
+
+def read_current(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
+    """The current state of table ``name`` below ``out_dir``, empty before its first commit."""
+    path = current_paths(spark, out_dir).get(name)
+    if path is None:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 # Append-only tables: each write adds a committed part; the table is all parts.
