@@ -3,7 +3,9 @@
 Two bigram models, of the target texts and of all texts, share one vocabulary (the most frequent
 words of the corpus, all others being one unknown word), one table layout and one smoothing, so
 that their losses differ only by what was counted. A text's score is the mean, over its tokens,
-of the background model's loss minus the target model's.
+of the background model's loss minus the target model's. Tokens are runs of letters and digits,
+and runs of signs. A text that the models were learned from is scored without its own counts,
+so that target texts aren't favoured for being known.
 
 Words and word pairs are counted over all texts. Pairs share ``PAIRS`` slots by hash, so both
 models have the same bounded size whatever the corpus.
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import Words, hash_words, mix, text_slices
+from pitchline.llm.words import WORDS_AND_SIGNS, Words, hash_words, mix, text_slices
 
 VOCABULARY = 1 << 16
 PAIRS = 1 << 20
@@ -49,7 +51,7 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Words, np.ndarr
     for batch in batches:
         target = batch.column(1).to_numpy(zero_copy_only=False).astype(bool)
         for row, end, data, offsets in text_slices(batch.column(0)):
-            words = hash_words(data, offsets)
+            words = hash_words(data, offsets, WORDS_AND_SIGNS)
             yield words, np.repeat(target[row:end], np.diff(words.first))
 
 
@@ -103,19 +105,47 @@ class ModelPair:
     words: np.ndarray
     pairs: np.ndarray
 
-    def losses(self, words: Words) -> np.ndarray:
-        """The loss of each word of some texts under both models."""
+    def losses(self, words: Words, learned: np.ndarray) -> np.ndarray:
+        """The loss of each word of some texts under both models.
+
+        ``learned`` tells, by model and text, whether the model counted the text; its own counts are then left out.
+        """
         ids = _word_ids(words, self.vocabulary)
         before, slots = _pair_slots(words, ids)
+        length = np.diff(words.first)
+        owner = np.repeat(np.arange(len(length)), length)
+        own_word, own_before = _own_counts(owner, ids, (ids, before))
+        (own_pair,) = _own_counts(owner, slots, (slots,))
+        size, left_out = self.words.shape[1], learned[:, owner]
+
+        def counts(k: int) -> tuple[np.ndarray, np.ndarray]:
+            return self.words[k, ids] - left_out[k] * own_word, self.words[k].sum() - left_out[k] * length[owner]
+
         out = np.empty((2, len(ids)))
-        every = (self.words[1] + 1) / (self.words[1].sum() + self.words.shape[1])
+        count, total = counts(1)
+        every = (count + 1) / (total + size)
         for k in range(2):
-            single = (self.words[k] + PRIOR * every * self.words.shape[1]) / (self.words[k].sum() + PRIOR * self.words.shape[1])
-            pair = np.minimum(self.pairs[k, slots], self.words[k, before])
-            out[k] = -np.log((pair + PAIR_PRIOR * single[ids]) / (self.words[k, before] + PAIR_PRIOR))
+            count, total = counts(k)
+            single = (count + PRIOR * every * size) / (total + PRIOR * size)
+            context = self.words[k, before] - left_out[k] * own_before
+            pair = np.clip(self.pairs[k, slots] - left_out[k] * own_pair, 0, context)
+            out[k] = -np.log((pair + PAIR_PRIOR * single) / (context + PAIR_PRIOR))
         return out
 
 
+def _own_counts(owner: np.ndarray, values: np.ndarray, asked: tuple[np.ndarray, ...]) -> list[np.ndarray]:
+    """For each array of ``asked``, how often its elements are among ``values`` of the same text."""
+    if not len(values):
+        return [np.zeros(0, dtype=np.int64) for _ in asked]
+    known, times = np.unique(owner * PAIRS + values, return_counts=True)
+    found = []
+    for other in asked:
+        key = owner * PAIRS + other
+        at = np.minimum(np.searchsorted(known, key), len(known) - 1)
+        found.append(np.where(known[at] == key, times[at], 0))
+    return found
+
+
 def learn_models(texts: DataFrame) -> ModelPair:
     """Both models from all texts: ``text``, and in ``target`` whether a text is a target."""
     rows = texts.select(F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
@@ -137,26 +167,28 @@ def learn_models(texts: DataFrame) -> ModelPair:
     return ModelPair(vocabulary, words.astype(np.float64), pairs)
 
 
-def cross_entropy_difference(text: Column, models: ModelPair) -> Column:
+def cross_entropy_difference(text: Column, models: ModelPair, target: Column | None = None) -> Column:
     """Struct of n_tokens, target_loss, background_loss and score, means over the tokens of a text.
 
     The score is above 0 for texts more like the target. A null or empty text has no
-    tokens, null losses and score 0.
+    tokens, null losses and score 0. For texts that the models were learned from, ``target`` is
+    what it was then, true or false; null, or no such column, stands for new texts.
     """
     kind = pa.struct([("n_tokens", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64()), ("score", pa.float64())])
 
     @F.arrow_udf("n_tokens long, target_loss double, background_loss double, score double")
-    def score(texts: pa.Array) -> pa.Array:
+    def score(texts: pa.Array, targets: pa.Array) -> pa.Array:
+        learned = np.stack([targets.fill_null(False), targets.is_valid()])
         count, sums = np.zeros(len(texts), dtype=np.int64), np.zeros((2, len(texts)))
         for row, end, data, offsets in text_slices(texts):
-            words = hash_words(data, offsets)
+            words = hash_words(data, offsets, WORDS_AND_SIGNS)
             count[row:end] = np.diff(words.first)
             owner = np.repeat(np.arange(end - row), count[row:end])
-            for k, losses in enumerate(models.losses(words)):
+            for k, losses in enumerate(models.losses(words, learned[:, row:end])):
                 sums[k, row:end] = np.bincount(owner, losses, end - row)
         means = sums / np.maximum(count, 1)
         none = count == 0
         columns = [pa.array(count), pa.array(means[0], mask=none), pa.array(means[1], mask=none), pa.array(means[1] - means[0])]
         return pa.StructArray.from_arrays(columns, fields=list(kind))
 
-    return score(text)
+    return score(text, F.lit(None).cast("boolean") if target is None else target)

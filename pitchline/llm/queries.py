@@ -125,5 +125,6 @@ def document_target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select("doc_id", "text")
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
     marked = documents.join(small_side(good.withColumn("target", F.lit(True))), "doc_id", "left")
-    score = cross_entropy_difference(F.col("text"), learn_models(marked))
-    return documents.select("doc_id", score.alias("found")).select("doc_id", "found.*")
+    marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
+    score = cross_entropy_difference(F.col("text"), learn_models(marked), F.col("target"))
+    return marked.select("doc_id", score.alias("found")).select("doc_id", "found.*")

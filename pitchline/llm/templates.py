@@ -61,7 +61,7 @@ def _lower_accented(data: np.ndarray) -> np.ndarray:
 
 def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
     """The tokens of some texts, and each one's template: its placeholder or its hash."""
-    words = hash_words(_lower_accented(data), offsets, _APART)
+    words = hash_words(_lower_accented(data), offsets, ~_APART)
     template = words.hashes.copy()
     if not len(template):
         return words, template

@@ -18,6 +18,9 @@ SLICE_BYTES = 2_000_000
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[32, *range(9, 14)]] = True
+#: Byte classes that part letters and digits (1) from signs (2): "end.)" is a word and a run of signs.
+WORDS_AND_SIGNS = np.where(_SPACE, 0, 2).astype(np.int8)
+WORDS_AND_SIGNS[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = 1
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 _BYTE = np.random.default_rng(7).integers(1, 2**63, 256, dtype=np.uint64)[_LOWER]
@@ -76,14 +79,18 @@ def text_slices(column: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nda
         row = end
 
 
-def hash_words(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> Words:
-    """The words of the texts that lie in ``data`` at ``offsets``; ``apart`` tells which byte values part words."""
+def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = ~_SPACE) -> Words:
+    """The words of the texts that lie in ``data`` at ``offsets``.
+
+    ``classes`` gives the class of each byte value; a word is a maximal run of bytes of one class other than 0.
+    """
     n = len(data)
-    solid = ~apart[data]
+    kind = classes[data]
+    solid, turn = kind != 0, kind[1:] != kind[:-1]
     edge = np.zeros(n + 1, dtype=bool)
     edge[offsets] = True
-    before = np.concatenate(([True], ~solid[:-1])) if n else np.zeros(0, dtype=bool)
-    after = np.concatenate((~solid[1:], [True])) if n else np.zeros(0, dtype=bool)
+    before = np.concatenate(([True], turn)) if n else np.zeros(0, dtype=bool)
+    after = np.concatenate((turn, [True])) if n else np.zeros(0, dtype=bool)
     starts = np.flatnonzero(solid & (before | edge[:n]))
     ends = np.flatnonzero(solid & (after | edge[1:])) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)

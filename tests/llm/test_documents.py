@@ -87,6 +87,17 @@ def test_target_texts_score_higher_on_held_out_rows(spark):
     assert [(r.f.n_tokens, r.f.target_loss, r.f.score) for r in found if r.kind is None][0] == (0, None, 0.0)
 
 
+def test_known_texts_score_as_if_they_had_not_been_learned(spark):
+    draw = random.Random(5)
+    rows = [(i, " ".join(draw.choices("one two, three (four) five!! the".split(), k=draw.choice([1, 30]))), i % 3 == 0) for i in range(30)]
+    table = spark.createDataFrame(rows, "i long, text string, target boolean")
+    score = lambda asked, models, *known: [tuple(r.f) for r in asked.orderBy("i").select(cross_entropy_difference(F.col("text"), models, *known).alias("f")).collect()]
+    known = score(table, learn_models(table), F.col("target"))
+    for i in (0, 1, 2, 3):
+        # A word of every text stays in the vocabulary when one text is left out.
+        assert known[i] == pytest.approx(score(table.where(f"i = {i}"), learn_models(table.where(f"i != {i}")))[0])
+
+
 def fill(sizes, weights, total, epochs):
     """Water-filling by its definition: hold what is above its cap and share the rest anew."""
     held = {}
