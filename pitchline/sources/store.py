@@ -94,6 +94,8 @@ def read_current(spark: SparkSession, out_dir: str, name: str, schema: T.StructT
 # Parts are folders named ``part=<label>``, so the whole table reads as one
 # partitioned dataset and uncommitted parts are left out by a filter on ``part``.
 PART_COLUMN = "part"
+#: Marks a part that replaces all before it; sorts after plain parts of the same label.
+WHOLE = "~whole"
 
 
 def append_part(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> str:
@@ -121,7 +123,20 @@ def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
         if status.isDirectory() and name.startswith(prefix):
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 found.append(name[len(prefix):])
-    return sorted(found)
+    found.sort()
+    whole = [i for i, label in enumerate(found) if WHOLE in label]
+    return found[whole[-1]:] if whole else found
+
+
+def next_number(spark: SparkSession, table_dir: str) -> int:
+    """One above the greatest number that labels a committed part; needs no clock."""
+    parts = committed_parts(spark, table_dir)
+    return int(parts[-1][:12]) + 1 if parts else 0
+
+
+def append_whole(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> str:
+    """Add ``df`` as a part that stands for all parts up to ``label``, which readers skip from then on."""
+    return append_part(df, table_dir, f"{label}{WHOLE}", partition_by)
 
 
 def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:

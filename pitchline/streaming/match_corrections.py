@@ -21,13 +21,15 @@ from pitchline.functions.json import vget
 from pitchline.operators.football import INCIDENT_COLUMNS, flatten_incidents
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok, latest_by, usable_json
-from pitchline.sources.store import append_part, new_version, read_parts
+from pitchline.sources.store import append_part, append_whole, next_number, read_parts
 from pitchline.sources.tables import GAME_EVENTS, table_schema
 
 LOOKBACK_DAYS = 7
 # Fact parts are split into this many folders by a hash of the game id, so a
 # batch reads only the folders of the games it touched.
 FACT_BUCKETS = 64
+# After this many batches each table's parts are written together as one.
+BATCHES_PER_COMPACTION = 100
 STARTS = table_schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string, game_bucket int")
 INCIDENT_CAPTURES = table_schema(
     "game_id bigint, captured_at timestamp, capture_id string, body string, game_bucket int"
@@ -82,9 +84,9 @@ def apply_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = LOOKB
     spark = batch.sparkSession
     batch = batch.persist()
     try:
-        label = f"{batch_id:012d}"
-        # Sorts after every earlier write, also across restarts of the stream.
-        order = f"{new_version()}-{label}"
+        # Sorts after every earlier write, also across restarts of the stream and whatever the clock says.
+        number = next_number(spark, f"{out_dir}/game_events_touched")
+        label = order = f"{number:012d}"
         new_starts = start_listings(batch).withColumn("game_bucket", game_bucket())
         new_incidents = incident_captures(batch).withColumn("game_bucket", game_bucket())
         append_part(new_starts, f"{out_dir}/game_starts", label, ("game_bucket",))
@@ -103,10 +105,24 @@ def apply_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = LOOKB
         append_part(rebuilt, f"{out_dir}/game_events_rows", label)
         append_part(touched.withColumn("batch", F.lit(order)), f"{out_dir}/game_events_touched", label)
         touched.unpersist()
+        if (number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(spark, out_dir, label)
     finally:
         batch.unpersist()
 
 
+def compact(spark: SparkSession, out_dir: str, label: str) -> None:
+    """Write the parts of each table up to ``label`` together as one, without rows that later batches replaced.
+
+    Each table reads the same before and after, so a stop between two of them does no harm.
+    """
+    for name, schema in (("game_starts", STARTS), ("incident_captures", INCIDENT_CAPTURES)):
+        facts = read_parts(spark, f"{out_dir}/{name}", schema).dropDuplicates(["game_id", "capture_id"])
+        append_whole(facts.repartition("game_bucket"), f"{out_dir}/{name}", label, ("game_bucket",))
+    append_whole(current_rows(spark, out_dir), f"{out_dir}/game_events_rows", label)
+    append_whole(latest_touched(spark, out_dir), f"{out_dir}/game_events_touched", label)
+
+
 def start(
     spark: SparkSession,
     source: str,
@@ -125,13 +141,20 @@ def start(
     return writer.start()
 
 
-def game_events(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current events table: per game, the rows written by the latest batch that touched it."""
-    touched = read_parts(spark, f"{out_dir}/game_events_touched", TOUCHED)
-    latest = touched.groupBy("game_id").agg(F.max("batch").alias("batch"))
+def latest_touched(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The latest batch that touched each game."""
+    return read_parts(spark, f"{out_dir}/game_events_touched", TOUCHED).groupBy("game_id").agg(F.max("batch").alias("batch"))
+
+
+def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Per game, the rows written by the latest batch that touched it."""
     rows = read_parts(spark, f"{out_dir}/game_events_rows", EVENT_ROWS)
-    current = rows.join(latest, ["game_id", "batch"], "left_semi").dropDuplicates(["game_id", "ordinal"])
-    return current.select(*GAME_EVENTS.fieldNames())
+    return rows.join(latest_touched(spark, out_dir), ["game_id", "batch"], "left_semi").dropDuplicates(["game_id", "ordinal"])
+
+
+def game_events(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The current events table."""
+    return current_rows(spark, out_dir).select(*GAME_EVENTS.fieldNames())
 
 
 def stream_match_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

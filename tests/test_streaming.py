@@ -35,6 +35,24 @@ def test_corrections_stream_restart(spark, sf_small, tmp_path):
     assert {r[1] for r in first} <= batch_games
 
 
+def test_compacted_parts_read_the_same_and_older_captures_still_lose(spark, sf_small, tmp_path, monkeypatch):
+    from pitchline.sources.store import committed_parts
+
+    monkeypatch.setattr(match_corrections, "BATCHES_PER_COMPACTION", 2)
+    source = _split_newest_first(spark, sf_small, str(tmp_path / "files"))
+    out = str(tmp_path / "out")
+    match_corrections.start(spark, source, out, str(tmp_path / "ck"), max_files_per_trigger=1).awaitTermination()
+    read = lambda: sorted(map(tuple, match_corrections.game_events(spark, out).collect()), key=str)
+    first = read()
+    touched = f"{out}/game_events_touched"
+    assert first and len(committed_parts(spark, touched)) <= 2
+    # A fresh checkpoint over the same files replays every batch on top of the compacted parts.
+    match_corrections.start(spark, source, out, str(tmp_path / "ck2"), max_files_per_trigger=1).awaitTermination()
+    assert read() == first
+    match_corrections.compact(spark, out, committed_parts(spark, touched)[-1][:12])
+    assert read() == first and len(committed_parts(spark, touched)) == 1
+
+
 def _split_newest_first(spark, sf_small, folder, parts=4):
     """The stored captures as several files, newest first, so older captures arrive in later batches."""
     from pyspark.sql import functions as F
