@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from pitchline.functions.text import utc_wall
+
 
 def vget(doc: Column, path: str, type_: str) -> Column:
     """Field at ``path`` cast to ``type_``; NULL when absent, JSON null or of another type."""
@@ -44,7 +46,7 @@ def json_object(*pairs: tuple[str, Column]) -> Column:
 
 def epoch_to_wall_clock(seconds: Column, zone: str) -> Column:
     """Epoch seconds as a zone-less wall-clock time in ``zone``, whatever the session time zone."""
-    return F.convert_timezone(None, F.lit(zone), F.timestamp_seconds(seconds))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall(F.timestamp_seconds(seconds)))
 
 
 def digits_concat(*cols: Column) -> Column:

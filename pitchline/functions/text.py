@@ -71,12 +71,28 @@ def clean_minutes(s: Column | str) -> Column:
     return F.regexp_replace(_c(s), r"\.[0-9]*:", ":")
 
 
+def utc_wall(ts: Column | str) -> Column:
+    """The UTC wall clock of a time, to the second.
+
+    Counted from the epoch, because a way through the session's own clock loses or repeats an hour when that changes.
+    """
+    seconds = F.unix_seconds(_c(ts))
+    days, rest = F.floor(seconds / 86400).cast("int"), F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(days=days, secs=rest)
+
+
+def iso_utc(ts: Column | str) -> Column:
+    """A time as 'yyyy-MM-ddTHH:mm:ss' in UTC."""
+    return F.replace(utc_wall(ts).cast("string"), F.lit(" "), F.lit("T"))
+
+
 def day_first_stamp(ts: Column | str) -> Column:
     """A UTC time as 'dd_MM_yyyy_HH_mm_ss', whatever the session time zone."""
-    return F.date_format(F.convert_timezone(None, F.lit("UTC"), _c(ts)), "dd_MM_yyyy_HH_mm_ss")
+    return F.regexp_replace(iso_utc(ts), r"^(\d+)-(\d\d)-(\d\d)T(\d\d):(\d\d):(\d\d)$", "$3_$2_$1_$4_$5_$6")
 
 
 def stamp_time(stamp: Column | str) -> Column:
     """A day-first stamp read back as a UTC time."""
-    wall = F.try_to_timestamp(_c(stamp), F.lit("dd_MM_yyyy_HH_mm_ss")).cast("timestamp_ntz")
-    return F.convert_timezone(F.lit("UTC"), F.current_timezone(), wall).cast("timestamp")
+    pattern = r"^(\d\d)_(\d\d)_(\d{4})_(\d\d)_(\d\d)_(\d\d)$"
+    iso = F.regexp_replace(_c(stamp), pattern, "$3-$2-$1T$4:$5:$6Z")
+    return F.when(_c(stamp).rlike(pattern), iso.try_cast("timestamp"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchline.functions.text import utc_wall
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import (
     JSON_KINDS,
@@ -122,7 +123,7 @@ def latest_captures(spark: SparkSession, base_dir: str) -> DataFrame:
 def capture_health(spark: SparkSession, base_dir: str) -> DataFrame:
     """Daily volume and failures per kind (UTC days)."""
     captures = _captures(spark, base_dir)
-    day = F.to_date(F.convert_timezone(None, F.lit("UTC"), F.col("captured_at")))
+    day = F.to_date(utc_wall("captured_at"))
     per_capture = captures.groupBy("kind", day.alias("day"), "capture_id").agg(
         F.count(F.lit(1)).alias("rows"),
         F.max(is_ok("status") & F.col("body").isNotNull()).alias("ok"),

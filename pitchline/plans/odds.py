@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchline.functions.text import day_first_stamp, grid_league_path
+from pitchline.functions.text import day_first_stamp, grid_league_path, iso_utc
 from pitchline.operators import odds_analysis as oa
 from pitchline.operators import odds_pages as op
 from pitchline.operators import odds_runs as orun
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.session import new_run_dir
+from pitchline.sources.archive import read_archive, write_archive
 from pitchline.sources.captures import latest_by, read_captures, usable_pages
 from pitchline.sources.store import append_part, new_version, read_parts
 from pitchline.sources.tables import ODDS_RUNS, read_table, table_path
@@ -216,7 +217,7 @@ def store_runs(runs: DataFrame, requests: DataFrame, out_dir: str, version: str
     Each run takes the output settings of the latest request for its league at
     or before its capture. Accepted runs routed to the log are appended to
     ``odds_runs``; runs of requests naming a bucket are written as archive
-    objects below ``archive/<bucket>``; rejected pages go to ``odds_rejects``
+    objects below ``archive``, each under its bucket and key; rejected pages go to ``odds_rejects``
     with their reason. Log and rejects grow by a part each time; captures they hold
     already are left out, so repeating a run adds nothing. The archive objects of a run
     are a new version folder. Returns the paths of what was written.
@@ -244,31 +245,6 @@ def store_runs(runs: DataFrame, requests: DataFrame, out_dir: str, version: str
     return paths
 
 
-def write_archive(objects: DataFrame, archive_dir: str, version: str | None = None) -> str:
-    """Write one JSON document per archive key (and bucket, when given), one file per key.
-
-    Objects are written as text, grouped into one folder per key, with no
-    access grants of their own; a failed write raises and leaves no committed
-    version behind.
-    """
-    parts = ["bucket", "key"] if "bucket" in objects.columns else ["key"]
-    laid_out = objects.select(*parts, F.col("body").alias("value")).repartition(*parts)
-    path = f"{archive_dir.rstrip('/')}/v{version or new_version()}"
-    laid_out.write.mode("errorifexists").partitionBy(*parts).text(path)
-    return path
-
-
-def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """Archive objects below ``path`` as (``key``, ``body``); keys are decoded from the folders."""
-    objects = (
-        spark.read.schema("value string, key string")
-        .option("wholetext", "true")
-        .option("recursiveFileLookup", "false")
-        .text(path)
-    )
-    return objects.select("key", F.col("value").alias("body"))
-
-
 def odds_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Run the snapshot job over the stored league pages and return every run with its outcome."""
     runs = snapshot_runs(_captures(spark, base_dir)).checkpoint()
@@ -347,8 +323,9 @@ def cross_book_prices(spark: SparkSession, base_dir: str, tolerance_hours: int =
     pages; a line-book run counts when it is within ``tolerance_hours``.
     """
     runs = run_log_with_snapshots(spark, base_dir)
-    grid = oa.grid_prices(orun.odds_history(runs))
-    line = oa.line_events(runs)
+    # Pages and payloads are read once; the join below goes over both several times.
+    grid = oa.grid_prices(orun.odds_history(runs)).checkpoint()
+    line = oa.line_events(runs).checkpoint()
     return oa.cross_book(grid, line, tolerance_hours)
 
 
@@ -362,8 +339,8 @@ def odds_vs_availability(spark: SparkSession, base_dir: str, window_days: int =
 
     captures = _captures(spark, base_dir)
     history = rebuild_history(captures, read_table(spark, base_dir, "roster_availability"))
-    changes = oa.player_changes(history)
-    prices = oa.grid_prices(orun.odds_history(run_log_with_snapshots(spark, base_dir)))
+    changes = oa.player_changes(history).checkpoint()
+    prices = oa.grid_prices(orun.odds_history(run_log_with_snapshots(spark, base_dir))).checkpoint()
     return oa.odds_around_changes(changes, read_table(spark, base_dir, "teams"), prices, window_days)
 
 
@@ -378,8 +355,7 @@ def odds_run_log(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 def run_stamps(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each stored run's time as the day-first archive stamp and as ISO 8601 text (UTC)."""
     runs = read_table(spark, base_dir, "odds_runs")
-    utc = F.convert_timezone(None, F.lit("UTC"), F.col("scraped_at"))
     return runs.select(
         "id", "scraped_at", day_first_stamp("scraped_at").alias("stamp"),
-        F.date_format(utc, "yyyy-MM-dd'T'HH:mm:ss").alias("iso_utc"),
+        iso_utc("scraped_at").alias("iso_utc"),
     )

@@ -70,16 +70,14 @@ def read_captures(spark: SparkSession, path: str, min_partitions: int | None = N
     Works on the raw capture files and on the clean table written by ingest,
     which is partitioned by kind (filters on kind then prune folders).
 
-    A large capture table arrives in many splits and is read as it is. When the
-    files give fewer splits than the cluster has task slots (a small table in a
-    single row group), the rows are spread round-robin so parsing runs on every
-    slot; filters and column pruning still reach the scan below that exchange.
+    The rows stay in the splits of the files. For a table that lies in few row groups,
+    ``min_partitions`` or the setting ``spark.pitchline.capturePartitions`` spreads them
+    round-robin over that many tasks, so that parsing runs on every slot; filters and
+    column pruning still reach the scan below that exchange.
     """
     df = spark.read.schema(CAPTURE_SCHEMA).parquet(path).select(*CAPTURE_SCHEMA.fieldNames())
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df
+    target = min_partitions or int(spark.conf.get("spark.pitchline.capturePartitions", "0"))
+    return df.repartition(target) if target else df
 
 
 def has_body(body: Column | str = "body") -> Column:
