@@ -1,7 +1,7 @@
 """Cross-entropy difference: how much more a text resembles target texts than the whole corpus.
 
 Two bigram models, of the target texts and of all texts, share one vocabulary (the most frequent
-words of the corpus, all others being one unknown word), one table layout and one smoothing, so
+words of the corpus, all or none of those that are equally frequent, the others being one unknown word), one table layout and one smoothing, so
 that their losses differ only by what was counted. A text's score is the mean, over its tokens,
 of the background model's loss minus the target model's. Tokens are runs of letters and digits,
 and runs of signs. A text that the models were learned from is scored without its own counts,
@@ -18,7 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.llm.words import WORDS_AND_SIGNS, Words, hash_words, mix, text_slices
@@ -152,7 +152,11 @@ def learn_models(texts: DataFrame) -> ModelPair:
     sums = [F.sum("target").alias("target"), F.sum("every").alias("every")]
     counted = rows.mapInArrow(_count_words, _COUNTS).groupBy("key").agg(*sums).checkpoint()
     totals = counted.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("every"), F.lit(0))).first()
-    known = counted.orderBy(F.desc("every"), "key").limit(VOCABULARY).toPandas()
+    # The least count that at most VOCABULARY words reach; a sorted limit would send as many words of each partition to the driver.
+    levels = counted.groupBy("every").agg(F.count("key").alias("n"))
+    reached = levels.select("every", F.sum("n").over(Window.orderBy(F.desc("every"))).alias("n"))
+    least = reached.where(F.col("n") <= VOCABULARY).agg(F.min("every")).first()[0]
+    known = counted.where(F.col("every") >= F.lit(least).cast("long")).toPandas()
     keys = known["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(keys)
     words = known[["target", "every"]].to_numpy(np.int64)[order].T
