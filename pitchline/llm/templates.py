@@ -3,14 +3,15 @@
 Every token is either itself or a typed placeholder: a number, a unit of measure or a name (a
 capitalised word inside a sentence, unless it is in capitals throughout). Windows of ``WINDOW`` template tokens of the documents are
 joined by hash with those of the benchmark items. So a question is found again with other
-numbers or names. Where a document covers enough of an item, the values in the open places are
-compared: one value of the item must stand for one value in the document throughout, otherwise
-only the phrasing is alike and it is no leak.
+numbers or names. Each run of tokens that agree is compared on its own: one value of the item must
+stand for one value in the document throughout, otherwise only the phrasing is alike. An item is
+leaked if runs that are consistent with one another cover enough of it, whatever else the document holds.
 """
 
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -119,29 +120,102 @@ class TemplateIndex:
     def leaks(self, data: np.ndarray, offsets: np.ndarray, min_share: float) -> dict[int, list[tuple[int, float, bool]]]:
         """By text: (item, share of its tokens found, whether all open places hold the item's own values)."""
         words, template = template_tokens(data, offsets)
-        aligned: dict[tuple[int, int], dict[int, int]] = defaultdict(dict)
+        seeds = []
         for size, (known, places, likely) in self.windows.items():
             at, hashes = _windows(words, template, size)
             at, hashes = (x[likely[hashes >> np.uint64(44)]] for x in (at, hashes))
-            low, high = np.searchsorted(known, hashes), np.searchsorted(known, hashes, side="right")
-            for i in np.flatnonzero(high > low):
-                text = int(np.searchsorted(words.first, at[i], side="right")) - 1
-                for place in places[low[i] : high[i]]:
-                    item = int(np.searchsorted(self.first, place, side="right")) - 1
-                    aligned[text, item].update(zip(range(place, place + size), range(at[i], at[i] + size)))
+            low, times = _found(known, hashes)
+            seeds.append((np.repeat(at, times), places[_ranges(low, times)]))
+        runs: dict[tuple[int, int], dict[tuple[int, int], set]] = defaultdict(lambda: defaultdict(set))
+        for text, item, place, at, size in self._runs(words, template, *map(np.concatenate, zip(*seeds))):
+            values = self._values(words, place, at, size)
+            if values is not None:
+                runs[text, item][place, place + size].add(values)
         found = defaultdict(list)
-        for (text, item), pairs in aligned.items():
-            share = len(pairs) / int(self.first[item + 1] - self.first[item])
-            if share < min_share:
-                continue
-            stands_for: dict[int, set[int]] = defaultdict(set)
-            for place, at in pairs.items():
-                if self.template[place] <= _NAME:
-                    stands_for[int(self.values[place])].add(int(words.hashes[at]))
-            if all(len(v) == 1 for v in stands_for.values()):
-                found[text].append((self.item_ids[item], share, all(v == {k} for k, v in stands_for.items())))
+        for (text, item), parts in runs.items():
+            length = int(self.first[item + 1] - self.first[item])
+            covered, same = _largest_consistent(parts, min_share * length)
+            if covered and covered >= min_share * length:
+                found[text].append((self.item_ids[item], covered / length, same))
         return found
 
+    def _runs(self, words: Words, template: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, ...]]:
+        """Longest runs of agreeing tokens around the places of matching windows: text, item, place, token, length."""
+        if not len(at):
+            return
+        item = np.searchsorted(self.first, place, side="right") - 1
+        text = np.searchsorted(words.first, at, side="right") - 1
+        # Pairs of tokens at one distance belong to one alignment of the item with the text.
+        order = np.lexsort((place, place - at, item, text))
+        at, place, item, text = (x[order] for x in (at, place, item, text))
+        new = np.ones(len(at), dtype=bool)
+        new[1:] = (np.diff(place - at) != 0) | (np.diff(item) != 0) | (np.diff(text) != 0)
+        lead = np.flatnonzero(new)
+        back = np.minimum(place - self.first[item], at - words.first[text])[lead]
+        ahead = np.minimum(self.first[item + 1] - place, words.first[text + 1] - at)[lead]
+        places, tokens = (_ranges(x[lead] - back, back + ahead) for x in (place, at))
+        agree = self.template[places] == template[tokens]
+        edge = np.ones(len(agree) + 1, dtype=bool)
+        edge[1:-1] = agree[1:] != agree[:-1]
+        begins = np.cumsum(back + ahead) - back - ahead
+        edge[begins] = True
+        edges = np.flatnonzero(edge)
+        seed = begins[np.cumsum(new) - 1] + place - places[begins][np.cumsum(new) - 1]
+        run, first = np.unique(np.searchsorted(edges, seed, side="right") - 1, return_index=True)
+        start, end = edges[run], edges[run + 1]
+        yield from zip(*(x[agree[start]].tolist() for x in (text[first], item[first], places[start], tokens[start], end - start)))
+
+    def _values(self, words: Words, place: int, at: int, size: int) -> tuple[tuple[int, int], ...] | None:
+        """What stands for each value of the item's open places in a run, None if it differs within the run."""
+        is_open = np.flatnonzero(self.template[place : place + size] <= _NAME)
+        values = set(zip(self.values[place + is_open].tolist(), words.hashes[at + is_open].tolist()))
+        return tuple(sorted(values)) if len({v for v, _ in values}) == len(values) else None
+
+
+def _found(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each asked value begins in the sorted ones, and how often it is there."""
+    low = np.searchsorted(known, asked)
+    return low, np.searchsorted(known, asked, side="right") - low
+
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The ranges of these starts and lengths, one after the other."""
+    return np.repeat(starts - np.cumsum(lengths) + lengths, lengths) + np.arange(lengths.sum())
+
+
+def _largest_consistent(parts: dict[tuple[int, int], set], least: float) -> tuple[int, bool]:
+    """Most tokens of an item that runs with consistent values cover, and whether those are its own values.
+
+    ``parts`` has, by range of the item, the values that stand for its own in each run of that range.
+    The item's own values and then those of each run are completed by runs that fit them, longest first.
+    """
+    order = sorted(parts, key=lambda p: p[0] - p[1])
+    most = len({k for p in order for k in range(*p)})
+    if most < least:
+        return 0, False
+    by_values: dict[tuple, dict[tuple, tuple]] = {}
+
+    def complete(chosen: dict[int, int]) -> tuple[int, bool]:
+        covered: set[int] = set()
+        same = True
+        for part in order:
+            shared = tuple(v for v, _ in next(iter(parts[part])) if v in chosen)
+            if (part, shared) not in by_values:
+                by_values[part, shared] = {tuple(dict(run)[v] for v in shared): run for run in sorted(parts[part])}
+            run = by_values[part, shared].get(tuple(chosen[v] for v in shared))
+            if run is not None:
+                chosen.update(run)
+                covered.update(range(*part))
+                same = same and all(a == b for a, b in run)
+        return len(covered), same
+
+    best = complete({v: v for runs in parts.values() for run in runs for v, _ in run})
+    for run in (run for part in order for run in sorted(parts[part])):
+        if best[0] == most:
+            break
+        best = max(best, complete(dict(run)))
+    return best
+
 
 def benchmark_leaks(text: Column, benchmark: DataFrame, min_share: float = 0.5) -> Column:
     """Array of the benchmark items that a text holds: structs of item_id, share and same_values.

@@ -70,6 +70,22 @@ def test_leaks_are_found_with_other_numbers_and_names_if_consistent(spark):
     assert found[3] == found[4] == found[5] == found[6] == []
 
 
+def leaked(spark, items, texts):
+    """For each text the items that it leaks, by place, with whether their own values stand there."""
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    leaks = benchmark_leaks(F.col("text"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return [[(x.item_id, x.same_values) for x in r.leaks] for r in rows.orderBy("doc_id").select(leaks.alias("leaks")).collect()]
+
+
+def test_leaks_are_found_beside_the_same_phrasing_with_other_values(spark):
+    # Made-up questions: the second one repeats its own phrasing.
+    apples = "When Anna buys 12 apples and gives Anna half, how many apples has she left in the basket now?"
+    shop = "A shop sold 12 red apples to each of the first customers and later it sold 9 red apples to each of the first customers, who ate 3 of the 12 at once."
+    again = " Later on, when Carla buys 77 apples and gives Dora half, how many apples are there?"
+    texts = [apples + again, again + apples, apples.replace("Anna", "Berta") + again, shop, shop.replace("12", "15"), again]
+    assert leaked(spark, [apples, shop], texts) == [[(0, True)], [(0, True)], [(0, False)], [(1, True)], [(1, False)], []]
+
+
 def test_no_benchmark(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert spark.range(1).select(F.size(benchmark_leaks(F.lit("a b c"), none))).first()[0] == 0
