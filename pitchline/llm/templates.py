@@ -1,7 +1,8 @@
 """Benchmark leaks by templates: texts compared with their numbers, names and units left open.
 
 Every token is either itself or a typed placeholder: a number, a unit of measure or a name (a
-capitalised word inside a sentence, unless it is in capitals throughout). Windows of ``WINDOW`` template tokens of the documents are
+capitalised word inside a sentence, unless it is in capitals throughout). As case may differ in a
+copy, texts are also compared with their names as they are. Windows of ``WINDOW`` template tokens of the documents are
 joined by hash with those of the benchmark items. So a question is found again with other
 numbers or names. Each run of tokens that agree is compared on its own: one value of the item must
 stand for one value in the document throughout, otherwise only the phrasing is alike. An item is
@@ -13,6 +14,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -61,22 +63,25 @@ def _lower_accented(data: np.ndarray) -> np.ndarray:
 
 
 def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.ndarray]:
-    """The tokens of some texts, and each one's template: its placeholder or its hash."""
+    """The tokens of some texts, and their templates: each token's placeholder or its hash.
+
+    The second template leaves names as they are, so it is the same in whatever case a text is written.
+    """
     words = hash_words(_lower_accented(data), offsets, ~_APART)
-    template = words.hashes.copy()
-    if not len(template):
-        return words, template
+    templates = np.stack([words.hashes] * 2)
+    if not len(words.hashes):
+        return words, templates
     digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
     stops = np.concatenate(([0], np.cumsum(_STOP[data])))
     before = np.concatenate(([0], words.ends[:-1]))
     opens = stops[words.starts] > stops[before]
     opens[words.first[:-1][np.diff(words.first) > 0]] = True
     second = data[np.minimum(words.starts + 1, words.ends - 1)]
-    template[_UPPER[data[words.starts]] & ~_UPPER[second] & ~opens] = _NAME
+    templates[0, _UPPER[data[words.starts]] & ~_UPPER[second] & ~opens] = _NAME
     near = np.minimum(np.searchsorted(_UNIT_HASHES, words.hashes), len(_UNIT_HASHES) - 1)
-    template[_UNIT_HASHES[near] == words.hashes] = _UNIT
-    template[digits[words.ends] - digits[words.starts] == words.ends - words.starts] = _NUMBER
-    return words, template
+    templates[:, _UNIT_HASHES[near] == words.hashes] = _UNIT
+    templates[:, digits[words.ends] - digits[words.starts] == words.ends - words.starts] = _NUMBER
+    return words, templates
 
 
 def _windows(words: Words, template: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -92,42 +97,42 @@ def _windows(words: Words, template: np.ndarray, size: int) -> tuple[np.ndarray,
 
 @dataclass
 class TemplateIndex:
-    """Template windows of benchmark items, by window size (items shorter than a window have their own)."""
+    """Template windows of benchmark items, by template and window size (items shorter than a window have their own)."""
 
     item_ids: list[int]
     first: np.ndarray
     values: np.ndarray
-    template: np.ndarray
-    windows: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted hashes, token positions, filter
+    templates: np.ndarray
+    windows: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted hashes, token positions, filter
 
     @classmethod
     def of(cls, items: list[tuple[int, str]]) -> TemplateIndex:
         encoded = [(t or "").encode() for _, t in items]
         offsets = np.concatenate(([0], np.cumsum([len(t) for t in encoded]))).astype(np.int64)
-        words, template = template_tokens(np.frombuffer(b"".join(encoded), np.uint8), offsets)
+        words, templates = template_tokens(np.frombuffer(b"".join(encoded), np.uint8), offsets)
         length = np.diff(words.first)
         windows = {}
-        for size in {min(int(n), WINDOW) for n in length} - {0}:
-            at, hashes = _windows(words, template, size)
+        for kind, size in product(range(len(templates)), {min(int(n), WINDOW) for n in length} - {0}):
+            at, hashes = _windows(words, templates[kind], size)
             fits = np.repeat(np.minimum(length, WINDOW), length)[at] == size
             order = np.argsort(hashes[fits])
             hashes, at = hashes[fits][order], at[fits][order]
             likely = np.zeros(1 << 20, dtype=bool)
             likely[hashes >> np.uint64(44)] = True
-            windows[size] = hashes, at, likely
-        return cls([i for i, _ in items], words.first, words.hashes, template, windows)
+            windows[kind, size] = hashes, at, likely
+        return cls([i for i, _ in items], words.first, words.hashes, templates, windows)
 
     def leaks(self, data: np.ndarray, offsets: np.ndarray, min_share: float) -> dict[int, list[tuple[int, float, bool]]]:
         """By text: (item, share of its tokens found, whether all open places hold the item's own values)."""
-        words, template = template_tokens(data, offsets)
-        seeds = []
-        for size, (known, places, likely) in self.windows.items():
-            at, hashes = _windows(words, template, size)
+        words, templates = template_tokens(data, offsets)
+        seeds = [(np.zeros(0, dtype=np.int64),) * 2]
+        for (kind, size), (known, places, likely) in self.windows.items():
+            at, hashes = _windows(words, templates[kind], size)
             at, hashes = (x[likely[hashes >> np.uint64(44)]] for x in (at, hashes))
             low, times = _found(known, hashes)
             seeds.append((np.repeat(at, times), places[_ranges(low, times)]))
         runs: dict[tuple[int, int], dict[tuple[int, int], set]] = defaultdict(lambda: defaultdict(set))
-        for text, item, place, at, size in self._runs(words, template, *map(np.concatenate, zip(*seeds))):
+        for text, item, place, at, size in self._runs(words, templates, *map(np.concatenate, zip(*seeds))):
             values = self._values(words, place, at, size)
             if values is not None:
                 runs[text, item][place, place + size].add(values)
@@ -139,7 +144,7 @@ class TemplateIndex:
                 found[text].append((self.item_ids[item], covered / length, same))
         return found
 
-    def _runs(self, words: Words, template: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, ...]]:
+    def _runs(self, words: Words, templates: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Longest runs of agreeing tokens around the places of matching windows: text, item, place, token, length."""
         if not len(at):
             return
@@ -154,7 +159,7 @@ class TemplateIndex:
         back = np.minimum(place - self.first[item], at - words.first[text])[lead]
         ahead = np.minimum(self.first[item + 1] - place, words.first[text + 1] - at)[lead]
         places, tokens = (_ranges(x[lead] - back, back + ahead) for x in (place, at))
-        agree = self.template[places] == template[tokens]
+        agree = (self.templates[:, places] == templates[:, tokens]).any(axis=0)
         edge = np.ones(len(agree) + 1, dtype=bool)
         edge[1:-1] = agree[1:] != agree[:-1]
         begins = np.cumsum(back + ahead) - back - ahead
@@ -167,7 +172,7 @@ class TemplateIndex:
 
     def _values(self, words: Words, place: int, at: int, size: int) -> tuple[tuple[int, int], ...] | None:
         """What stands for each value of the item's open places in a run, None if it differs within the run."""
-        is_open = np.flatnonzero(self.template[place : place + size] <= _NAME)
+        is_open = np.flatnonzero(self.templates[0, place : place + size] <= _NAME)
         values = set(zip(self.values[place + is_open].tolist(), words.hashes[at + is_open].tolist()))
         return tuple(sorted(values)) if len({v for v, _ in values}) == len(values) else None
 

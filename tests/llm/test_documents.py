@@ -86,6 +86,12 @@ def test_leaks_are_found_beside_the_same_phrasing_with_other_values(spark):
     assert leaked(spark, [apples, shop], texts) == [[(0, True)], [(0, True)], [(0, False)], [(1, True)], [(1, False)], []]
 
 
+def test_leaks_with_many_names_are_found_in_any_case(spark):
+    trip = "In March Maria Lopez drove 12 km from Madrid to Lisbon with Pedro and Ana, then Pedro took Maria to Porto where Ana met Luis for 3 days."
+    texts = [trip, trip.lower(), trip.upper(), trip.lower().replace("12", "40")]
+    assert leaked(spark, [trip], texts) == [[(0, True)], [(0, True)], [(0, True)], [(0, False)]]
+
+
 def test_no_benchmark(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert spark.range(1).select(F.size(benchmark_leaks(F.lit("a b c"), none))).first()[0] == 0
