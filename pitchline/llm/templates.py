@@ -2,8 +2,9 @@
 
 Every token is either itself or a typed placeholder: a number, a unit of measure or a name (a
 capitalised word inside a sentence, unless it is in capitals throughout). As case may differ in a
-copy, texts are also compared with their names as they are. Windows of ``WINDOW`` template tokens of the documents are
-joined by hash with those of the benchmark items. So a question is found again with other
+copy, texts are also compared with their names as they are. Windows of the documents are joined by
+hash with those of the benchmark items. A window has ``WINDOW`` template tokens, or more if it takes
+more to hold enough literal ones; phrasing with fewer of them is found by its own values. So a question is found again with other
 numbers or names. Each run of tokens that agree is compared on its own: one value of the item must
 stand for one value in the document throughout, otherwise only the phrasing is alike. An item is
 leaked if runs that are consistent with one another cover enough of it, whatever else the document holds.
@@ -21,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchline.llm.words import Words, hash_words, mix, text_slices
+from pitchline.llm.words import Words, hash_words, run_hashes, text_slices
 
+#: Fewest tokens of a window, and fewest of them that aren't placeholders.
 WINDOW = 8
-#: Fewest tokens of a window that aren't placeholders.
 MIN_LITERAL = 5
 #: Characters of benchmark items that one pass holds in memory.
 PASS_CHARS = 20_000_000
@@ -44,7 +45,6 @@ _UPPER[65:91] = True
 _STOP = np.zeros(256, dtype=bool)
 _STOP[[10, 13, 33, 46, 58, 63]] = True
 _NUMBER, _UNIT, _NAME = (np.uint64(k) for k in (1, 2, 3))
-_STEPS = np.random.default_rng(5).integers(1, 2**63, WINDOW, dtype=np.uint64) | np.uint64(1)
 
 
 def _unit_hashes() -> np.ndarray:
@@ -66,9 +66,10 @@ def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.nd
     """The tokens of some texts, and their templates: each token's placeholder or its hash.
 
     The second template leaves names as they are, so it is the same in whatever case a text is written.
+    The third one has no placeholders.
     """
     words = hash_words(_lower_accented(data), offsets, ~_APART)
-    templates = np.stack([words.hashes] * 2)
+    templates = np.stack([words.hashes] * 3)
     if not len(words.hashes):
         return words, templates
     digits = np.concatenate(([0], np.cumsum(_DIGIT[data])))
@@ -79,20 +80,20 @@ def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.nd
     second = data[np.minimum(words.starts + 1, words.ends - 1)]
     templates[0, _UPPER[data[words.starts]] & ~_UPPER[second] & ~opens] = _NAME
     near = np.minimum(np.searchsorted(_UNIT_HASHES, words.hashes), len(_UNIT_HASHES) - 1)
-    templates[:, _UNIT_HASHES[near] == words.hashes] = _UNIT
-    templates[:, digits[words.ends] - digits[words.starts] == words.ends - words.starts] = _NUMBER
+    templates[:2, _UNIT_HASHES[near] == words.hashes] = _UNIT
+    templates[:2, digits[words.ends] - digits[words.starts] == words.ends - words.starts] = _NUMBER
     return words, templates
 
 
 def _windows(words: Words, template: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows of ``size`` tokens with enough literal ones start, and their hashes."""
-    at = np.flatnonzero(np.arange(len(template)) + size <= words.text_ends())
-    literal = np.concatenate(([0], np.cumsum(template > _NAME)))
-    at = at[literal[at + size] - literal[at] >= min(MIN_LITERAL, size)]
-    hashes = np.zeros(len(at), dtype=np.uint64)
-    for k in range(size):
-        hashes += template[at + k] * _STEPS[k]
-    return at, mix(hashes)
+    """Where windows start, and their hashes: the fewest tokens from there, ``size`` or more, with enough literal ones."""
+    literal = template > _NAME
+    before, places = np.cumsum(literal) - literal, np.flatnonzero(literal)
+    last = before + min(MIN_LITERAL, size) - 1
+    at = np.flatnonzero(last < len(places))
+    ends = np.maximum(at + size, places[last[at]] + 1)
+    fits = ends <= words.text_ends()[at]
+    return at[fits], run_hashes(template, at[fits], ends[fits])
 
 
 @dataclass

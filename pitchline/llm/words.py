@@ -100,6 +100,14 @@ def hash_words(data: np.ndarray, offsets: np.ndarray, classes: np.ndarray = ~_SP
     return Words(data, hashes, starts, ends, np.searchsorted(starts, offsets))
 
 
+def run_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each run of values from a start up to its end, the same wherever the run lies."""
+    n = len(values)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(values * _power(_BASE, n), out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * _power(pow(_BASE, -1, 2**64), n)[starts])
+
+
 def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all runs of ``size`` words, and each text's range of them.
 

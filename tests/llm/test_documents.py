@@ -92,6 +92,15 @@ def test_leaks_with_many_names_are_found_in_any_case(spark):
     assert leaked(spark, [trip], texts) == [[(0, True)], [(0, True)], [(0, True)], [(0, False)]]
 
 
+def test_leaks_with_few_literal_words_are_found(spark):
+    short = ["What is 7 plus 8?", "Calculate 12 plus 30 minus 7 plus 18.", "Who wrote Hamlet and Macbeth?"]
+    long = "Add 12 34 56 78 to 90 11 22 33 then take 44 55 66 77 from 88 99 10 20 and halve 5."
+    before, after = "They asked: ", " Nobody knew."
+    texts = [before + t + after for t in [*short, long, long.replace("12", "13").replace("55", "57"), "What is 9 plus 4?"]]
+    assert leaked(spark, [*short, long], texts) == [[(0, True)], [(1, True)], [(2, True)], [(3, True)], [(3, False)], []]
+    assert leaked(spark, [""], texts[:1]) == [[]]
+
+
 def test_no_benchmark(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert spark.range(1).select(F.size(benchmark_leaks(F.lit("a b c"), none))).first()[0] == 0
