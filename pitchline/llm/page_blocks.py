@@ -14,6 +14,8 @@ _WORD = re.compile(r"[a-z]+")
 
 #: Elements whose content isn't text of the page.
 HIDDEN = frozenset("script style noscript template textarea title iframe object svg math select canvas audio video".split())
+#: Elements that a tag ending in "/>" closes at once; on others that slash means nothing.
+FOREIGN = frozenset({"svg", "math"})
 #: Elements that have no end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that start and end a block of text.
@@ -86,6 +88,8 @@ def page_blocks(page: str | None) -> list[Block]:
             if name in tags:
                 cut(len(tags) - 1 - tags[::-1].index(name))
             continue
+        if name in FOREIGN and tag[3].endswith("/"):
+            continue
         if name in HIDDEN:
             end = re.compile(rf"</{name}\b[^>]*>?", re.IGNORECASE).search(page, at)
             at = end.end() if end else len(page)

@@ -17,6 +17,11 @@ def test_blocks_of_untidy_markup():
     assert page_blocks(None) == page_blocks("") == []
 
 
+def test_self_closed_icons_hide_nothing():
+    page = "<body><svg class='icon'/><svg/><math /><p>a</p><svg><text>no</text></svg><p>b</p><script src='x'/>no</script><p>c</p>"
+    assert [b.text for b in page_blocks(page)] == ["a", "b", "c"]
+
+
 def test_main_text_of_marked_and_unmarked_pages(spark):
     # Made-up pages of one site.
     words = "the river runs past an old mill where nobody has lived for many years".split()
