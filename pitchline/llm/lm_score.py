@@ -1,14 +1,15 @@
 """Cross-entropy difference: how much more a text resembles target texts than the whole corpus.
 
-Two bigram models, of the target texts and of all texts, share one vocabulary (the most frequent
-words of the corpus, all or none of those that are equally frequent, the others being one unknown word), one table layout and one smoothing, so
-that their losses differ only by what was counted. A text's score is the mean, over its tokens,
-of the background model's loss minus the target model's. Tokens are runs of letters and digits,
-and runs of signs. A text that the models were learned from is scored without its own counts,
-so that target texts aren't favoured for being known.
-
-Words and word pairs are counted over all texts. Pairs share ``PAIRS`` slots by hash, so both
-models have the same bounded size whatever the corpus.
+Two bigram models, of the target texts and of all texts, share one vocabulary (all words of the
+corpus) and one smoothing, so that their losses differ only by what was counted. A text's score is
+the mean, over its tokens, of the background model's loss minus the target model's. Tokens are runs
+of letters and digits, and runs of signs. A text that the models are learned from is scored without
+its own counts, so that target texts aren't favoured for being known.
+
+Every word and every word pair is counted under its own 64-bit hash, however many there are, and no
+process holds all counts. Texts are dealt into chunks. Each chunk counts its words and pairs and
+sends them, by ranges of their hashes, to where the chunks' counts are added up; the sums of what it
+asked for come back to it. So a frequent word costs one entry a chunk, not one a text.
 """
 
 from __future__ import annotations
@@ -18,13 +19,15 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchline.llm.words import WORDS_AND_SIGNS, Words, hash_words, mix, text_slices
 
-VOCABULARY = 1 << 16
-PAIRS = 1 << 20
+#: Bytes of text that a chunk holds, and fewest chunks.
+CHUNK_BYTES, CHUNKS = 8_000_000, 64
+#: Ranges of hashes (as a power of two) for each ``RANGED_BYTES`` of text.
+RANGE_BITS, RANGED_BYTES = 9, 50_000_000_000
 #: What a model believes before it counts, in tokens: for each word of the vocabulary its share of the
 #: corpus, and after each word the single words' shares.
 PRIOR, PAIR_PRIOR = 1.0, 200.0
@@ -68,131 +71,154 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _count_rows(*_merge(held))
 
 
-def _word_ids(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """1 + the place in the sorted vocabulary, 0 for other words."""
-    if not len(vocabulary):
-        return np.zeros(len(words.hashes), dtype=np.int64)
-    at = np.minimum(np.searchsorted(vocabulary, words.hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words.hashes, at + 1, 0)
+@dataclass
+class ChunkWords:
+    """The words of some texts, each with the hash of it and the word before it (0 where a text begins)."""
 
+    owner: np.ndarray
+    words: np.ndarray
+    before: np.ndarray
+    pairs: np.ndarray
+    starts: np.ndarray  # the texts that have words
 
-def _pair_slots(words: Words, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The preceding word of each word (the unknown word where a text begins), and the slot of both."""
-    before = np.concatenate(([0], ids[:-1])) if len(ids) else ids
-    starts = words.first[:-1]
-    before[starts[starts < len(ids)]] = 0
-    return before, (mix((before * (VOCABULARY + 1) + ids).astype(np.uint64)) >> np.uint64(44)).astype(np.int64)
+    @classmethod
+    def of(cls, words: Words) -> ChunkWords:
+        length = np.diff(words.first)
+        before = np.concatenate((np.zeros(1, dtype=np.uint64), words.hashes))[:-1]
+        before[words.first[:-1][length > 0]] = 0
+        return cls(np.repeat(np.arange(len(length)), length), words.hashes, before, mix(before * np.uint64(3) + words.hashes), np.flatnonzero(length))
 
+    def counted(self) -> tuple[np.ndarray, np.ndarray]:
+        """What is counted, and for which text: words, pairs and beginnings of texts."""
+        begins = np.zeros(len(self.starts), dtype=np.uint64)
+        return np.concatenate((self.words, self.pairs, begins)), np.concatenate((self.owner, self.owner, self.starts))
 
-def _count_pairs(vocabulary: np.ndarray):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((2, PAIRS), dtype=np.int64)
-        for words, target in _slices(batches):
-            _, slots = _pair_slots(words, _word_ids(words, vocabulary))
-            counts[0] += np.bincount(slots[target], minlength=PAIRS)
-            counts[1] += np.bincount(slots, minlength=PAIRS)
-        found = np.flatnonzero(counts[1])
-        yield _count_rows(found, counts[:, found].T)
 
-    return run
+def _learned(targets: pa.ChunkedArray) -> np.ndarray:
+    """By model (target, background) and text, whether the model counts the text."""
+    targets = targets.combine_chunks()
+    return np.stack([x.to_numpy(zero_copy_only=False) for x in (targets.fill_null(False), targets.is_valid())])
 
 
-@dataclass
-class ModelPair:
-    """Counts of single words (place 0: unknown) and of pairs, by model: target, background."""
+def _chunk_slices(texts: pa.Table) -> Iterator[tuple[int, int, ChunkWords]]:
+    for row, end, data, offsets in text_slices(texts["text"].cast(pa.large_string()).combine_chunks()):
+        yield row, end, ChunkWords.of(hash_words(data, offsets, WORDS_AND_SIGNS))
 
-    vocabulary: np.ndarray
-    words: np.ndarray
-    pairs: np.ndarray
 
-    def losses(self, words: Words, learned: np.ndarray) -> np.ndarray:
-        """The loss of each word of some texts under both models.
+def _pack(counts: np.ndarray) -> bytes:
+    kind = np.min_scalar_type(counts.max())
+    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
 
-        ``learned`` tells, by model and text, whether the model counted the text; its own counts are then left out.
-        """
-        ids = _word_ids(words, self.vocabulary)
-        before, slots = _pair_slots(words, ids)
-        length = np.diff(words.first)
-        owner = np.repeat(np.arange(len(length)), length)
-        own_word, own_before = _own_counts(owner, ids, (ids, before))
-        (own_pair,) = _own_counts(owner, slots, (slots,))
-        size, left_out = self.words.shape[1], learned[:, owner]
-
-        def counts(k: int) -> tuple[np.ndarray, np.ndarray]:
-            return self.words[k, ids] - left_out[k] * own_word, self.words[k].sum() - left_out[k] * length[owner]
-
-        out = np.empty((2, len(ids)))
-        count, total = counts(1)
-        every = (count + 1) / (total + size)
-        for k in range(2):
-            count, total = counts(k)
-            single = (count + PRIOR * every * size) / (total + PRIOR * size)
-            context = self.words[k, before] - left_out[k] * own_before
-            pair = np.clip(self.pairs[k, slots] - left_out[k] * own_pair, 0, context)
-            out[k] = -np.log((pair + PAIR_PRIOR * single) / (context + PAIR_PRIOR))
-        return out
-
-
-def _own_counts(owner: np.ndarray, values: np.ndarray, asked: tuple[np.ndarray, ...]) -> list[np.ndarray]:
-    """For each array of ``asked``, how often its elements are among ``values`` of the same text."""
-    if not len(values):
-        return [np.zeros(0, dtype=np.int64) for _ in asked]
-    known, times = np.unique(owner * PAIRS + values, return_counts=True)
-    found = []
-    for other in asked:
-        key = owner * PAIRS + other
-        at = np.minimum(np.searchsorted(known, key), len(known) - 1)
-        found.append(np.where(known[at] == key, times[at], 0))
-    return found
-
-
-def learn_models(texts: DataFrame) -> ModelPair:
-    """Both models from all texts: ``text``, and in ``target`` whether a text is a target."""
-    rows = texts.select(F.col("text").cast("string").alias("text"), F.coalesce("target", F.lit(False)).alias("target"))
-    sums = [F.sum("target").alias("target"), F.sum("every").alias("every")]
-    counted = rows.mapInArrow(_count_words, _COUNTS).groupBy("key").agg(*sums).checkpoint()
-    totals = counted.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("every"), F.lit(0))).first()
-    # The least count that at most VOCABULARY words reach; a sorted limit would send as many words of each partition to the driver.
-    levels = counted.groupBy("every").agg(F.count("key").alias("n"))
-    reached = levels.select("every", F.sum("n").over(Window.orderBy(F.desc("every"))).alias("n"))
-    least = reached.where(F.col("n") <= VOCABULARY).agg(F.min("every")).first()[0]
-    known = counted.where(F.col("every") >= F.lit(least).cast("long")).toPandas()
-    keys = known["key"].to_numpy(np.int64).view(np.uint64)
-    order = np.argsort(keys)
-    words = known[["target", "every"]].to_numpy(np.int64)[order].T
-    words = np.concatenate([np.array(totals)[:, None] - words.sum(axis=1, keepdims=True), words], axis=1)
-
-    vocabulary = keys[order]
-    counted = rows.mapInArrow(_count_pairs(vocabulary), _COUNTS).groupBy("key").agg(*sums)
-    found = counted.select(*(F.col(c).cast("float" if c != "key" else "int") for c in ("key", "target", "every"))).toArrow()
-    pairs = np.zeros((2, PAIRS), dtype=np.float32)
-    for k, model in enumerate(("target", "every")):
-        pairs[k, found.column("key").to_numpy()] = found.column(model).to_numpy()
-    return ModelPair(vocabulary, words.astype(np.float64), pairs)
-
-
-def cross_entropy_difference(text: Column, models: ModelPair, target: Column | None = None) -> Column:
-    """Struct of n_tokens, target_loss, background_loss and score, means over the tokens of a text.
-
-    The score is above 0 for texts more like the target. A null or empty text has no
-    tokens, null losses and score 0. For texts that the models were learned from, ``target`` is
-    what it was then, true or false; null, or no such column, stands for new texts.
-    """
-    kind = pa.struct([("n_tokens", pa.int64()), ("target_loss", pa.float64()), ("background_loss", pa.float64()), ("score", pa.float64())])
 
-    @F.arrow_udf("n_tokens long, target_loss double, background_loss double, score double")
-    def score(texts: pa.Array, targets: pa.Array) -> pa.Array:
-        learned = np.stack([targets.fill_null(False), targets.is_valid()])
-        count, sums = np.zeros(len(texts), dtype=np.int64), np.zeros((2, len(texts)))
-        for row, end, data, offsets in text_slices(texts):
-            words = hash_words(data, offsets, WORDS_AND_SIGNS)
-            count[row:end] = np.diff(words.first)
-            owner = np.repeat(np.arange(end - row), count[row:end])
-            for k, losses in enumerate(models.losses(words, learned[:, row:end])):
-                sums[k, row:end] = np.bincount(owner, losses, end - row)
-        means = sums / np.maximum(count, 1)
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.frombuffer(packed, f"u{packed[0]}", offset=1).reshape(2, -1).astype(np.int64)
+
+
+_ASKED = "chunk long, part long, keys binary, counts binary"
+_ANSWERED = "chunk long, part long, counts binary"
+
+
+def _ask(bits: int):
+    """A chunk's own counts of all that it holds, in ranges of hashes."""
+
+    def run(texts: pa.Table) -> pa.Table:
+        learned, held = _learned(texts["target"]), []
+        for row, end, chunk in _chunk_slices(texts):
+            values, owner = chunk.counted()
+            keys, at = np.unique(values, return_inverse=True)
+            held.append((keys, np.stack([np.bincount(at, k[row:end][owner], len(keys)) for k in learned], axis=1).astype(np.int64)))
+        keys, counts = _merge(held)
+        parts, first = np.unique(keys >> np.uint64(64 - bits), return_index=True)
+        spans = list(zip(first, [*first[1:], len(keys)]))
+        columns = [
+            pa.array(np.full(len(parts), texts["chunk"][0].as_py())), pa.array(parts.astype(np.int64)),
+            pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([_pack(counts[a:b].T) for a, b in spans], pa.binary()),
+        ]
+        return pa.table(columns, names=["chunk", "part", "keys", "counts"])
+
+    return run
+
+
+def _answer(asked: pa.Table) -> pa.Table:
+    """For each chunk, the sums over all chunks of what it asked for."""
+    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    known, at = np.unique(np.concatenate(keys), return_inverse=True)
+    counts = np.concatenate([_unpack(c) for c in asked["counts"].to_pylist()], axis=1)
+    sums = np.stack([np.bincount(at, k, len(known)) for k in counts]).astype(np.int64)
+    ends = np.cumsum([len(k) for k in keys])
+    answers = [_pack(sums[:, at[end - len(k) : end]]) for k, end in zip(keys, ends)]
+    return pa.table([asked["chunk"], asked["part"], pa.array(answers, pa.binary())], names=["chunk", "part", "counts"])
+
+
+def _own_counts(owner: np.ndarray, values: np.ndarray, places: int) -> np.ndarray:
+    """How often each value, a place among ``places``, is there for the same text."""
+    _, at, times = np.unique(owner * places + values, return_inverse=True, return_counts=True)
+    return times[at]
+
+
+def _losses(chunk: ChunkWords, keys: np.ndarray, sums: np.ndarray, learned: np.ndarray, totals: np.ndarray, size: int) -> np.ndarray:
+    """The loss of each word under both models, without the counts of its own text where they hold it."""
+    values, owner = chunk.counted()
+    at = np.searchsorted(keys, values)
+    own = _own_counts(owner, at, len(keys))
+    n = len(chunk.words)
+    # The count of the word before is that of the word one place ahead, or of the beginning.
+    context = np.arange(n) - 1
+    context[chunk.before == 0] = 2 * n + np.arange(len(chunk.starts))
+    left_out, length = learned[:, chunk.owner], np.bincount(chunk.owner, minlength=learned.shape[1])[chunk.owner]
+
+    def counts(k: int, places: np.ndarray) -> np.ndarray:
+        return sums[k, at[places]] - left_out[k] * own[places]
+
+    words, pairs = np.arange(n), np.arange(n, 2 * n)
+    every = (counts(1, words) + 1) / (totals[1] - left_out[1] * length + size)
+    out = np.empty((2, n))
+    for k in range(2):
+        total = totals[k] - left_out[k] * length
+        # The prior weighs as much against either model's counts, so a word that neither has seen favours none.
+        prior = PRIOR * size * (total + 1) / (totals[1] - left_out[1] * length + 1)
+        single = (counts(k, words) + prior * every) / (total + prior)
+        out[k] = -np.log((counts(k, pairs) + PAIR_PRIOR * single) / (counts(k, context) + PAIR_PRIOR))
+    return out
+
+
+def _score(totals: np.ndarray, size: int):
+    def run(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        learned = _learned(texts["target"])
+        count, means = np.zeros(texts.num_rows, dtype=np.int64), np.zeros((2, texts.num_rows))
+        slices = list(_chunk_slices(texts))
+        keys = np.unique(np.concatenate([np.unique(chunk.counted()[0]) for _, _, chunk in slices]))
+        if len(keys):
+            sums = np.concatenate([_unpack(c) for c in answers.sort_by("part")["counts"].to_pylist()], axis=1)
+        for row, end, chunk in slices:
+            if len(chunk.words):
+                count[row:end] = np.bincount(chunk.owner, minlength=end - row)
+                for k, losses in enumerate(_losses(chunk, keys, sums, learned[:, row:end], totals, size)):
+                    means[k, row:end] = np.bincount(chunk.owner, losses, end - row) / np.maximum(count[row:end], 1)
         none = count == 0
         columns = [pa.array(count), pa.array(means[0], mask=none), pa.array(means[1], mask=none), pa.array(means[1] - means[0])]
-        return pa.StructArray.from_arrays(columns, fields=list(kind))
+        found = pa.StructArray.from_arrays(columns, names=["n_tokens", "target_loss", "background_loss", "score"])
+        return texts.drop_columns(["chunk"]).append_column("found", found)
 
-    return score(text, F.lit(None).cast("boolean") if target is None else target)
+    return run
+
+
+def cross_entropy_difference(texts: DataFrame) -> DataFrame:
+    """The rows of ``texts`` with ``found``: n_tokens, target_loss, background_loss and score, means over the tokens of a text.
+
+    ``texts`` has the columns text and target. Both models are learned from the rows whose target is
+    true or false; rows where it is null are new texts, which are only scored. The score is above 0
+    for texts more like the target. A null or empty text has no tokens, null losses and score 0.
+    """
+    texts = texts.withColumn("text", F.col("text").cast("string"))
+    sums = [F.sum("target").alias("target"), F.sum("every").alias("every")]
+    words = texts.where("target is not null").select("text", "target").mapInArrow(_count_words, _COUNTS).groupBy("key").agg(*sums)
+    *totals, size = words.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("every"), F.lit(0)), F.count("key") + 1).first()
+    n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = RANGE_BITS + (n_bytes // RANGED_BYTES).bit_length()
+    # A chunk is told by the row itself, so that a repeated task finds the same rows in it.
+    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64(*texts.columns), F.lit(max(CHUNKS, n_bytes // CHUNK_BYTES))))
+    answered = dealt.groupBy("chunk").applyInArrow(_ask(bits), _ASKED).groupBy("part").applyInArrow(_answer, _ANSWERED)
+    found = "found struct<n_tokens:bigint,target_loss:double,background_loss:double,score:double>"
+    kind = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema), found])
+    return dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(_score(np.array(totals), size), kind)

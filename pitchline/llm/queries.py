@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pitchline.llm.chats import chat_digests, format_chats, table_turns
 from pitchline.llm.language import LanguageModel, identify_language, learn_languages, read_pieces
-from pitchline.llm.lm_score import cross_entropy_difference, learn_models
+from pitchline.llm.lm_score import cross_entropy_difference
 from pitchline.llm.mixing import mix_sources
 from pitchline.llm.near_text import near_duplicate_documents
 from pitchline.llm.near_vectors import similar_vectors
@@ -126,5 +126,4 @@ def document_target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
     marked = documents.join(small_side(good.withColumn("target", F.lit(True))), "doc_id", "left")
     marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
-    score = cross_entropy_difference(F.col("text"), learn_models(marked), F.col("target"))
-    return marked.select("doc_id", score.alias("found")).select("doc_id", "found.*")
+    return cross_entropy_difference(marked).select("doc_id", "found.*")

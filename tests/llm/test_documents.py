@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pitchline.llm.language import identify_language, learn_languages, read_pieces
-from pitchline.llm.lm_score import cross_entropy_difference, learn_models
+from pitchline.llm.lm_score import cross_entropy_difference
 from pitchline.llm.mixing import mix_sources, source_targets
 from pitchline.llm.templates import benchmark_leaks
 from pitchline.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
@@ -111,9 +111,10 @@ def test_target_texts_score_higher_on_held_out_rows(spark):
     kinds = {True: "alpha beta gamma delta".split(), False: "one two three four".split()}
     text = lambda kind: " ".join(draw.choice(kinds[kind] + ["the"]) for _ in range(60))
     rows = [(text(k), k) for k in kinds for _ in range(40)] + [(None, True), ("", None)]
-    models = learn_models(spark.createDataFrame(rows, "text string, target boolean"))
+    known = spark.createDataFrame(rows, "text string, target boolean")
     asked = spark.createDataFrame([(text(k), k) for k in kinds for _ in range(20)] + [(None, None), ("unseen", None)], "text string, kind boolean")
-    found = asked.select("kind", cross_entropy_difference(F.col("text"), models).alias("f")).collect()
+    both = known.withColumn("new", F.lit(False)).unionByName(asked.withColumn("new", F.lit(True)), allowMissingColumns=True)
+    found = cross_entropy_difference(both).where("new").select("kind", F.col("found").alias("f")).orderBy("text").collect()
     assert all((r.f.score > 0) == r.kind and r.f.n_tokens == 60 for r in found if r.kind is not None)
     assert [(r.f.n_tokens, r.f.target_loss, r.f.score) for r in found if r.kind is None][0] == (0, None, 0.0)
 
@@ -122,11 +123,18 @@ def test_known_texts_score_as_if_they_had_not_been_learned(spark):
     draw = random.Random(5)
     rows = [(i, " ".join(draw.choices("one two, three (four) five!! the".split(), k=draw.choice([1, 30]))), i % 3 == 0) for i in range(30)]
     table = spark.createDataFrame(rows, "i long, text string, target boolean")
-    score = lambda asked, models, *known: [tuple(r.f) for r in asked.orderBy("i").select(cross_entropy_difference(F.col("text"), models, *known).alias("f")).collect()]
-    known = score(table, learn_models(table), F.col("target"))
+    score = lambda texts: [tuple(r.found) for r in cross_entropy_difference(texts).orderBy("i").collect()]
+    known = score(table)
     for i in (0, 1, 2, 3):
         # A word of every text stays in the vocabulary when one text is left out.
-        assert known[i] == pytest.approx(score(table.where(f"i = {i}"), learn_models(table.where(f"i != {i}")))[0])
+        assert known[i] == pytest.approx(score(table.withColumn("target", F.when(F.col("i") != i, F.col("target"))))[i])
+
+
+def test_rare_words_of_a_large_vocabulary_are_told_apart(spark):
+    # 120,000 made-up words that each occur in two texts of one kind.
+    rows = [(" ".join(f"w{k}" for k in range(i // 2 * 1000, i // 2 * 1000 + 1000)), i // 2 % 2 == 0) for i in range(240)]
+    found = cross_entropy_difference(spark.createDataFrame(rows, "text string, target boolean")).collect()
+    assert len(found) == 240 and all((r.found.score > 0) == r.target for r in found)
 
 
 def fill(sizes, weights, total, epochs):
