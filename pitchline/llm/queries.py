@@ -10,11 +10,13 @@ from pyspark.sql import functions as F
 from pitchline.llm.chats import chat_digests, format_chats, table_turns
 from pitchline.llm.language import LanguageModel, identify_language, learn_languages, read_pieces
 from pitchline.llm.lm_score import cross_entropy_difference
+from pitchline.llm.merkle import folded_root, merkle_manifest, proof_digest, row_digest
 from pitchline.llm.mixing import mix_sources
 from pitchline.llm.near_text import near_duplicate_documents
 from pitchline.llm.near_vectors import similar_vectors
 from pitchline.llm.page_text import learn_main_text, main_text
 from pitchline.llm.sampling import per_class_sample
+from pitchline.llm.sharding import balanced_shards
 from pitchline.llm.templates import benchmark_leaks
 from pitchline.llm.toxicity import Lexicon, learn_lexicon, toxicity_score
 from pitchline.llm.urls import judge_urls, learn_urls, url_host
@@ -127,3 +129,28 @@ def document_target_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     marked = documents.join(small_side(good.withColumn("target", F.lit(True))), "doc_id", "left")
     marked = marked.withColumn("target", F.coalesce("target", F.lit(False)))
     return cross_entropy_difference(marked).select("doc_id", "found.*")
+
+
+def verified_documents(documents: DataFrame) -> DataFrame:
+    """Every document's place under the root digest of all, and whether what was received still leads there.
+
+    ``received_n_chars`` is the character count as received; the other columns are as recorded.
+    """
+    leaf = lambda n_chars: row_digest("doc_id", "source", "lang", n_chars, "text")
+    received = F.when(~F.col("received_n_chars").eqNullSafe(F.col("n_chars")), leaf("received_n_chars"))
+    rows = documents.select("doc_id", "lang", leaf("n_chars").alias("leaf"), received.alias("received"))
+    folded = folded_root(F.coalesce("received", "leaf"), F.col("proof"))
+    return merkle_manifest(rows, "lang", ["doc_id"]).select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("proof")).alias("proof_sha256"), folded.alias("folded_root")
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight shards of equal row counts that keep equal texts together."""
+    text = F.coalesce("text", F.lit(""))
+    documents = spark.read.parquet(f"{tables_dir}/documents.parquet").select(
+        "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), F.sha2("text", 256).alias("text_sha256")
+    )
+    return balanced_shards(documents, ["text_sha256"], shards=8).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
