@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchline.llm.positions import with_positions
 from pitchline.llm.sampling import hash_sample
 from pitchline.session import new_run_dir
 
@@ -91,33 +92,24 @@ def _place(place):
     return run
 
 
-def _pack(keys: Sequence[str], numbers: Sequence[str]):
-    """Consecutive rows that agree on ``keys`` as one row: their vectors, numbers and zone map."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            of = np.stack([batch.column(k).to_numpy() for k in keys], axis=1)
-            cuts = [0, *(np.flatnonzero((of[1:] != of[:-1]).any(axis=1)) + 1), len(of)]
-            for start, end in ((i, min(i + BLOCK, b)) for a, b in zip(cuts[:-1], cuts[1:]) for i in range(a, b, BLOCK)):
-                part = batch.slice(start, end - start)
-                vectors = _matrix(part.column("vector"))
-                low, high = vectors.min(axis=0), vectors.max(axis=0)
-                kind = next(t for t in (np.int16, np.int32, np.int64) if np.iinfo(t).min <= low.min() and high.max() <= np.iinfo(t).max)
-                yield pa.RecordBatch.from_pylist([{
-                    **{k: int(v) for k, v in zip(keys, of[start])}, "n": end - start, "low": low.tolist(), "high": high.tolist(),
-                    "vectors": vectors.astype(kind).tobytes(), **{c: part.column(c).to_numpy().tobytes() for c in numbers},
-                }], schema=pa.schema([*((k, pa.int64()) for k in keys), ("n", pa.int64()), *((c, pa.list_(pa.int64())) for c in ("low", "high")), *((c, pa.binary()) for c in ("vectors", *numbers))]))
+def _packed(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str], key: str) -> DataFrame:
+    """``rows`` along the curve, each ``BLOCK`` of them that agree on ``keys`` as one row, numbered by ``key``.
 
-    return run
+    The row holds their vectors, their other numbers and their zone map.
+    """
 
+    def pack(part: pa.Table) -> pa.Table:
+        vectors = _matrix(part.column("vector").combine_chunks())
+        low, high = vectors.min(axis=0), vectors.max(axis=0)
+        kind = next(t for t in (np.int16, np.int32, np.int64) if np.iinfo(t).min <= low.min() and high.max() <= np.iinfo(t).max)
+        return pa.table({
+            **{k: part.column(k).slice(0, 1) for k in keys}, "n": [len(part)], "low": [low], "high": [high],
+            "vectors": [vectors.astype(kind).tobytes()], **{c: [part.column(c).to_numpy().tobytes()] for c in numbers},
+        })
 
-def _packed(rows: DataFrame, keys: Sequence[str], numbers: Sequence[str], key: str) -> DataFrame:
-    """``rows`` along the curve, as blocks numbered by ``key``."""
     schema = ", ".join([*(f"{k} long" for k in keys), "n long, low array<long>, high array<long>", *(f"{c} binary" for c in ("vectors", *numbers))])
-    order = [*keys, "place", numbers[0]]
-    blocks = rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_pack(keys, numbers), schema)
+    placed = with_positions(rows.withColumn("_keys", F.struct(*keys)), "_keys", ["place", numbers[0]]).drop("_keys")
+    blocks = placed.groupBy(*keys, F.floor(F.col("position") / BLOCK)).applyInArrow(pack, schema)
     return blocks.withColumn(key, F.monotonically_increasing_id())
 
 
