@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -10,7 +12,6 @@ from pitchline.functions.names import name_initials as initial_col
 from pitchline.operators import availability as av
 from pitchline.operators.asof import latest_at_or_before
 from pitchline.operators.dimensions import small_side
-from pitchline.session import new_run_dir
 from pitchline.sources.captures import (
     current_json,
     current_pages,
@@ -20,8 +21,8 @@ from pitchline.sources.captures import (
     usable_json,
     usable_pages,
 )
-from pitchline.sources.store import read_current, write_tables
-from pitchline.sources.tables import ROSTER_AVAILABILITY, read_table, table_path
+from pitchline.sources.store import OPEN, closed_on, create_database, create_table, in_partitions, stage_partitions, switch_partitions
+from pitchline.sources.tables import read_table, table_path
 
 
 def _captures(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -188,18 +189,13 @@ def availability_changes_from(captures: DataFrame) -> DataFrame:
     return with_prev.where((F.col("_n") > 1) & changed).drop("_n")
 
 
-def refresh_from(
-    captures: DataFrame,
-    stored: DataFrame,
-    teams: DataFrame,
-    tournaments: DataFrame,
-    tournament: str | None = None,
-    pattern: str = "super league",
-) -> DataFrame:
-    """The scheduled refresh: the newest snapshot of supported teams closes all open rows and is appended.
+def newest_snapshot(
+    captures: DataFrame, teams: DataFrame, tournaments: DataFrame, tournament: str | None = None, pattern: str = "super league"
+) -> tuple[_dt.datetime | None, DataFrame | None]:
+    """The time of the newest snapshot of supported teams, and its availability as open history rows.
 
     ``tournament``, when given, must name a supported competition; the job
-    refuses any other.
+    refuses any other. Without a snapshot both are None.
     """
     if tournament is not None and pattern not in tournament.lower():
         raise ValueError(f"unsupported tournament {tournament!r}: only names containing {pattern!r}")
@@ -208,21 +204,43 @@ def refresh_from(
     snapshots, rosters, pages = snapshot_inputs(captures)
     supported = small_side(supported)
     runs_of_supported = rosters.join(supported, "team_id", "left_semi").select("run_id").distinct()
-    # One row: the supported run with the latest snapshot time (ties to the greatest run id).
+    # One row: the supported run with the latest snapshot time (ties to the greatest run id), its time in microseconds.
     chosen = (
         snapshots.join(runs_of_supported, "run_id", "left_semi")
-        .agg(F.max_by(F.struct("run_id", "snapshot_at"), F.struct("snapshot_at", "run_id")).alias("s"))
+        .agg(F.max_by(F.struct("run_id", F.unix_micros("snapshot_at").alias("micros")), F.struct("snapshot_at", "run_id")).alias("s"))
         .first()["s"]
     )
     if chosen is None:
-        return stored.select(*av.HISTORY_COLUMNS)
-    run_id, snapshot_at = chosen["run_id"], chosen["snapshot_at"]
-    in_run = F.col("run_id") == F.lit(run_id)
+        return None, None
+    in_run = F.col("run_id") == F.lit(chosen["run_id"])
     run_rosters = rosters.where(in_run).join(supported, "team_id", "left_semi")
     run_pages = pages.where(in_run).join(supported, "team_id", "left_semi")
-    at = F.lit(snapshot_at).cast("timestamp")
-    new = av.history_rows(snapshot_availability(run_rosters, run_pages), at, F.lit(None).cast("timestamp"))
-    return av.close_open_rows(stored, at).unionByName(new)
+    at = F.timestamp_micros(F.lit(chosen["micros"]))
+    rows = av.history_rows(snapshot_availability(run_rosters, run_pages), at, F.lit(None).cast("timestamp"))
+    return _dt.datetime.fromtimestamp(0, _dt.timezone.utc) + _dt.timedelta(microseconds=chosen["micros"]), rows
+
+
+def create_history(spark: SparkSession, stored: DataFrame, label: str = "availability") -> str:
+    """A new database with the availability history, open rows apart from closed ones; returns its name."""
+    database = create_database(spark, label)
+    create_table(stored.select(*av.HISTORY_COLUMNS, closed_on().alias("closed_on")), f"{database}.roster_availability", ["closed_on"])
+    return database
+
+
+def append_snapshot(spark: SparkSession, database: str, at: _dt.datetime, rows: DataFrame) -> None:
+    """Close all open rows of the history at ``at`` and add the snapshot's rows.
+
+    Only the open rows and those closed on the same day are read and written. Open rows that began
+    at ``at`` come from the same snapshot, which then takes their place, so a rerun changes nothing.
+    """
+    table = f"{database}.roster_availability"
+    instant = F.lit(at).cast("timestamp")
+    touched = [(OPEN,), (at.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d"),)]
+    earlier = in_partitions(spark.table(table), ["closed_on"], touched).where(
+        F.col("valid_to").isNotNull() | F.col("valid_from").isNull() | (F.col("valid_from") != instant)
+    )
+    content = av.close_open_rows(earlier, instant).unionByName(rows).withColumn("closed_on", closed_on())
+    switch_partitions(spark, stage_partitions(content, table, ["closed_on"], touched))
 
 
 # ------------------------------------------------------------------ table jobs
@@ -237,21 +255,18 @@ def availability_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return availability_changes_from(_captures(spark, base_dir))
 
 
-def refresh_availability(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the scheduled refresh and write the new history as one replacement of the table.
+def refresh_availability(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
+    """Run the scheduled refresh: the newest snapshot of supported teams closes all open rows and is added.
 
-    The new state is written as a fresh version of ``roster_availability`` below
-    ``out_dir`` (a new folder under the checkpoint root by default) and read back.
+    The history is that of ``database``, or a new one that begins with the stored rows below ``base_dir``.
     """
-    result = refresh_from(
-        _captures(spark, base_dir),
-        read_table(spark, base_dir, "roster_availability"),
-        read_table(spark, base_dir, "teams"),
-        read_table(spark, base_dir, "tournaments"),
+    database = database or create_history(spark, read_table(spark, base_dir, "roster_availability"))
+    at, rows = newest_snapshot(
+        _captures(spark, base_dir), read_table(spark, base_dir, "teams"), read_table(spark, base_dir, "tournaments")
     )
-    out_dir = out_dir or new_run_dir(spark, "availability")
-    write_tables({"roster_availability": result}, out_dir)
-    return read_current(spark, out_dir, "roster_availability", ROSTER_AVAILABILITY)
+    if at is not None:
+        append_snapshot(spark, database, at, rows)
+    return spark.table(f"{database}.roster_availability").select(*av.HISTORY_COLUMNS)
 
 
 def union_rosters(spark: SparkSession, base_dir: str) -> DataFrame:

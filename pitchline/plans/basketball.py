@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchline.functions.text import clean_minutes as clean_minutes_col
 from pitchline.operators import basketball as bb
 from pitchline.sources.captures import current_json, read_captures, usable_json
-from pitchline.sources.store import write_tables
+from pitchline.sources.store import OPEN, closed_on, create_database, create_table, in_partitions, stage_partitions, switch_partitions
 from pitchline.sources.tables import read_table, table_path
 
 SEED = 42
@@ -101,44 +101,38 @@ def publish_boxscore(spark: SparkSession, base_dir: str) -> DataFrame:
 # ------------------------------------------------------------ publication job
 
 
-def publish_game(
-    summary_row: DataFrame,
-    box: DataFrame,
-    details: DataFrame,
-    stored_boxscores: DataFrame,
-    at: _dt.datetime,
-    out_dir: str,
-    version: str | None = None,
-) -> dict[str, str]:
+def create_publications(spark: SparkSession, details: DataFrame, box: DataFrame, label: str = "publish") -> str:
+    """A new database with published games, the open version apart from closed ones, and their box scores by version."""
+    database = create_database(spark, label)
+    create_table(details.select(*bb.DETAIL_COLUMNS, closed_on().alias("closed_on")), f"{database}.game_details", ["closed_on"])
+    create_table(box, f"{database}.boxscores", ["id"])
+    return database
+
+
+def publish_game(spark: SparkSession, database: str, summary_row: DataFrame, box: DataFrame, at: _dt.datetime) -> None:
     """Publish one game: a new details version, its box score, and the previous version closed.
 
-    The new id is the greatest stored id (floored at 0) plus one. Both tables
-    are committed together below ``out_dir``, so a failed write leaves both
-    as they were.
+    The new id is the greatest stored id (floored at 0) plus one. Only the open version, versions
+    closed on the same day and the new box score are written. The details, from which readers
+    start, are changed last.
     """
+    details = spark.table(f"{database}.game_details")
     at_col = F.lit(at).cast("timestamp")
-    # The inputs are read by several steps of the job; keep them for its duration.
-    inputs = [df.persist() for df in (summary_row, box, details, stored_boxscores)]
-    summary_row, box, details, stored_boxscores = inputs
-    try:
-        # One value: the next version id.
-        next_id = details.agg(bb.next_version_id(details)).first()[0]
-        new_row = summary_row.select(
-            F.lit(next_id).cast("bigint").alias("id"),
-            at_col.alias("valid_from"),
-            F.lit(None).cast("timestamp").alias("valid_to"),
-            *bb.DETAIL_COLUMNS[3:],
-        )
-        closed = details.withColumn(
-            "valid_to", F.when(F.col("valid_to").isNull(), at_col).otherwise(F.col("valid_to"))
-        ).select(*bb.DETAIL_COLUMNS)
-        all_details = closed.unionByName(new_row)
-        new_box = bb.version_boxscores(new_row.select("id", "game_id"), box)
-        all_box = stored_boxscores.unionByName(new_box)
-        return write_tables({"game_details": all_details, "boxscores": all_box}, out_dir, version)
-    finally:
-        for df in inputs:
-            df.unpersist()
+    # One value: the next version id.
+    next_id = details.agg(bb.next_version_id(details)).first()[0]
+    new_row = summary_row.select(
+        F.lit(next_id).cast("bigint").alias("id"), at_col.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), *bb.DETAIL_COLUMNS[3:]
+    ).checkpoint()
+    touched = [(OPEN,), (at.astimezone(_dt.timezone.utc).strftime("%Y-%m-%d"),)]
+    closed = in_partitions(details, ["closed_on"], touched).withColumn("valid_to", F.coalesce("valid_to", at_col)).select(*bb.DETAIL_COLUMNS)
+    content = closed.unionByName(new_row).withColumn("closed_on", closed_on())
+    new_box = bb.version_boxscores(new_row.select("id", "game_id"), box)
+    staged = [
+        stage_partitions(new_box, f"{database}.boxscores", ["id"], [(next_id,)]),
+        stage_partitions(content, f"{database}.game_details", ["closed_on"], touched),
+    ]
+    for partitions in staged:
+        switch_partitions(spark, partitions)
 
 
 def next_version_id(spark: SparkSession, base_dir: str) -> DataFrame:

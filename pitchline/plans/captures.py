@@ -12,6 +12,7 @@ from pitchline.sources.captures import (
     KNOWN_KINDS,
     PAGE_KINDS,
     REQUEST_KEYS,
+    distinct_captures,
     has_body,
     is_json_object,
     is_ok,
@@ -54,8 +55,8 @@ def rejection_reason() -> Column:
 
 def validate(captures: DataFrame) -> DataFrame:
     """Captures with ``reason`` (first failing check) and ``accepted``, one row per capture id."""
-    checked = captures.withColumn("reason", rejection_reason())
-    return checked.withColumn("accepted", F.col("reason").isNull()).dropDuplicates(["capture_id"])
+    checked = distinct_captures(captures).withColumn("reason", rejection_reason())
+    return checked.withColumn("accepted", F.col("reason").isNull())
 
 
 def ingest(captures: DataFrame, out_dir: str, version: str | None = None) -> dict[str, str]:
@@ -197,20 +198,21 @@ def capture_manifest(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_json_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every usable JSON feed capture once, with its request keys and the document's top-level keys."""
-    docs = usable_json(_captures(spark, base_dir), JSON_KINDS).dropDuplicates(["capture_id"])
-    return docs.select(
+    docs = usable_json(_captures(spark, base_dir), JSON_KINDS).select(
         "capture_id", "kind", "captured_at", "season_id", "round", "game_id", "team_id", "player_id",
         F.json_object_keys("body").alias("keys"),
     )
+    # Repeats are dropped after the projection: no body passes through the shuffle.
+    return docs.dropDuplicates(["capture_id"])
 
 
 def scan_html_captures(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every usable page capture once, with what ties it to a request and its size in characters."""
-    pages = usable_pages(_captures(spark, base_dir), PAGE_KINDS).dropDuplicates(["capture_id"])
-    return pages.select(
+    pages = usable_pages(_captures(spark, base_dir), PAGE_KINDS).select(
         "capture_id", "kind", "url", "captured_at", "run_id", "source", "team_id",
         F.length("body").cast("bigint").alias("n_chars"),
     )
+    return pages.dropDuplicates(["capture_id"])
 
 
 def scope_captures(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pitchline.operators.asof import latest_at_or_before
 from pitchline.session import new_run_dir
 from pitchline.sources.archive import read_archive, write_archive
 from pitchline.sources.captures import latest_by, read_captures, usable_pages
-from pitchline.sources.store import append_part, new_version, read_parts
+from pitchline.sources.store import append_log, new_version, read_log
 from pitchline.sources.tables import ODDS_RUNS, read_table, table_path
 
 
@@ -199,13 +199,6 @@ def run_snapshots(
     return store_runs(snapshot_runs(captures, player_markets).checkpoint(), requests, out_dir, version)
 
 
-def append_new(rows: DataFrame, table_dir: str, key: str, version: str | None = None) -> str:
-    """Append the rows whose ``key`` the table does not hold yet, as one part."""
-    stored = read_parts(rows.sparkSession, table_dir, rows.schema).select(key)
-    fresh = rows.dropDuplicates([key]).join(stored, key, "left_anti").select(*rows.columns)
-    return append_part(fresh, table_dir, version or new_version())
-
-
 def log_rows(runs: DataFrame) -> DataFrame:
     """Runs as rows of the odds run log."""
     return runs.select(F.col("capture_id").alias("id"), "scraped_at", "source", "sport", "country", "league", "payload")
@@ -218,7 +211,7 @@ def store_runs(runs: DataFrame, requests: DataFrame, out_dir: str, version: str
     or before its capture. Accepted runs routed to the log are appended to
     ``odds_runs``; runs of requests naming a bucket are written as archive
     objects below ``archive``, each under its bucket and key; rejected pages go to ``odds_rejects``
-    with their reason. Log and rejects grow by a part each time; captures they hold
+    with their reason. Log and rejects only grow; captures they hold
     already are left out, so repeating a run adds nothing. The archive objects of a run
     are a new version folder. Returns the paths of what was written.
     """
@@ -236,8 +229,8 @@ def store_runs(runs: DataFrame, requests: DataFrame, out_dir: str, version: str
             by=("bucket",),
         )
         paths = {
-            "odds_runs": append_new(log, f"{out_dir}/odds_runs", "id", version),
-            "odds_rejects": append_new(rejects, f"{out_dir}/odds_rejects", "capture_id", version),
+            "odds_runs": append_log(log, f"{out_dir}/odds_runs", "id", "scraped_at"),
+            "odds_rejects": append_log(rejects, f"{out_dir}/odds_rejects", "capture_id", "scraped_at"),
         }
         paths["archive"] = write_archive(objects, f"{out_dir}/archive", version)
     finally:
@@ -255,10 +248,10 @@ def odds_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 def player_market_snapshots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Append the runs of the grid pages with every event's player markets to the run log, and return them from it."""
     runs = grid_runs(_captures(spark, base_dir), player_markets=True).withColumnRenamed("captured_at", "scraped_at")
-    path = append_new(log_rows(runs), f"{out_dir or new_run_dir(spark, 'player-markets')}/odds_runs", "id")
+    path = append_log(log_rows(runs), f"{out_dir or new_run_dir(spark, 'player-markets')}/odds_runs", "id", "scraped_at")
     markets = F.try_variant_get(F.try_parse_json("payload"), "$", "array<struct<player_markets:array<variant>>>")
     n_markets = F.aggregate(markets, F.lit(0), lambda n, e: n + F.coalesce(F.size(F.coalesce(e["player_markets"], F.array())), F.lit(0)))
-    return spark.read.schema(ODDS_RUNS).parquet(path).select(
+    return read_log(spark, path, ODDS_RUNS).select(
         F.col("id").alias("capture_id"), *RUN_COLUMNS[1:], n_markets.cast("bigint").alias("n_markets"), "payload"
     )
 
@@ -349,7 +342,7 @@ def odds_run_log(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     request routes it to the log, payload stored as JSON text."""
     out = out_dir or new_run_dir(spark, "run-log")
     paths = run_snapshots(_captures(spark, base_dir), read_table(spark, base_dir, "odds_requests"), out)
-    return spark.read.schema(ODDS_RUNS).parquet(paths["odds_runs"])
+    return read_log(spark, paths["odds_runs"], ODDS_RUNS).select(*ODDS_RUNS.fieldNames())
 
 
 def run_stamps(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchline.operators.dimensions import small_side
+
 CAPTURE_SCHEMA = T.StructType(
     [
         T.StructField("capture_id", T.StringType()),
@@ -63,8 +65,11 @@ REQUEST_KEYS = {
     "game_finder": ("team_id",),
 }
 
+#: Re-delivered capture ids that are broadcast; they take about 100 MB.
+MAX_REPEATED = 1_000_000
+
 
-def read_captures(spark: SparkSession, path: str, min_partitions: int | None = None) -> DataFrame:
+def read_captures(spark: SparkSession, path: str | list[str], min_partitions: int | None = None) -> DataFrame:
     """Read capture files with the declared schema (never inferred), in declared column order.
 
     Works on the raw capture files and on the clean table written by ingest,
@@ -75,7 +80,7 @@ def read_captures(spark: SparkSession, path: str, min_partitions: int | None = N
     round-robin over that many tasks, so that parsing runs on every slot; filters and
     column pruning still reach the scan below that exchange.
     """
-    df = spark.read.schema(CAPTURE_SCHEMA).parquet(path).select(*CAPTURE_SCHEMA.fieldNames())
+    df = spark.read.schema(CAPTURE_SCHEMA).parquet(*([path] if isinstance(path, str) else path)).select(*CAPTURE_SCHEMA.fieldNames())
     target = min_partitions or int(spark.conf.get("spark.pitchline.capturePartitions", "0"))
     return df.repartition(target) if target else df
 
@@ -197,5 +202,12 @@ def current_pages(
 
 
 def distinct_captures(df: DataFrame) -> DataFrame:
-    """Collapse re-delivered copies: one row per ``capture_id``."""
-    return df.dropDuplicates(["capture_id"])
+    """Collapse re-delivered copies: one row per ``capture_id``.
+
+    The few ids that occur more than once are found first, without the bodies. Only their rows
+    are then shuffled; all others stay where they are, as long as those ids can be broadcast.
+    """
+    repeated = df.groupBy("capture_id").count().where(F.col("count") > 1).select(F.col("capture_id").alias("_repeated")).checkpoint()
+    repeated = small_side(repeated, MAX_REPEATED)
+    same = F.col("capture_id").eqNullSafe(F.col("_repeated"))
+    return df.join(repeated, same, "left_anti").unionByName(df.join(repeated, same, "left_semi").dropDuplicates(["capture_id"]))

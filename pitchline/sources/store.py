@@ -1,23 +1,31 @@
-"""Stored tables kept as immutable versions.
+"""Stored tables: partitions replaced one by one, logs that only grow, and folders written once.
 
-A job that replaces a table (deletes some keys, appends new rows) writes the
-whole new state as a fresh version folder below the table folder and never
-deletes the old one. A commit, written last, names the current folder of every
-table, so readers see the old state of all tables or the new one, never a mix.
+Tables that jobs change are external tables of Spark's catalog. A job writes the new content of the
+partitions it changes to a new folder and then points these partitions to it, or drops them from
+the table if no rows are left. Files of other partitions are neither read nor written, readers that
+have begun keep the files they know, and nothing is deleted.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import uuid
+from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from pitchline.functions.text import utc_wall
+from pitchline.session import new_run_dir
+
 VERSION_PREFIX = "v"
 
 
+# ------------------------------------------------------- folders written once
+
+
 def new_version() -> str:
     """A version id that sorts by creation time."""
     now = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
@@ -35,115 +43,119 @@ def write_version(df: DataFrame, table_dir: str, version: str | None = None) ->
     return path
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[str]:
-    """Version ids below ``table_dir`` whose write completed, oldest first."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(VERSION_PREFIX):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(name[len(VERSION_PREFIX):])
-    return sorted(found)
-
-
-def write_tables(
-    tables: dict[str, DataFrame], out_dir: str, version: str | None = None, partition_by: dict[str, list[str]] | None = None
-) -> dict[str, str]:
-    """Write new states of several tables below ``out_dir`` and make them current together.
-
-    The last step writes one commit that names the current folder of every table. When a
-    write fails there is no commit, and readers keep seeing the old state of all tables.
-    Returns the new folders.
-    """
-    version = version or new_version()
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = version_path(f"{out_dir}/{name}", version)
-        df.write.mode("errorifexists").parquet(paths[name], partitionBy=(partition_by or {}).get(name))
-    spark = next(iter(tables.values())).sparkSession
-    current = {**current_paths(spark, out_dir), **paths}
-    commit = spark.createDataFrame(sorted(current.items()), "table_name string, path string").coalesce(1)
-    commit.write.mode("errorifexists").json(version_path(f"{out_dir}/commits", version))
-    return paths
-
-
-def current_paths(spark: SparkSession, out_dir: str) -> dict[str, str]:
-    """The folder of each table as the newest commit below ``out_dir`` names it."""
-    commits = committed_versions(spark, f"{out_dir}/commits")
-    if not commits:
-        return {}
-    newest = spark.read.schema("table_name string, path string").json(version_path(f"{out_dir}/commits", commits[-1]))
-    return {r.table_name: r.path for r in newest.collect()}
-
-
-def read_current(spark: SparkSession, out_dir: str, name: str, schema: T.StructType) -> DataFrame:
-    """The current state of table ``name`` below ``out_dir``, empty before its first commit."""
-    path = current_paths(spark, out_dir).get(name)
-    if path is None:
+# ------------------------------------------------------- logs that only grow
+
+#: The UTC day of a row's time, by which logs are partitioned.
+LOG_DAY = "logged_on"
+
+
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All rows of a log with their ``logged_on``; none before the first write."""
+    schema = T.StructType([*schema.fields, T.StructField(LOG_DAY, T.DateType())])
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+    return spark.read.schema(schema).parquet(path)
 
 
-# Append-only tables: each write adds a committed part; the table is all parts.
-# Parts are folders named ``part=<label>``, so the whole table reads as one
-# partitioned dataset and uncommitted parts are left out by a filter on ``part``.
-PART_COLUMN = "part"
-#: Marks a part that replaces all before it; sorts after plain parts of the same label.
-WHOLE = "~whole"
+def not_logged(rows: DataFrame, path: str, key: str, at: str) -> DataFrame:
+    """``rows``, once per ``key``, that the log at ``path`` doesn't hold, with their ``logged_on``.
+
+    A row that arrives again has the same time, so only the days of ``rows`` are read from the log.
+    """
+    dated = rows.withColumn(LOG_DAY, F.to_date(utc_wall(at))).dropDuplicates([key])
+    days = [r[0] for r in dated.select(LOG_DAY).distinct().collect()]
+    known = read_log(rows.sparkSession, path, rows.schema).where(F.col(LOG_DAY).isin(days) | F.col(LOG_DAY).isNull())
+    return dated.join(known.select(key), key, "left_anti").select(*dated.columns)
 
 
-def append_part(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Add ``df`` as a new part of an append-only table (never touching earlier parts)."""
-    path = f"{table_dir.rstrip('/')}/{PART_COLUMN}={label}-{uuid.uuid4().hex[:8]}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def append_log(rows: DataFrame, path: str, key: str, at: str) -> str:
+    """Append the rows whose ``key`` the log doesn't hold yet; writing the same rows again adds nothing."""
+    not_logged(rows, path, key, at).hint("rebalance", LOG_DAY).write.mode("append").partitionBy(LOG_DAY).parquet(path)
     return path
 
 
-def committed_parts(spark: SparkSession, table_dir: str) -> list[str]:
-    """Labels of the committed parts of an append-only table, oldest first."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(table_dir)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    found = []
-    prefix = f"{PART_COLUMN}="
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(name[len(prefix):])
-    found.sort()
-    whole = [i for i, label in enumerate(found) if WHOLE in label]
-    return found[whole[-1]:] if whole else found
-
-
-def next_number(spark: SparkSession, table_dir: str) -> int:
-    """One above the greatest number that labels a committed part; needs no clock."""
-    parts = committed_parts(spark, table_dir)
-    return int(parts[-1][:12]) + 1 if parts else 0
-
-
-def append_whole(df: DataFrame, table_dir: str, label: str, partition_by: tuple[str, ...] = ()) -> str:
-    """Add ``df`` as a part that stands for all parts up to ``label``, which readers skip from then on."""
-    return append_part(df, table_dir, f"{label}{WHOLE}", partition_by)
-
-
-def read_parts(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
-    """All committed parts of an append-only table (empty when there are none)."""
-    parts = committed_parts(spark, table_dir)
-    if not parts:
-        return spark.createDataFrame([], schema)
-    with_part = T.StructType(list(schema.fields) + [T.StructField(PART_COLUMN, T.StringType())])
-    table = spark.read.schema(with_part).option("basePath", table_dir).parquet(table_dir)
-    return table.where(F.col(PART_COLUMN).isin(parts)).select(*schema.fieldNames())
+# ------------------------------------------------------- tables with replaced partitions
+
+
+def create_database(spark: SparkSession, label: str) -> str:
+    """A new database whose tables lie in a folder of their own below the checkpoint root; returns its name."""
+    folder = new_run_dir(spark, label)
+    name = folder.rsplit("/", 1)[1].replace("-", "_")
+    spark.sql(f"CREATE DATABASE {name} LOCATION '{folder}'")
+    return name
+
+
+def _folder(spark: SparkSession, table: str) -> str:
+    """A new folder for data of ``table`` (``database.name``) below its database's folder."""
+    database, name = table.split(".")
+    return f"{spark.catalog.getDatabase(database).locationUri.rstrip('/')}/{name}/{new_version()}"
+
+
+def create_table(rows: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Create ``table`` (``database.name``) from ``rows``, one folder per partition."""
+    writer = rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by)
+    writer.option("path", _folder(rows.sparkSession, table)).saveAsTable(table)
+
+
+class Staged(NamedTuple):
+    """Written partitions that a table doesn't show yet."""
+
+    table: str
+    folder: str
+    columns: tuple[str, ...]
+    touched: set[tuple]
+    filled: set[tuple]
+
+
+def in_partitions(rows: DataFrame, columns: Sequence[str], touched: Sequence[tuple]) -> DataFrame:
+    """The rows of the given partitions; only their folders are read."""
+    for k, column in enumerate(columns):
+        values = {t[k] for t in touched}
+        wanted = F.col(column).isin([v for v in values if v is not None])
+        rows = rows.where(wanted | F.col(column).isNull() if None in values else wanted)
+    if len(columns) == 1:
+        return rows
+    schema = T.StructType([T.StructField(f"_{c}", rows.schema[c].dataType) for c in columns])
+    exact = rows.sparkSession.createDataFrame([tuple(t) for t in touched], schema)
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in columns]
+    return rows.join(F.broadcast(exact), same, "left_semi")  # a row for each partition of the table at most
+
+
+def stage_partitions(rows: DataFrame, table: str, columns: Sequence[str], touched: Sequence[tuple]) -> Staged:
+    """Write ``rows``, the whole new content of the ``touched`` partitions, beside the table."""
+    spark = rows.sparkSession
+    folder = _folder(spark, table)
+    rows.hint("rebalance", *columns).write.partitionBy(*columns).parquet(folder)
+    written = spark.read.schema(rows.schema).parquet(folder).select(*columns).distinct().collect() if touched else []
+    return Staged(table, folder, tuple(columns), {tuple(t) for t in touched}, {tuple(r) for r in written})
+
+
+def _spec(staged: Staged, values: tuple) -> str:
+    quoted = ("null" if v is None else f"'{v}'" for v in values)
+    return f"PARTITION ({', '.join(f'{c} = {v}' for c, v in zip(staged.columns, quoted))})"
+
+
+def switch_partitions(spark: SparkSession, staged: Staged) -> None:
+    """Show the staged partitions in the table; those left without rows are dropped from it.
+
+    Each statement takes effect as a whole, and a job that was stopped between two can run again.
+    """
+    if staged.touched:
+        spark.sql(f"ALTER TABLE {staged.table} DROP IF EXISTS {', '.join(_spec(staged, t) for t in sorted(staged.touched, key=str))}")
+    if staged.filled:
+        name = lambda v: "__HIVE_DEFAULT_PARTITION__" if v is None else v
+        places = (
+            f"{_spec(staged, t)} LOCATION '{staged.folder}/{'/'.join(f'{c}={name(v)}' for c, v in zip(staged.columns, t))}'"
+            for t in sorted(staged.filled, key=str)
+        )
+        spark.sql(f"ALTER TABLE {staged.table} ADD {' '.join(places)}")
+
+
+#: Partition of intervals that are still open; closed ones lie under the UTC day of their end.
+OPEN = "open"
+
+
+def closed_on(valid_to: str | Column = "valid_to") -> Column:
+    """The partition of a row whose validity ends at ``valid_to`` (NULL: open)."""
+    return F.coalesce(F.date_format(utc_wall(valid_to), "yyyy-MM-dd"), F.lit(OPEN))

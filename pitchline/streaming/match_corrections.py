@@ -1,164 +1,129 @@
 """Game incidents kept current from a capture stream.
 
-Late corrections overwrite earlier rows, but only captures taken within the
-look-back after a game's start count, and an older capture arriving late never
-replaces a newer one. Each micro-batch appends the facts it brings (game start
-listings and usable incident captures) to append-only tables, rebuilds the
-rows of the games it touched from all their facts, and appends those rows plus
-the list of touched games. The events table is read as, per game, the rows of
-the latest batch that touched it, so a batch writes in proportion to what it
-touched, never the whole table, and a replayed batch writes the same rows again.
+Late corrections overwrite earlier rows, but only captures taken within the look-back after a
+game's start count, and an older capture arriving late never replaces a newer one. The stream's
+state holds, for each game, its start and where its captures lie, not their bodies. When another
+capture becomes the one that counts, its body is read and the game's rows are replaced in the
+bucket of the events table that holds them.
 """
 
 from __future__ import annotations
 
+import json
+from collections.abc import Iterator
+from urllib.parse import unquote
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pitchline.functions.json import vget
-from pitchline.operators.football import INCIDENT_COLUMNS, flatten_incidents
+from pitchline.operators.football import flatten_incidents
+from pitchline.plans.matches import GAME, Replacement, create_match_tables, read_match_table, replace_rows
 from pitchline.session import new_run_dir
-from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok, latest_by, usable_json
-from pitchline.sources.store import append_part, append_whole, next_number, read_parts
-from pitchline.sources.tables import GAME_EVENTS, table_schema
+from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok, read_captures, usable_json
 
 LOOKBACK_DAYS = 7
-# Fact parts are split into this many folders by a hash of the game id, so a
-# batch reads only the folders of the games it touched.
-FACT_BUCKETS = 64
-# After this many batches each table's parts are written together as one.
-BATCHES_PER_COMPACTION = 100
-STARTS = table_schema("game_id bigint, start_at timestamp, captured_at timestamp, capture_id string, game_bucket int")
-INCIDENT_CAPTURES = table_schema(
-    "game_id bigint, captured_at timestamp, capture_id string, body string, game_bucket int"
-)
-TOUCHED = table_schema("game_id bigint, batch string")
-EVENT_ROWS = T.StructType(list(GAME_EVENTS.fields) + [T.StructField("batch", T.StringType())])
 
 
 def capture_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Round and incident captures as they arrive, with the ``file`` that holds each."""
     reader = spark.readStream.schema(CAPTURE_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(source)
+    stream = reader.parquet(source).select("*", F.col("_metadata.file_path").alias("file"))
     return stream.where(F.col("kind").isin("round_events", "incidents") & is_ok("status"))
 
 
-def game_bucket(game_id: str = "game_id"):
-    return F.pmod(F.xxhash64(game_id), F.lit(FACT_BUCKETS)).cast("int")
-
-
-def start_listings(captures: DataFrame) -> DataFrame:
-    """Each game listed in usable round captures, with the listing's start time and capture."""
-    rounds = usable_json(captures, "round_events")
-    items = rounds.select("captured_at", "capture_id", F.explode(vget(F.col("doc"), "$.events", "array<variant>")).alias("e"))
-    return items.select(
-        vget(F.col("e"), "$.id", "bigint").alias("game_id"),
-        F.timestamp_seconds(vget(F.col("e"), "$.startTimestamp", "bigint")).alias("start_at"),
-        "captured_at",
-        "capture_id",
-    ).where(F.col("game_id").isNotNull())
-
-
-def incident_captures(captures: DataFrame) -> DataFrame:
-    usable = usable_json(captures, "incidents").where(F.col("game_id").isNotNull())
-    return usable.select("game_id", "captured_at", "capture_id", "body")
+def game_facts(captures: DataFrame) -> DataFrame:
+    """One row per game that a usable capture tells of: its start, in seconds, or a capture of its incidents."""
+    docs = usable_json(captures, ["round_events", "incidents"]).where(F.col("captured_at").isNotNull())
+    own = F.array(F.struct(F.col("game_id"), F.lit(None).cast("bigint").alias("start"), F.lit(True).alias("incidents")))
+    listed = F.transform(
+        vget(F.col("doc"), "$.events", "array<variant>"),
+        lambda e: F.struct(vget(e, "$.id", "bigint").alias("game_id"), vget(e, "$.startTimestamp", "bigint").alias("start"), F.lit(False).alias("incidents")),
+    )
+    facts = docs.select(
+        F.explode(F.when(F.col("kind") == "incidents", own).otherwise(listed)).alias("of"), F.unix_micros("captured_at").alias("captured"), "capture_id", "file"
+    )
+    return facts.select("of.*", "captured", "capture_id", "file").where(F.col("game_id").isNotNull())
 
 
-def current_events(starts: DataFrame, incidents: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
-    """Incident rows of each game from its latest capture taken within ``days`` after its start."""
-    start = latest_by(starts.dropDuplicates(["game_id", "capture_id"]), ["game_id"]).select("game_id", "start_at")
-    window = incidents.dropDuplicates(["capture_id"]).join(start, "game_id", "inner").where(
-        (F.col("captured_at") > F.col("start_at"))
-        & (F.col("captured_at") <= F.col("start_at") + F.make_dt_interval(F.lit(days)))
-    )
-    chosen = latest_by(window.select("game_id", "captured_at", "capture_id", "body"), ["game_id"])
-    parsed = chosen.withColumn("doc", F.try_parse_json("body"))
-    return flatten_incidents(parsed).select(*INCIDENT_COLUMNS)
+def follow_game(days: int):
+    """Keeps a game's start and captures, and tells when another capture counts (NULL: none does any more).
 
+    Starts are whole seconds, so of the captures of one second only the last can ever count.
+    """
 
-def apply_batch(batch: DataFrame, batch_id: int, out_dir: str, days: int = LOOKBACK_DAYS) -> None:
-    """Record one micro-batch's facts and append the rebuilt rows of the games it touched."""
-    spark = batch.sparkSession
-    batch = batch.persist()
+    def follow(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        start, listed, captures, chosen = json.loads(state.get[0]) if state.exists else (None, [0, ""], {}, None)
+        for frame in frames:
+            for fact in frame.itertuples():
+                place = [int(fact.captured), fact.capture_id]
+                if fact.incidents:
+                    second = str(-(-place[0] // 1_000_000))
+                    captures[second] = max(captures.get(second, place), [*place, fact.file])
+                elif place >= listed:
+                    start, listed = None if pd.isna(fact.start) else int(fact.start), place
+        counting = [] if start is None else [c for second, c in captures.items() if start < int(second) <= start + days * 86_400]
+        _, capture_id, file = max(counting, default=(None, None, None))
+        state.update((json.dumps((start, listed, captures, capture_id)),))
+        if capture_id != chosen:
+            yield pd.DataFrame({"game_id": [key[0]], "capture_id": [capture_id], "file": [file]})
+
+    return follow
+
+
+def apply_changes(changes: DataFrame, batch_id: int, database: str) -> None:
+    """Replace the rows of the games for which another capture counts; the same changes again give the same rows."""
+    spark = changes.sparkSession
+    changes = changes.persist()
     try:
-        # Sorts after every earlier write, also across restarts of the stream and whatever the clock says.
-        number = next_number(spark, f"{out_dir}/game_events_touched")
-        label = order = f"{number:012d}"
-        new_starts = start_listings(batch).withColumn("game_bucket", game_bucket())
-        new_incidents = incident_captures(batch).withColumn("game_bucket", game_bucket())
-        append_part(new_starts, f"{out_dir}/game_starts", label, ("game_bucket",))
-        append_part(new_incidents, f"{out_dir}/incident_captures", label, ("game_bucket",))
-        touched = new_starts.select("game_id").unionByName(new_incidents.select("game_id")).distinct().persist()
-        # At most FACT_BUCKETS small numbers: the folders holding the touched games' facts.
-        buckets = [r[0] for r in touched.select(game_bucket()).distinct().collect()]
-        in_touched = F.col("game_bucket").isin(buckets)
-        starts = read_parts(spark, f"{out_dir}/game_starts", STARTS).where(in_touched).join(
-            touched, "game_id", "left_semi"
-        )
-        incidents = read_parts(spark, f"{out_dir}/incident_captures", INCIDENT_CAPTURES).where(in_touched).join(
-            touched, "game_id", "left_semi"
-        )
-        rebuilt = current_events(starts, incidents, days).withColumn("batch", F.lit(order))
-        append_part(rebuilt, f"{out_dir}/game_events_rows", label)
-        append_part(touched.withColumn("batch", F.lit(order)), f"{out_dir}/game_events_touched", label)
-        touched.unpersist()
-        if (number + 1) % BATCHES_PER_COMPACTION == 0:
-            compact(spark, out_dir, label)
+        chosen = changes.where(F.col("capture_id").isNotNull())
+        files = [unquote(r.file) for r in chosen.select("file").distinct().collect()]  # mostly the files of this batch
+        if files:
+            captures = read_captures(spark, files).where(F.col("kind") == "incidents")
+            bodies = captures.join(chosen.select("capture_id"), "capture_id", "left_semi").dropDuplicates(["capture_id"])
+        else:
+            bodies = spark.createDataFrame([], CAPTURE_SCHEMA)
+        if files or changes.take(1):
+            rows = flatten_incidents(usable_json(bodies, "incidents"))
+            replace_rows(spark, database, {"game_events": Replacement(rows, changes.select("game_id"), GAME)})
     finally:
-        batch.unpersist()
-
-
-def compact(spark: SparkSession, out_dir: str, label: str) -> None:
-    """Write the parts of each table up to ``label`` together as one, without rows that later batches replaced.
-
-    Each table reads the same before and after, so a stop between two of them does no harm.
-    """
-    for name, schema in (("game_starts", STARTS), ("incident_captures", INCIDENT_CAPTURES)):
-        facts = read_parts(spark, f"{out_dir}/{name}", schema).dropDuplicates(["game_id", "capture_id"])
-        append_whole(facts.repartition("game_bucket"), f"{out_dir}/{name}", label, ("game_bucket",))
-    append_whole(current_rows(spark, out_dir), f"{out_dir}/game_events_rows", label)
-    append_whole(latest_touched(spark, out_dir), f"{out_dir}/game_events_touched", label)
+        changes.unpersist()
 
 
 def start(
     spark: SparkSession,
     source: str,
-    out_dir: str,
+    database: str,
     checkpoint: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
     days: int = LOOKBACK_DAYS,
 ) -> StreamingQuery:
-    writer = (
-        capture_stream(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, bid: apply_batch(df, bid, out_dir, days))
-        .option("checkpointLocation", checkpoint)
+    """Start the stream into the table ``game_events`` of ``database``; with ``available_now`` it stops after what is there.
+
+    The state lies in ``checkpoint``. The capture files must stay where they are.
+    """
+    changes = game_facts(capture_stream(spark, source, max_files_per_trigger)).groupBy("game_id").applyInPandasWithState(
+        follow_game(days), "game_id bigint, capture_id string, file string", "game string", "update", GroupStateTimeout.NoTimeout
     )
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda df, bid: apply_changes(df, bid, database))
+    writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def latest_touched(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The latest batch that touched each game."""
-    return read_parts(spark, f"{out_dir}/game_events_touched", TOUCHED).groupBy("game_id").agg(F.max("batch").alias("batch"))
-
-
-def current_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per game, the rows written by the latest batch that touched it."""
-    rows = read_parts(spark, f"{out_dir}/game_events_rows", EVENT_ROWS)
-    return rows.join(latest_touched(spark, out_dir), ["game_id", "batch"], "left_semi").dropDuplicates(["game_id", "ordinal"])
-
-
-def game_events(spark: SparkSession, out_dir: str) -> DataFrame:
+def game_events(spark: SparkSession, database: str) -> DataFrame:
     """The current events table."""
-    return current_rows(spark, out_dir).select(*GAME_EVENTS.fieldNames())
+    return read_match_table(spark, database, "game_events")
 
 
-def stream_match_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_match_corrections(spark: SparkSession, base_dir: str, database: str | None = None) -> DataFrame:
     """Stream the stored capture files through the corrections job and return the events table."""
-    out = out_dir or new_run_dir(spark, "corrections-stream")
-    start(spark, f"{base_dir.rstrip('/')}/captures*.parquet", out, f"{out}/_checkpoint").awaitTermination()
-    return game_events(spark, out)
+    database = database or create_match_tables(spark, {}, "corrections-stream", ["game_events"])
+    start(spark, f"{base_dir.rstrip('/')}/captures*.parquet", database, new_run_dir(spark, "corrections-state")).awaitTermination()
+    return game_events(spark, database)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pitchline.plans.odds import snapshot_runs
 from pitchline.session import new_run_dir
 from pitchline.sources.captures import CAPTURE_SCHEMA, is_ok
-from pitchline.sources.store import append_part, read_parts
+from pitchline.sources.store import append_log, read_log
 from pitchline.sources.tables import table_schema
 
 RUN_LOG = table_schema(
@@ -35,18 +35,12 @@ def append_new_runs(batch: DataFrame, batch_id: int, out_dir: str) -> None:
 
     Runs are keyed by capture id: re-delivered pages and a replayed batch find
     their runs already logged and add nothing, so every capture is logged once.
+    Both logs are partitioned by capture day, and only the days of the batch are looked up.
     """
-    spark = batch.sparkSession
     runs = snapshot_runs(batch).persist()
     try:
-        logged = read_parts(spark, f"{out_dir}/odds_runs", RUN_LOG).select("capture_id")
-        rejected = read_parts(spark, f"{out_dir}/odds_rejects", REJECTS).select("capture_id")
-        fresh = runs.join(logged.unionByName(rejected), "capture_id", "left_anti")
-        accepted = fresh.where("accepted").select(*RUN_LOG.fieldNames())
-        rejects = fresh.where(~F.col("accepted")).select(*REJECTS.fieldNames())
-        label = f"{batch_id:012d}"
-        append_part(accepted, f"{out_dir}/odds_runs", label)
-        append_part(rejects, f"{out_dir}/odds_rejects", label)
+        append_log(runs.where("accepted").select(*RUN_LOG.fieldNames()), f"{out_dir}/odds_runs", "capture_id", "scraped_at")
+        append_log(runs.where("not accepted").select(*REJECTS.fieldNames()), f"{out_dir}/odds_rejects", "capture_id", "scraped_at")
     finally:
         runs.unpersist()
 
@@ -74,7 +68,7 @@ def start(
 
 
 def run_log(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_parts(spark, f"{out_dir}/odds_runs", RUN_LOG)
+    return read_log(spark, f"{out_dir}/odds_runs", RUN_LOG).select(*RUN_LOG.fieldNames())
 
 
 def stream_odds_runs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

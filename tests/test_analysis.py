@@ -97,7 +97,7 @@ def test_as_of_join_of_many_rows_and_few_markers(spark):
 
 def test_snapshot_runs_are_appended_once_to_the_log(spark, sf_small, tmp_path):
     from pitchline.plans.odds import _captures, run_snapshots
-    from pitchline.sources.store import read_parts
+    from pitchline.sources.store import read_log
     from pitchline.sources.tables import ODDS_RUNS, read_table
 
     captures = _captures(spark, sf_small)
@@ -106,7 +106,7 @@ def test_snapshot_runs_are_appended_once_to_the_log(spark, sf_small, tmp_path):
         {"supabase": F.lit(True), "requested_at": F.lit("2024-01-01").cast("timestamp")}
     )
     middle = "pmod(hash(capture_id), 2) = 0"
-    log = lambda: sorted(r.id for r in read_parts(spark, f"{tmp_path}/odds_runs", ODDS_RUNS).collect())
+    log = lambda: sorted(r.id for r in read_log(spark, f"{tmp_path}/odds_runs", ODDS_RUNS).collect())
     run_snapshots(captures.where(middle), requests, str(tmp_path))
     first = log()
     run_snapshots(captures.where(f"not ({middle})"), requests, str(tmp_path))

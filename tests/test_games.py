@@ -10,7 +10,6 @@ from pitchline.operators import games as ga
 from pitchline.plans import games as plans
 from pitchline.plans import matches, odds
 from pitchline.sources.captures import read_captures
-from pitchline.sources.tables import read_table
 
 GAMES = (
     "game_id bigint, tournament_id bigint, home_team string, home_team_id bigint, away_team string, away_team_id bigint, "
@@ -67,21 +66,14 @@ def test_closing_odds_and_absence(spark, games):
     assert sorted((r.player_id, r.n_started, r.n_missed, r.p_missed, r.effect) for r in effect) == [(100, 2, 0, None, None), (101, 1, 1, 0.25, 0.25)]
 
 
-def test_repairs_leave_nothing_to_repair(spark, sf_small, tmp_path):
+def test_repairs_leave_nothing_to_repair(spark, sf_small):
     captures = read_captures(spark, f"{sf_small}/captures.parquet")
-    stored = read_table(spark, sf_small, "game_instances")
-    repairs, tables = matches.repair_tables(stored, captures)
+    database = matches.open_match_tables(spark, sf_small, "repair")
+    stored = lambda: matches.read_match_table(spark, database, "game_instances")
+    repairs, changes = matches.repair_changes(stored(), captures)
     assert repairs.count() > 0
-    paths = matches.write_matches(tables, str(tmp_path))
-    assert matches.repair_tables(matches.read_written(spark, paths["game_instances"], "game_instances"), captures)[0].count() == 0
-
-
-def test_refresh_keeps_what_has_no_capture(spark, sf_small):
-    games = read_table(spark, sf_small, "game_instances")
-    none = read_captures(spark, f"{sf_small}/captures.parquet").where("status = 404")
-    tables = matches.refresh_tables(games, none, dt.datetime(2025, 5, 19), days=400, shotmaps=True, ratings=True)
-    assert tables["game_instances"].exceptAll(games).count() == 0 and tables["game_instances"].count() == games.count()
-    assert len(tables) == 5
+    matches.replace_rows(spark, database, changes)
+    assert matches.repair_changes(stored(), captures)[0].count() == 0
 
 
 def test_player_markets_enter_the_payload_on_request(spark, sf_small):

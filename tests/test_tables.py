@@ -2,14 +2,12 @@
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from pitchline.operators import availability as av
 from pitchline.operators import basketball as bb
 from pitchline.operators.maintenance import replace_keys
 from pitchline.plans import availability as plans
-from pitchline.sources import store
 
 
 def test_replace_by_requested_keys(spark):
@@ -49,18 +47,6 @@ def test_versions_only_newest_open(spark):
     assert rows[0].valid_to == rows[1].valid_from and rows[1].valid_to is None
 
 
-def test_tables_of_a_run_become_current_together(spark, tmp_path):
-    out = str(tmp_path)
-    one, two, three = (spark.createDataFrame([(i,)], "x int") for i in (1, 2, 3))
-    store.write_tables({"a": one, "b": one}, out, "0001")
-    store.write_tables({"a": two}, out, "0002")
-    failing = three.withColumn("x", F.raise_error(F.lit("lost")).cast("int"))
-    with pytest.raises(Exception, match="lost"):
-        store.write_tables({"a": three, "b": failing}, out, "0003")  # the first table is written, the second is not
-    assert [store.read_current(spark, out, t, one.schema).first().x for t in ("a", "b")] == [2, 1]
-    assert store.read_current(spark, out, "c", one.schema).count() == 0
-
-
 def test_line_movement_is_the_same_for_any_slicing(spark):
     """Counting changes slice by slice gives the direct count, whatever the number of slices."""
     import random
