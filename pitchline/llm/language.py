@@ -39,7 +39,11 @@ def read_pieces(path: str) -> list[str]:
 
 
 def letter_words(text: str | None) -> list[str]:
-    return _LETTERS.findall((text or "").lower())
+    words = _LETTERS.findall((text or "").lower())
+    if all(map(str.isalpha, words)):
+        return words
+    # Signs such as ½, ² and Ⅳ look like letters to the pattern.
+    return [letters for word in words if (letters := "".join(filter(str.isalpha, word)))]
 
 
 class _Cuts:

@@ -28,9 +28,9 @@ from pitchline.llm.words import WORDS_AND_SIGNS, Words, hash_words, mix, text_sl
 CHUNK_BYTES, CHUNKS = 8_000_000, 64
 #: Ranges of hashes (as a power of two) for each ``RANGED_BYTES`` of text.
 RANGE_BITS, RANGED_BYTES = 9, 50_000_000_000
-#: What a model believes before it counts, in tokens: for each word of the vocabulary its share of the
-#: corpus, and after each word the single words' shares.
-PRIOR, PAIR_PRIOR = 1.0, 200.0
+#: What a model believes before it counts, in tokens: how often each word of the vocabulary occurs in the
+#: corpus, and after each word the single words' shares. Few texts tell much by their pairs, so those weigh little.
+PRIOR, PAIR_PRIOR = 4.0, 10_000.0
 #: Distinct words that a task gathers before it passes their counts on.
 HELD_WORDS = 2_000_000
 
@@ -105,13 +105,17 @@ def _chunk_slices(texts: pa.Table) -> Iterator[tuple[int, int, ChunkWords]]:
         yield row, end, ChunkWords.of(hash_words(data, offsets, WORDS_AND_SIGNS))
 
 
-def _pack(counts: np.ndarray) -> bytes:
-    kind = np.min_scalar_type(counts.max())
-    return bytes([kind.itemsize]) + counts.astype(kind).tobytes()
+def _pack(numbers: np.ndarray) -> bytes:
+    """64-bit numbers, all first bytes first, then all second ones: the many zeros shrink in the shuffle."""
+    return numbers.astype(np.uint64).reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(packed, f"u{packed[0]}", offset=1).reshape(2, -1).astype(np.int64)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+
+
+def _unpack_counts(packed: bytes) -> np.ndarray:
+    return _unpack(packed).reshape(2, -1).astype(np.int64)
 
 
 _ASKED = "chunk long, part long, keys binary, counts binary"
@@ -132,7 +136,7 @@ def _ask(bits: int):
         spans = list(zip(first, [*first[1:], len(keys)]))
         columns = [
             pa.array(np.full(len(parts), texts["chunk"][0].as_py())), pa.array(parts.astype(np.int64)),
-            pa.array([keys[a:b].tobytes() for a, b in spans], pa.binary()), pa.array([_pack(counts[a:b].T) for a, b in spans], pa.binary()),
+            pa.array([_pack(np.diff(keys[a:b], prepend=np.uint64(0))) for a, b in spans], pa.binary()), pa.array([_pack(counts[a:b].T) for a, b in spans], pa.binary()),
         ]
         return pa.table(columns, names=["chunk", "part", "keys", "counts"])
 
@@ -141,9 +145,9 @@ def _ask(bits: int):
 
 def _answer(asked: pa.Table) -> pa.Table:
     """For each chunk, the sums over all chunks of what it asked for."""
-    keys = [np.frombuffer(k, np.uint64) for k in asked["keys"].to_pylist()]
+    keys = [np.cumsum(_unpack(k), dtype=np.uint64) for k in asked["keys"].to_pylist()]
     known, at = np.unique(np.concatenate(keys), return_inverse=True)
-    counts = np.concatenate([_unpack(c) for c in asked["counts"].to_pylist()], axis=1)
+    counts = np.concatenate([_unpack_counts(c) for c in asked["counts"].to_pylist()], axis=1)
     sums = np.stack([np.bincount(at, k, len(known)) for k in counts]).astype(np.int64)
     ends = np.cumsum([len(k) for k in keys])
     answers = [_pack(sums[:, at[end - len(k) : end]]) for k, end in zip(keys, ends)]
@@ -171,13 +175,12 @@ def _losses(chunk: ChunkWords, keys: np.ndarray, sums: np.ndarray, learned: np.n
         return sums[k, at[places]] - left_out[k] * own[places]
 
     words, pairs = np.arange(n), np.arange(n, 2 * n)
-    every = (counts(1, words) + 1) / (totals[1] - left_out[1] * length + size)
+    total = totals[:, None] - left_out * length
     out = np.empty((2, n))
     for k in range(2):
-        total = totals[k] - left_out[k] * length
         # The prior weighs as much against either model's counts, so a word that neither has seen favours none.
-        prior = PRIOR * size * (total + 1) / (totals[1] - left_out[1] * length + 1)
-        single = (counts(k, words) + prior * every) / (total + prior)
+        prior = PRIOR * (total[k] + 1) / (total[1] + 1)
+        single = (counts(k, words) + prior) / (total[k] + prior * size)
         out[k] = -np.log((counts(k, pairs) + PAIR_PRIOR * single) / (counts(k, context) + PAIR_PRIOR))
     return out
 
@@ -189,7 +192,7 @@ def _score(totals: np.ndarray, size: int):
         slices = list(_chunk_slices(texts))
         keys = np.unique(np.concatenate([np.unique(chunk.counted()[0]) for _, _, chunk in slices]))
         if len(keys):
-            sums = np.concatenate([_unpack(c) for c in answers.sort_by("part")["counts"].to_pylist()], axis=1)
+            sums = np.concatenate([_unpack_counts(c) for c in answers.sort_by("part")["counts"].to_pylist()], axis=1)
         for row, end, chunk in slices:
             if len(chunk.words):
                 count[row:end] = np.bincount(chunk.owner, minlength=end - row)
@@ -208,7 +211,8 @@ def cross_entropy_difference(texts: DataFrame) -> DataFrame:
 
     ``texts`` has the columns text and target. Both models are learned from the rows whose target is
     true or false; rows where it is null are new texts, which are only scored. The score is above 0
-    for texts more like the target. A null or empty text has no tokens, null losses and score 0.
+    for texts more like the target. A null or empty text has no tokens, null losses and score 0. A
+    column ``found`` of the input is left out.
     """
     texts = texts.withColumn("text", F.col("text").cast("string"))
     sums = [F.sum("target").alias("target"), F.sum("every").alias("every")]
@@ -216,9 +220,12 @@ def cross_entropy_difference(texts: DataFrame) -> DataFrame:
     *totals, size = words.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("every"), F.lit(0)), F.count("key") + 1).first()
     n_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = RANGE_BITS + (n_bytes // RANGED_BYTES).bit_length()
-    # A chunk is told by the row itself, so that a repeated task finds the same rows in it.
-    dealt = texts.withColumn("chunk", F.pmod(F.xxhash64(*texts.columns), F.lit(max(CHUNKS, n_bytes // CHUNK_BYTES))))
+    # The other columns travel under names of their own. A chunk is told by the row itself, so that a repeated task finds the same rows in it.
+    others = {c: f"c{i}" for i, c in enumerate(texts.columns) if c not in ("text", "target", "found")}
+    chunk = F.pmod(F.xxhash64(*texts.columns), F.lit(max(CHUNKS, n_bytes // CHUNK_BYTES)))
+    dealt = texts.select("text", "target", *(F.col(f"`{c}`").alias(name) for c, name in others.items()), chunk.alias("chunk"))
     answered = dealt.groupBy("chunk").applyInArrow(_ask(bits), _ASKED).groupBy("part").applyInArrow(_answer, _ANSWERED)
     found = "found struct<n_tokens:bigint,target_loss:double,background_loss:double,score:double>"
-    kind = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in texts.schema), found])
-    return dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(_score(np.array(totals), size), kind)
+    kind = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in dealt.drop("chunk").schema), found])
+    scored = dealt.groupBy("chunk").cogroup(answered.groupBy("chunk")).applyInArrow(_score(np.array(totals), size), kind)
+    return scored.select(*(F.col(others.get(c, c)).alias(c) for c in texts.columns if c != "found"), "found")

@@ -55,9 +55,10 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.0, ma
     gives the same mix. Columns named in ``carry`` are returned as well, without a shuffle
     of the texts as long as the tables of sources and of slices are small.
     """
+    kept = [F.struct(*carry).alias("_kept")] if carry else []  # apart, so that their names can't clash with those below
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
-    measured = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw"), *carry)
-    sized = measured.drop(*carry).checkpoint()
+    measured = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), draw.alias("draw"), *kept)
+    sized = measured.drop("_kept").checkpoint()
     sources = sized.groupBy("source").agg(F.sum("size").alias("source_size"), F.count("*").alias("n"))
     sources = sources.join(weights.toDF("_source", "weight"), F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
     times = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -87,5 +88,5 @@ def mix_sources(documents: DataFrame, weights: DataFrame, share: float = 1.0, ma
     taken = F.col("whole") + F.when(F.col("draw") < F.col("cut"), 1.0).when(F.col("draw") == F.col("cut"), F.col("part")).otherwise(0.0)
     return (
         deal(measured if carry else sized).join(small_side(cuts.checkpoint()), F.col("source").eqNullSafe(F.col("_source")) & (F.col("slice") == F.col("_slice")), "left")
-        .select("doc_id", "source", "size", "source_size", "target", F.round(F.col("size") * taken).cast("long").alias("taken"), *carry)
+        .select("doc_id", "source", "size", "source_size", "target", F.round(F.col("size") * taken).cast("long").alias("taken"), *(F.col(f"_kept.{c}") for c in carry))
     )

@@ -1,12 +1,15 @@
 """Operators on single documents: toxicity, language, benchmark leaks, language-model scores and mixing."""
 
+import math
 import os
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from pitchline.llm.language import identify_language, learn_languages, read_pieces
+from pitchline.llm import lm_score
+from pitchline.llm.language import identify_language, learn_languages, letter_words, read_pieces
 from pitchline.llm.lm_score import cross_entropy_difference
 from pitchline.llm.mixing import mix_sources, source_targets
 from pitchline.llm.templates import benchmark_leaks
@@ -170,3 +173,46 @@ def test_mix_meets_targets_and_is_repeatable(spark):
         mine = [r for r in found if r[1] == source]
         assert sum(r[5] for r in mine) == pytest.approx(mine[0][4], abs=2)
         assert all(0 <= r[5] <= 2 * r[2] for r in mine)
+
+
+def plain_losses(rows):
+    """Mean losses of each text under the target and the background model, counted anew for every text without the text itself."""
+    out = []
+    for i, (own, _) in enumerate(rows):
+        losses = []
+        others = [(t, target) for j, (t, target) in enumerate(rows) if j != i]
+        models = [[t.split() for t, target in others if target], [t.split() for t, _ in others]]
+        totals = [sum(map(len, texts)) for texts in models]
+        size = len({w for t, _ in rows for w in t.split()}) + 1
+        for texts, total in zip(models, totals):
+            words = Counter(w for t in texts for w in t) + Counter({None: len(texts)})
+            pairs = Counter(p for t in texts for p in zip([None, *t], t))
+            prior = lm_score.PRIOR * (total + 1) / (totals[1] + 1)
+            single = lambda w: (words[w] + prior) / (total + prior * size)
+            likely = lambda a, b: (pairs[a, b] + lm_score.PAIR_PRIOR * single(b)) / (words[a] + lm_score.PAIR_PRIOR)
+            own_words = own.split()
+            losses.append(-sum(math.log(likely(a, b)) for a, b in zip([None, *own_words], own_words)) / len(own_words))
+        out.append(losses)
+    return out
+
+
+def test_losses_equal_a_plain_count_whatever_the_other_columns_are_called(spark):
+    draw = random.Random(8)
+    rows = [(" ".join(draw.choices("a b c d e f".split(), k=draw.choice([1, 2, 40]))), i % 3 == 0) for i in range(25)]
+    table = spark.createDataFrame([(i, *r, "x") for i, r in enumerate(rows)], "chunk long, text string, target boolean, c0 string")
+    found = cross_entropy_difference(table.withColumn("found", F.lit(1))).orderBy("chunk").collect()
+    assert found[0].asDict().keys() == {"chunk", "text", "target", "c0", "found"}
+    for row, expected in zip(found, plain_losses(rows), strict=True):
+        assert [row.found.target_loss, row.found.background_loss] == pytest.approx(expected)
+    assert cross_entropy_difference(table.where("false")).collect() == []
+
+
+def test_mix_carries_columns_of_any_name(spark):
+    documents = spark.createDataFrame([(i, "w w", "a", i, i, i) for i in range(5)], "doc_id long, text string, source string, part long, slice long, cut long")
+    weights = spark.createDataFrame([("a", 1)], "source string, weight int")
+    found = mix_sources(documents, weights, carry=("part", "slice", "cut", "text")).collect()
+    assert sorted((r.part, r.slice, r.cut, r.text) for r in found) == [(i, i, i, "w w") for i in range(5)]
+
+
+def test_signs_that_look_like_letters_are_none():
+    assert letter_words("½ ² Ⅳ ⅓² 12 _") == [] and letter_words("Ab x² é") == ["ab", "x", "é"]
