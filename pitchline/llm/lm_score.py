@@ -106,12 +106,14 @@ def _chunk_slices(texts: pa.Table) -> Iterator[tuple[int, int, ChunkWords]]:
 
 
 def _pack(numbers: np.ndarray) -> bytes:
-    """64-bit numbers, all first bytes first, then all second ones: the many zeros shrink in the shuffle."""
-    return numbers.astype(np.uint64).reshape(-1).view(np.uint8).reshape(-1, 8).T.tobytes()
+    """Whole numbers in as few bytes as the greatest needs, all first bytes first, then all second ones:
+    the many zeros shrink in the shuffle."""
+    kind = np.min_scalar_type(numbers.max())
+    return bytes([kind.itemsize]) + numbers.astype(kind).reshape(-1).view(np.uint8).reshape(-1, kind.itemsize).T.tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(packed, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(-1)
+    return np.ascontiguousarray(np.frombuffer(packed, np.uint8, offset=1).reshape(packed[0], -1).T).view(f"u{packed[0]}").reshape(-1)
 
 
 def _unpack_counts(packed: bytes) -> np.ndarray:
