@@ -46,8 +46,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that hold no benchmark item, be it with other names or numbers."""
-    leaks = benchmark_leaks(F.col("text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return docs.where(F.size(leaks) == 0)
+    leaks = benchmark_leaks(docs, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).select("text_sha256").distinct().checkpoint()
+    return docs.join(small_side(leaks), F.sha2(docs["text"], 256) == leaks["text_sha256"], "left_anti")
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -69,8 +69,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every pair of a document and a benchmark item that it holds, be it with other names or numbers."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    leaks = benchmark_leaks(F.col("text"), spark.read.parquet(f"{tables_dir}/benchmark.parquet"))
-    return documents.select("doc_id", F.explode(leaks).alias("leak")).select("doc_id", "leak.*")
+    leaks = benchmark_leaks(documents, spark.read.parquet(f"{tables_dir}/benchmark.parquet")).checkpoint()
+    return documents.select("doc_id", F.sha2("text", 256).alias("text_sha256")).join(small_side(leaks), "text_sha256").drop("text_sha256")
 
 
 def cycled_weights(documents: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ Every token is either itself or a typed placeholder: a number, a unit of measure
 capitalised word inside a sentence, unless it is in capitals throughout). As case may differ in a
 copy, texts are also compared with their names as they are. Windows of the documents are joined by
 hash with those of the benchmark items. A window has ``WINDOW`` template tokens, or more if it takes
-more to hold enough literal ones; phrasing with fewer of them is found by its own values. So a question is found again with other
-numbers or names. Each run of tokens that agree is compared on its own: one value of the item must
+more to hold enough literal ones. An item no longer than a window is one itself, for which
+``MIN_SHORT`` literal tokens will do; phrasing with fewer of them is found by its own values. So a
+question is found again with other numbers or names. Each run of tokens that agree is compared on its own: one value of the item must
 stand for one value in the document throughout, otherwise only the phrasing is alike. An item is
 leaked if runs that are consistent with one another cover enough of it, whatever else the document holds.
 """
@@ -15,20 +16,24 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchline.llm.words import Words, hash_words, run_hashes, text_slices
+from pitchline.operators.dimensions import small_side
 
 #: Fewest tokens of a window, and fewest of them that aren't placeholders.
 WINDOW = 8
 MIN_LITERAL = 5
-#: Characters of benchmark items that one pass holds in memory.
-PASS_CHARS = 20_000_000
+#: Fewest literal tokens of an item that is found as a whole with other values.
+MIN_SHORT = 3
+#: Bits of the filter that documents' windows pass before they are joined (8 MB, whatever the benchmark's size).
+FILTER_BITS = 26
+#: Items that are compared with a text at a time.
+ITEMS_AT_ONCE = 16
 #: Units of measure, money and time.
 UNITS = """
 mm cm m km inch inches foot feet yard yards mile miles mg g kg ton tons tonne tonnes ounce ounces pound pounds lb lbs
@@ -37,6 +42,8 @@ year years cent cents dollar dollars euro euros usd eur gbp percent degree degre
 watt watts kwh volt volts
 """.split()
 
+#: A token, as a pattern and as the bytes between tokens.
+_TOKEN = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
 _APART = np.array([not chr(b).isalnum() and b < 128 for b in range(256)])
 _DIGIT = np.zeros(256, dtype=bool)
 _DIGIT[48:58] = True
@@ -85,65 +92,75 @@ def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[Words, np.nd
     return words, templates
 
 
-def _windows(words: Words, template: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Where windows start, and their hashes: the fewest tokens from there, ``size`` or more, with enough literal ones."""
-    literal = template > _NAME
-    before, places = np.cumsum(literal) - literal, np.flatnonzero(literal)
-    last = before + min(MIN_LITERAL, size) - 1
-    at = np.flatnonzero(last < len(places))
-    ends = np.maximum(at + size, places[last[at]] + 1)
-    fits = ends <= words.text_ends()[at]
-    return at[fits], run_hashes(template, at[fits], ends[fits])
+def _form(length: np.ndarray | int) -> tuple[np.ndarray | int, np.ndarray | int]:
+    """Fewest tokens and fewest literal ones in the windows of items of these lengths."""
+    return np.minimum(length, WINDOW), np.minimum(length, MIN_LITERAL)
+
+
+def window_forms(lengths: set[int]) -> list[tuple[int, int]]:
+    """The forms of windows that find items of these lengths."""
+    short = {(n, MIN_SHORT) for n in lengths if MIN_SHORT <= n <= WINDOW}
+    return sorted({tuple(map(int, _form(n))) for n in lengths if n} | short)
+
+
+def _windows(words: Words, templates: np.ndarray, forms: list[tuple[int, int]], of_items: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Where windows of the given forms start, and their hashes.
+
+    A window has the fewest tokens from its start, ``size`` or more, that hold ``least`` literal ones.
+    ``of_items`` gives each text only the windows of the forms that are meant for its length.
+    """
+    length = np.repeat(np.diff(words.first), np.diff(words.first))
+    own_size, own_least = _form(length)
+    found = [(np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.uint64))]
+    for template in templates:
+        literal = template > _NAME
+        before, places = np.cumsum(literal) - literal, np.flatnonzero(literal)
+        for size, least in forms:
+            last = before + least - 1
+            at = np.flatnonzero(last < len(places))
+            ends = np.maximum(at + size, places[last[at]] + 1)
+            fits = ends <= words.text_ends()[at]
+            if of_items:
+                fits &= (own_size[at] == size) & ((own_least[at] == least) | (least == MIN_SHORT) & (length[at] <= WINDOW))
+            found.append((at[fits], run_hashes(template, at[fits], ends[fits])))
+    at, hashes = map(np.concatenate, zip(*found))
+    return at, hashes
 
 
 @dataclass
 class TemplateIndex:
-    """Template windows of benchmark items, by template and window size (items shorter than a window have their own)."""
+    """Template windows of a few benchmark items, sorted by hash."""
 
-    item_ids: list[int]
     first: np.ndarray
     values: np.ndarray
     templates: np.ndarray
-    windows: dict[tuple[int, int], tuple[np.ndarray, np.ndarray, np.ndarray]]  # sorted hashes, token positions, filter
+    forms: list[tuple[int, int]]
+    hashes: np.ndarray
+    places: np.ndarray
 
     @classmethod
-    def of(cls, items: list[tuple[int, str]]) -> TemplateIndex:
-        encoded = [(t or "").encode() for _, t in items]
-        offsets = np.concatenate(([0], np.cumsum([len(t) for t in encoded]))).astype(np.int64)
-        words, templates = template_tokens(np.frombuffer(b"".join(encoded), np.uint8), offsets)
-        length = np.diff(words.first)
-        windows = {}
-        for kind, size in product(range(len(templates)), {min(int(n), WINDOW) for n in length} - {0}):
-            at, hashes = _windows(words, templates[kind], size)
-            fits = np.repeat(np.minimum(length, WINDOW), length)[at] == size
-            order = np.argsort(hashes[fits])
-            hashes, at = hashes[fits][order], at[fits][order]
-            likely = np.zeros(1 << 20, dtype=bool)
-            likely[hashes >> np.uint64(44)] = True
-            windows[kind, size] = hashes, at, likely
-        return cls([i for i, _ in items], words.first, words.hashes, templates, windows)
-
-    def leaks(self, data: np.ndarray, offsets: np.ndarray, min_share: float) -> dict[int, list[tuple[int, float, bool]]]:
-        """By text: (item, share of its tokens found, whether all open places hold the item's own values)."""
-        words, templates = template_tokens(data, offsets)
-        seeds = [(np.zeros(0, dtype=np.int64),) * 2]
-        for (kind, size), (known, places, likely) in self.windows.items():
-            at, hashes = _windows(words, templates[kind], size)
-            at, hashes = (x[likely[hashes >> np.uint64(44)]] for x in (at, hashes))
-            low, times = _found(known, hashes)
-            seeds.append((np.repeat(at, times), places[_ranges(low, times)]))
-        runs: dict[tuple[int, int], dict[tuple[int, int], set]] = defaultdict(lambda: defaultdict(set))
-        for text, item, place, at, size in self._runs(words, templates, *map(np.concatenate, zip(*seeds))):
+    def of(cls, items: list[str]) -> TemplateIndex:
+        words, templates = template_tokens(*_joined(items))
+        forms = window_forms(set(np.diff(words.first).tolist()))
+        at, hashes = _windows(words, templates, forms, of_items=True)
+        order = np.argsort(hashes)
+        return cls(words.first, words.hashes, templates, forms, hashes[order], at[order])
+
+    def leaks(self, words: Words, templates: np.ndarray, min_share: float) -> Iterator[tuple[int, float, bool]]:
+        """(item, share of its tokens found, whether all open places hold the item's own values) of the items in a text."""
+        at, hashes = _windows(words, templates, self.forms)
+        low, times = _found(self.hashes, hashes)
+        seeds = np.repeat(at, times), self.places[_ranges(low, times)]
+        runs: dict[int, dict[tuple[int, int], set]] = defaultdict(lambda: defaultdict(set))
+        for _, item, place, at, size in self._runs(words, templates, *seeds):
             values = self._values(words, place, at, size)
             if values is not None:
-                runs[text, item][place, place + size].add(values)
-        found = defaultdict(list)
-        for (text, item), parts in runs.items():
+                runs[item][place, place + size].add(values)
+        for item, parts in runs.items():
             length = int(self.first[item + 1] - self.first[item])
             covered, same = _largest_consistent(parts, min_share * length)
             if covered and covered >= min_share * length:
-                found[text].append((self.item_ids[item], covered / length, same))
-        return found
+                yield item, covered / length, same
 
     def _runs(self, words: Words, templates: np.ndarray, at: np.ndarray, place: np.ndarray) -> Iterator[tuple[int, ...]]:
         """Longest runs of agreeing tokens around the places of matching windows: text, item, place, token, length."""
@@ -178,6 +195,12 @@ class TemplateIndex:
         return tuple(sorted(values)) if len({v for v, _ in values}) == len(values) else None
 
 
+def _joined(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts and where each begins."""
+    encoded = [t.encode() for t in texts]
+    return np.frombuffer(b"".join(encoded), np.uint8), np.cumsum([0, *map(len, encoded)], dtype=np.int64)
+
+
 def _found(known: np.ndarray, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where each asked value begins in the sorted ones, and how often it is there."""
     low = np.searchsorted(known, asked)
@@ -223,37 +246,96 @@ def _largest_consistent(parts: dict[tuple[int, int], set], least: float) -> tupl
     return best
 
 
-def benchmark_leaks(text: Column, benchmark: DataFrame, min_share: float = 0.5) -> Column:
-    """Array of the benchmark items that a text holds: structs of item_id, share and same_values.
+def _text_windows(forms: list[tuple[int, int]], known: np.ndarray | None):
+    """Texts with the distinct hashes of their windows: those that pass the filter, or for items (no filter) their own.
 
-    ``benchmark`` has the columns item_id and text. A text leaks an item if windows of it
-    cover ``min_share`` of the item's tokens or more and its open places are consistent.
-    Null or empty texts and items match nothing. The benchmark is read in as many passes
-    as it takes to hold ``PASS_CHARS`` characters at a time.
+    Texts without any are left out.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
-    items = items.where("text is not null").distinct()
-    passes = 1 + (items.agg(F.sum(F.length("text"))).first()[0] or 0) // PASS_CHARS
-    found = []
-    for k in range(passes):
-        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == k).collect()
-        if part:
-            found.append(_leak_column(TemplateIndex.of([tuple(r) for r in part]), min_share)(text))
-    return F.concat(*found) if found else F.array().cast(_LEAKS)
 
-
-_LEAKS = "array<struct<item_id:bigint,share:double,same_values:boolean>>"
-
-
-def _leak_column(index: TemplateIndex, min_share: float):
-    kind = pa.list_(pa.struct([("item_id", pa.int64()), ("share", pa.float64()), ("same_values", pa.bool_())]))
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0)
+            for row, end, data, offsets in text_slices(texts):
+                words, templates = template_tokens(data, offsets)
+                at, hashes = _windows(words, templates, forms, of_items=known is None)
+                if known is not None:
+                    bit = hashes >> np.uint64(64 - FILTER_BITS)
+                    passes = (known[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8)) & 1 == 1
+                    at, hashes = at[passes], hashes[passes]
+                text = np.searchsorted(words.first, at, side="right") - 1
+                order = np.lexsort((hashes, text))
+                text, hashes = text[order], hashes[order]
+                new = np.ones(len(text), dtype=bool)
+                new[1:] = (np.diff(text) != 0) | (hashes[1:] != hashes[:-1])
+                text, hashes = text[new], hashes[new]
+                found, starts = np.unique(text, return_index=True)
+                lists = pa.ListArray.from_arrays(pa.array([*starts, len(text)], pa.int32()), pa.array(hashes.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([texts.slice(row, end - row).take(pa.array(found)), lists], ["text", "windows"])
+
+    return find
+
+
+def _window_filter(windows: DataFrame) -> np.ndarray:
+    """One bit for each value that the first ``FILTER_BITS`` bits of the windows' hashes take."""
+    value = F.shiftrightunsigned("window", 64 - FILTER_BITS) + 1
+    bits = windows.groupBy(F.bitmap_bucket_number(value).alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(value)).alias("bits"))
+    known = np.zeros((1 << FILTER_BITS) // 8, dtype=np.uint8)
+    for bucket, part in bits.collect():
+        known[(bucket - 1) * len(part) : bucket * len(part)] = np.frombuffer(part, np.uint8)
+    return known
+
+
+_LEAKS = "array<struct<item:string,share:double,same_values:boolean>>"
+
+
+def _leaks_in(min_share: float):
+    kind = pa.list_(pa.struct([("item", pa.string()), ("share", pa.float64()), ("same_values", pa.bool_())]))
 
     @F.arrow_udf(_LEAKS)
-    def leaks(texts: pa.Array) -> pa.Array:
-        out: list[list] = [[] for _ in range(len(texts))]
-        for row, _, data, offsets in text_slices(texts):
-            for i, found in index.leaks(data, offsets, min_share).items():
-                out[row + i] = [{"item_id": a, "share": b, "same_values": c} for a, b, c in sorted(found, key=str)]
+    def leaks(texts: pa.Array, items: pa.Array) -> pa.Array:
+        out = []
+        for text, asked in zip(texts, items):
+            tokens, found = template_tokens(*_joined([text.as_py()])), []
+            asked = asked.as_py()
+            for k in range(0, len(asked), ITEMS_AT_ONCE):
+                some = asked[k : k + ITEMS_AT_ONCE]
+                index = TemplateIndex.of([i["text"] for i in some])
+                found += [{"item": some[i]["item"], "share": b, "same_values": c} for i, b, c in index.leaks(*tokens, min_share)]
+            out.append(found)
         return pa.array(out, kind)
 
     return leaks
+
+
+def benchmark_leaks(texts: DataFrame, benchmark: DataFrame, min_share: float = 0.5) -> DataFrame:
+    """The benchmark items that texts hold: text_sha256, item_id, share and same_values.
+
+    ``texts`` has a column text, ``benchmark`` the columns item_id and text. There is one row for each
+    different text and item, whatever the number of documents with that text: join them by
+    ``sha2(text, 256)``. A text leaks an item if windows of it cover ``min_share`` of the item's tokens
+    or more and its open places are consistent. Null or empty texts and items match nothing.
+
+    The windows of both sides are joined as tables. Only texts that share a window with an item are
+    written (below the checkpoint folder) and compared with it, some items at a time.
+    """
+    digest = F.sha2("text", 256)
+    items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text"))
+    items = items.where("text is not null").distinct().withColumn("item", digest)
+    different = items.select("item", "text").dropDuplicates(["item"])
+    lengths = items.select(F.least(F.regexp_count("text", F.lit(_TOKEN)), F.lit(WINDOW + 1)).alias("n")).distinct()
+    forms = window_forms({r.n for r in lengths.collect()})
+    phrases = "text string, windows array<bigint>"
+    windows = different.select("text").mapInArrow(_text_windows(forms, None), phrases)
+    windows = windows.select(digest.alias("item"), F.explode("windows").alias("window")).checkpoint()
+    held = texts.select(F.col("text").cast("string").alias("text")).mapInArrow(_text_windows(forms, _window_filter(windows)), phrases)
+    held = held.withColumn("text_sha256", digest).dropDuplicates(["text_sha256"]).checkpoint()
+    met = held.select("text_sha256", F.explode("windows").alias("window")).join(small_side(windows), "window")
+    turn = F.row_number().over(Window.partitionBy("text_sha256").orderBy("item"))
+    groups = (
+        met.select("text_sha256", "item").distinct().withColumn("part", F.floor(turn / (16 * ITEMS_AT_ONCE)))
+        .join(small_side(different), "item")
+        .groupBy("text_sha256", "part").agg(F.collect_list(F.struct("item", "text")).alias("items"))
+    )
+    found = held.select("text_sha256", "text").join(groups, "text_sha256").select("text_sha256", _leaks_in(min_share)("text", "items").alias("leaks"))
+    found = found.select("text_sha256", F.inline("leaks"))
+    return found.join(small_side(items.select("item", "item_id")), "item").select("text_sha256", "item_id", "share", "same_values")

@@ -1,5 +1,6 @@
 """Operators on single documents: toxicity, language, benchmark leaks, language-model scores and mixing."""
 
+import hashlib
 import math
 import os
 import random
@@ -66,18 +67,17 @@ def test_leaks_are_found_with_other_numbers_and_names_if_consistent(spark):
     before, after = "some text before it. ", " And more after it."
     same = items[0][1]
     texts = [same, same.upper(), same.replace("Anna", "Berta").replace("12", "40"), same.replace("Anna", "Berta", 1), "When Anna buys 12 apples", None, ""]
-    rows = spark.createDataFrame([(i, before + t + after if t else t) for i, t in enumerate(texts)], "doc_id long, text string")
-    leaks = benchmark_leaks(F.col("text"), spark.createDataFrame(items, "item_id long, text string"))
-    found = {r.doc_id: [(x.item_id, x.same_values) for x in r.leaks] for r in rows.select("doc_id", leaks.alias("leaks")).collect()}
-    assert found[0] == [(1, True)] and found[2] == [(1, False)] and found[1]
+    found = leaked(spark, [t for _, t in items], [before + t + after if t else t for t in texts])
+    assert found[0] == [(0, True)] and found[2] == [(0, False)] and found[1]
     assert found[3] == found[4] == found[5] == found[6] == []
 
 
 def leaked(spark, items, texts):
     """For each text the items that it leaks, by place, with whether their own values stand there."""
-    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    leaks = benchmark_leaks(F.col("text"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
-    return [[(x.item_id, x.same_values) for x in r.leaks] for r in rows.orderBy("doc_id").select(leaks.alias("leaks")).collect()]
+    rows = spark.createDataFrame([(t, "x") for t in texts], "text string, item string")
+    leaks = benchmark_leaks(rows, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    digest = lambda t: None if t is None else hashlib.sha256(t.encode()).hexdigest()
+    return [sorted((r.item_id, r.same_values) for r in leaks if r.text_sha256 == digest(t)) for t in texts]
 
 
 def test_leaks_are_found_beside_the_same_phrasing_with_other_values(spark):
@@ -100,13 +100,26 @@ def test_leaks_with_few_literal_words_are_found(spark):
     long = "Add 12 34 56 78 to 90 11 22 33 then take 44 55 66 77 from 88 99 10 20 and halve 5."
     before, after = "They asked: ", " Nobody knew."
     texts = [before + t + after for t in [*short, long, long.replace("12", "13").replace("55", "57"), "What is 9 plus 4?"]]
-    assert leaked(spark, [*short, long], texts) == [[(0, True)], [(1, True)], [(2, True)], [(3, True)], [(3, False)], []]
+    assert leaked(spark, [*short, long], texts) == [[(0, True)], [(1, True)], [(2, True)], [(3, True)], [(3, False)], [(0, False)]]
+    # Not the whole question, another one, and two values in the place of one.
+    others = ["So what is 9 plus", "What is 9 minus 4?", "They ask: what is 9 times 4?", "We know who wrote it and why."]
+    assert leaked(spark, [*short, "What is 6 times 6?"], others) == [[]] * 4
     assert leaked(spark, [""], texts[:1]) == [[]]
 
 
-def test_no_benchmark(spark):
+def test_no_benchmark_or_no_texts(spark):
+    assert leaked(spark, ["a b c"], ["a b c", "a b c", None]) == [[(0, True)], [(0, True)], []]
     none = spark.createDataFrame([], "item_id long, text string")
-    assert spark.range(1).select(F.size(benchmark_leaks(F.lit("a b c"), none))).first()[0] == 0
+    assert benchmark_leaks(spark.createDataFrame([("a b c",)], "text string"), none).count() == 0
+    assert benchmark_leaks(none, none).count() == benchmark_leaks(none, spark.createDataFrame([(1, "a b c")], "item_id long, text string")).count() == 0
+
+
+def test_many_items_of_one_template_are_told_apart_in_a_long_text(spark):
+    # Made-up items that differ in their numbers only, more than are compared at a time; the text holds every third one.
+    items = [f"A farmer has {i} hens and sells {i + 1000} eggs at the market each week." for i in range(300)]
+    text = " ".join(["Nothing to see here."] * 5000 + items[::3])
+    found = dict(leaked(spark, items, [text])[0])
+    assert len(found) == 300 and [i for i in found if found[i]] == list(range(0, 300, 3))
 
 
 def test_target_texts_score_higher_on_held_out_rows(spark):
