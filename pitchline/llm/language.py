@@ -25,7 +25,7 @@ MAX_WORD = 31
 #: Probability of a letter that no piece covers, in every language.
 UNKNOWN = 1e-7
 #: Words whose scores a Python worker keeps; when full, it starts anew.
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 
 _LETTERS = re.compile(rf"[^\W\d_]{{1,{MAX_WORD}}}")
 _MIX = np.uint64(0x9E3779B97F4A7C15)

@@ -34,6 +34,8 @@ SIFT = 0.5
 _LOWEST = 0x1111111111111111
 #: Rows of one block of candidates in a task.
 BLOCK = 256
+#: Texts whose signatures a task holds at once.
+SIGNED_TEXTS = 1000
 
 _random = np.random.default_rng(23)
 _FACTORS = (_random.integers(0, 2**32, (MINIMA, 1), dtype=np.uint64) | np.uint64(1)).astype(np.uint32)
@@ -61,7 +63,7 @@ def _signatures(size: int):
     steps = np.arange(ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(0x9E3779B97F4A7C15)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (b.slice(k, SIGNED_TEXTS) for b in batches for k in range(0, b.num_rows, SIGNED_TEXTS)):
             n = batch.num_rows
             count = np.zeros(n, dtype=np.int64)
             prints = np.zeros((2, n), dtype=np.uint64)
