@@ -113,3 +113,35 @@ def test_snapshot_runs_are_appended_once_to_the_log(spark, sf_small, tmp_path):
     both = log()
     run_snapshots(captures, requests, str(tmp_path))
     assert set(first) < set(both) and log() == both == sorted(set(both))
+
+
+def test_prices_around_changes_are_looked_up_once_for_all_players(spark, monkeypatch):
+    rng = random.Random(5)
+    prices = _rows(rng, 60, "g")
+    start, window = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc), dt.timedelta(days=2)
+    times = [start + dt.timedelta(days=3 * k + 1) for k in range(6)] + [prices[0][1]]
+    changes = [(team, player, f"p{player}", at, False, True, None, None) for team in (1, 3) for player in range(40) for at in times]
+    flags = "prev_injury boolean, injury boolean, prev_suspension boolean, suspension boolean"
+    looked_up = []
+    as_of = oa.latest_at_or_before
+    monkeypatch.setattr(oa, "latest_at_or_before", lambda rows, *rest: looked_up.append(rows.count()) or as_of(rows, *rest))
+    moves = oa.odds_around_changes(
+        spark.createDataFrame(changes, f"team_id long, player_id long, player_name string, changed_at timestamp, {flags}"),
+        spark.createDataFrame([(1, "A"), (2, "B"), (3, "C")], "team_id long, name string"),
+        spark.createDataFrame(prices, SCHEMA), window.days,
+    )
+    got = sorted(
+        (r.team_id, r.player_id, r.changed_at.timestamp(), r.home, r.away, r.team_side, r.selection, r.price_before, r.price_after)
+        for r in moves.collect()
+    )
+    want = []
+    for team, player, _, at, *_ in changes:
+        name = {1: "A", 3: "C"}[team]
+        for home, away, selection in sorted({p[2:5] for p in prices}):
+            line = [(p[1], p[0], p[5]) for p in prices if p[2:5] == (home, away, selection)]
+            before = max((p for p in line if at - window <= p[0] <= at), default=None)
+            after = min((p for p in line if at < p[0] <= at + window), default=None)
+            if name in (home, away) and before and after:
+                want.append((team, player, at.timestamp(), home, away, "home" if name == home else "away", selection, before[2], after[2]))
+    assert got == sorted(want) and want
+    assert sum(looked_up) <= len(prices)
